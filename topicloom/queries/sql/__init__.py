@@ -1,7 +1,8 @@
 """DuckDB statements that say in plain SQL what the exact queries return; the tests compare the two.
 
-``<name>.sql`` belongs to the query of that name. It may open with a line ``-- uses: a, b`` that
-names files in ``parts``, which then become common table expressions, as do those they use in turn.
+``<name>.sql`` belongs to the query of that name. A line ``-- uses: a, b as c`` names files in
+``parts``, which become common table expressions, as do the parts that they use in turn. The shared
+parts read ``texts`` and ``models``, and each statement chooses what stands under those two names.
 """
 
 from __future__ import annotations
@@ -20,20 +21,20 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """One self-contained statement over views named after the tables."""
-    body = files(__name__).joinpath(f"{name}.sql").read_text("utf-8")
+    body = (files(__name__) / f"{name}.sql").read_text("utf-8")
     parts: dict[str, str] = {}
     _gather_parts(body, parts)
     if not parts:
         return body
-    definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
+    definitions = ",\n".join(f"{alias} AS MATERIALIZED (\n{text})" for alias, text in parts.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{body})"
 
 
 def _gather_parts(text: str, parts: dict[str, str]) -> None:
     """Add the parts that a text uses, each after those that it depends on."""
-    for line in _USES.findall(text):
-        for name in line.split(", "):
-            if name not in parts:
-                part = files(__name__).joinpath("parts").joinpath(f"{name}.sql").read_text("utf-8")
-                _gather_parts(part, parts)
-                parts[name] = part
+    for entry in (entry for line in _USES.findall(text) for entry in line.split(", ")):
+        name, alias = entry.split()[0], entry.split()[-1]
+        if alias not in parts:
+            part = (files(__name__) / "parts" / f"{name}.sql").read_text("utf-8")
+            _gather_parts(part, parts)
+            parts[alias] = part
