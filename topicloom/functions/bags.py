@@ -54,11 +54,18 @@ def encode_tokens(tokens: pa.Array, terms: pa.Array, idf: np.ndarray) -> pa.Stru
 
 
 class Bags:
-    """The features of some documents. An entry is one distinct term of one document."""
+    """The features of some documents. An entry is one distinct term of one document.
+
+    Attributes:
+        lengths: The number of entries of each document.
+        terms: The distinct term ids of all entries.
+        places, counts, weights: Per entry, its term's position in ``terms`` and its two values.
+    """
 
     def __init__(self, features: pa.StructArray) -> None:
-        self.lengths = pc.list_value_length(features.field("term_ids")).to_numpy()
-        self.term_ids = features.field("term_ids").flatten().to_numpy()
+        term_ids = features.field("term_ids")
+        self.lengths = pc.list_value_length(term_ids).to_numpy()
+        self.terms, self.places = np.unique(term_ids.flatten().to_numpy(), return_inverse=True)
         self.counts = features.field("counts").flatten().to_numpy()
         self.weights = features.field("weights").flatten().to_numpy()
 
@@ -68,15 +75,14 @@ class Bags:
         return np.bincount(documents, values, len(self.lengths)).astype(float)
 
     def tiled(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Tiles per document, then term ids and weights as tiles of ``width``, padded with zeros."""
+        """Tiles per document, then places and weights as tiles of ``width``, padded with zeros."""
         tiles = -(-self.lengths // width)
         padding = tiles * width - self.lengths
-        shift = np.repeat(np.cumsum(padding) - padding, self.lengths)
-        places = np.arange(len(self.term_ids)) + shift
-        term_ids = np.zeros(tiles.sum() * width, dtype=np.intp)
-        weights = np.zeros(len(term_ids))
-        term_ids[places], weights[places] = self.term_ids, self.weights
-        return tiles, term_ids.reshape(-1, width), weights.reshape(-1, width)
+        cells = np.arange(len(self.places)) + np.repeat(np.cumsum(padding) - padding, self.lengths)
+        places = np.zeros(tiles.sum() * width, dtype=np.intp)
+        weights = np.zeros(len(places))
+        places[cells], weights[cells] = self.places, self.weights
+        return tiles, places.reshape(-1, width), weights.reshape(-1, width)
 
 
 def bag_slices(features: pa.StructArray) -> Iterator[Bags]:

@@ -60,33 +60,25 @@ def dirichlet_divergence(concentration: np.ndarray, prior: np.ndarray) -> np.nda
 
 
 class Topics(TypedDict):
-    """A model as tasks see it. It is a plain dict, so it unpickles without this package.
+    """A model as tasks see it. It is a plain dict, so it unpickles without this package."""
 
-    ``affinity`` is exp(E[ln p(term | topic)]), each term's row divided by its largest value, and
-    ``log_scale`` is the logarithm of that divisor.
-    """
-
-    affinity: np.ndarray
-    log_scale: np.ndarray
+    masses: np.ndarray
+    total_masses: np.ndarray
     doc_prior: np.ndarray
 
 
-def prepare_topics(masses: np.ndarray, doc_prior: np.ndarray) -> Topics:
-    """Do once the part of inference that is the same for every document."""
-    log_affinity = digamma(masses) - digamma(masses.sum(axis=0))
-    log_scale = log_affinity.max(axis=1)
-    affinity = np.exp(log_affinity - log_scale[:, None]) + SMALLEST_FACTOR
-    return Topics(affinity=affinity, log_scale=log_scale, doc_prior=doc_prior)
-
-
 class Posterior:
     """The fitted topic beliefs of some documents, and the quantities that follow from them."""
 
     def __init__(self, bags: Bags, topics: Topics, max_passes: float = math.inf) -> None:
+        log_affinity = digamma(topics["masses"][bags.terms]) - digamma(topics["total_masses"])
+        # Dividing a term's affinities by their largest changes none of its responsibilities.
+        self._log_scale = log_affinity.max(axis=1)
+        self._affinity = np.exp(log_affinity - self._log_scale[:, None]) + SMALLEST_FACTOR
+        self._prior = topics["doc_prior"]
         self.bags = bags
-        self.topics = topics
         self.has_signal = bags.sum_by_document(bags.weights) > 0
-        self.concentration = _fit_concentration(bags, topics, max_passes)
+        self.concentration = _fit_concentration(bags, self._affinity, self._prior, max_passes)
 
     def mixtures(self) -> np.ndarray:
         """Documents by topics; all zeros for a document without a positive feature."""
@@ -100,34 +92,35 @@ class Posterior:
 
     def bounds(self) -> np.ndarray:
         """Each document's part of the variational lower bound; 0 without a positive feature."""
-        bags, topics = self.bags, self.topics
+        bags = self.bags
         log_probability = (
             np.log(self._affinities().sum(axis=1))
-            + topics["log_scale"][bags.term_ids]
+            + self._log_scale[bags.places]
             - np.repeat(digamma(self.concentration.sum(axis=1)), bags.lengths)
         )
         fit = bags.sum_by_document(bags.weights * log_probability)
-        cost = dirichlet_divergence(self.concentration, topics["doc_prior"])
+        cost = dirichlet_divergence(self.concentration, self._prior)
         return np.where(self.has_signal, fit - cost, 0.0)
 
     def _affinities(self) -> np.ndarray:
         pull = np.repeat(_pull(self.concentration), self.bags.lengths, axis=0)
-        return self.topics["affinity"][self.bags.term_ids] * pull
+        return self._affinity[self.bags.places] * pull
 
 
 def _pull(concentration: np.ndarray) -> np.ndarray:
     return np.exp(digamma(concentration)) + SMALLEST_FACTOR
 
 
-def _fit_concentration(bags: Bags, topics: Topics, max_passes: float) -> np.ndarray:
+def _fit_concentration(
+    bags: Bags, term_affinity: np.ndarray, prior: np.ndarray, max_passes: float
+) -> np.ndarray:
     """Iterate each document's Dirichlet parameters from 1 until they move by at most TOLERANCE.
 
     Documents are cut into tiles of equal width, so one batched matrix product serves documents of
     all lengths. Settled documents leave the working set whenever they make up 30% of it.
     """
-    tiles, tile_terms, tile_weights = bags.tiled(TILE_WIDTH)
-    affinity = topics["affinity"][tile_terms]
-    prior = topics["doc_prior"]
+    tiles, tile_places, tile_weights = bags.tiled(TILE_WIDTH)
+    affinity = term_affinity[tile_places]
     result = np.tile(prior, (len(tiles), 1))
     documents = np.flatnonzero(tiles)
     tiles = tiles[documents]

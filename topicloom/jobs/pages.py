@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.operators.edits import is_delete, latest_of
+from topicloom.operators.edits import is_delete, latest_edits
 from topicloom.sources.keyed_table import KeyedTable
 
 PAGE_SCHEMA = "article_id bigint, updated_at timestamp, edit_id bigint, deleted boolean, text string"
@@ -42,11 +42,6 @@ class PageStore:
 
         Only the applied edits are written, and of the stored pages only keys and times are read.
         """
-        latest = (
-            edits.groupBy("article_id")
-            .agg(latest_of("edit_type", "text").alias("edit"))
-            .select("article_id", "edit.*")
-        )
         stored = self._table.lookup(edits).select(
             "article_id", "updated_at", F.col("edit_id").alias("stored_edit_id")
         )
@@ -57,7 +52,7 @@ class PageStore:
             | (F.col("edited_at") > F.col("updated_at"))
             | ((F.col("edited_at") == F.col("updated_at")) & wins_tie)
         )
-        applied = latest.join(stored, "article_id", "left").where(is_newer)
+        applied = latest_edits(edits).join(stored, "article_id", "left").where(is_newer)
         page = {
             "updated_at": F.col("edited_at"),
             "deleted": is_delete(),

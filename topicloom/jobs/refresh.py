@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from topicloom.functions.text import Tokenizer
 from topicloom.jobs.pages import PageStore
 from topicloom.jobs.scoring import score_documents
-from topicloom.operators.corpus import select_corpus
+from topicloom.operators.corpus import screen, select_corpus
+from topicloom.operators.inference import score
 from topicloom.operators.vocabulary import inverse_document_frequency, term_frequencies
-from topicloom.plans.layout import rebalance, spread
+from topicloom.plans.layout import distribute, spread
 from topicloom.plans.storage import materialize
 from topicloom.sources.keyed_table import KeyedTable
 from topicloom.sources.model_store import ModelBundle
@@ -41,7 +42,8 @@ class StoredTermStatistics:
         elif known < current:
             old, new = self._pages.replaced(known, current), self._pages.touched(known, current)
             signed = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
-            deltas = materialize(self._count(rebalance(signed)).where("tf != 0 OR df != 0"))
+            counted = self._count(distribute(signed, "article_id"))
+            deltas = materialize(counted.where("tf != 0 OR df != 0"))
             totals = (
                 deltas.union(self._table.lookup(deltas))
                 .groupBy("term")
@@ -96,10 +98,9 @@ class StoredAssignments:
             everything = spread(self._pages.pages(current))
             self._table.write_snapshot(current, score_documents(everything, self._bundle))
         elif known < current:
-            touched = self._pages.touched(known, current)
-            scored = score_documents(rebalance(touched), self._bundle).drop("edit_id")
-            changes = touched.drop("text").join(scored, "article_id", "left")
-            self._table.commit(current, changes, removed=F.col("dominant_topic").isNull())
+            touched = distribute(self._pages.touched(known, current), "article_id")
+            scored = score(screen(touched, self._bundle.tokenizer), self._bundle.model)
+            self._table.commit(current, scored, removed=F.col("outcome") != "kept")
         return current
 
     def read(self, version: int | None = None) -> DataFrame:

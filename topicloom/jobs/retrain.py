@@ -5,23 +5,21 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, replace
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.config import RunConfig
 from topicloom.functions.dates import SECONDS_PER_DAY
 from topicloom.jobs.pages import PageStore
 from topicloom.jobs.refresh import StoredAssignments
 from topicloom.model import TopicModel
 from topicloom.operators.corpus import select_corpus
-from topicloom.operators.edits import distinct_edits, usable_edits
+from topicloom.operators.edits import latest_edits, usable_edits
 from topicloom.operators.features import PreparedCorpus
 from topicloom.operators.topic_matching import keep_topic_numbers, topic_similarity
 from topicloom.operators.topics import term_lists, top_terms
-from topicloom.operators.training import TrainingTask, initial_model, train_tasks
+from topicloom.operators.training import train
+from topicloom.operators.vocabulary import term_statistics
 from topicloom.plans.bounds import broadcast_if_small
 from topicloom.plans.layout import spread
 from topicloom.plans.storage import materialize
@@ -36,13 +34,13 @@ class DriftPolicy:
 
     Attributes:
         window_days: Drift is measured on the edits received in the feed's last so many days.
-        max_unknown_share: The model is stale if it lacks a larger share of their tokens.
-        min_improvement: A retrained model is promoted only if it lowers that share by this much.
+        max_drift: The model is stale beyond this ``vocabulary_drift``.
+        min_improvement: A retrained model is promoted only if it removes this part of the drift.
     """
 
-    window_days: int = 7
-    max_unknown_share: float = 0.2
-    min_improvement: float = 0.01
+    window_days: int = 28
+    max_drift: float = 0.01
+    min_improvement: float = 0.25
 
 
 @dataclass(frozen=True)
@@ -50,8 +48,8 @@ class DriftOutcome:
     """What a check found. ``action`` is 'fresh', 'rejected' or 'promoted'."""
 
     action: str
-    unknown_share: float
-    candidate_unknown_share: float | None
+    drift: float
+    retrained_drift: float | None
     previous: ModelBundle
     serving: ModelBundle
 
@@ -73,17 +71,18 @@ class ModelService:
     def check(self, deliveries: DataFrame, policy: DriftPolicy) -> DriftOutcome:
         """Measure drift on the recent feed; if the model is stale, retrain it on the current pages."""
         serving = self.history.latest()
-        recent = materialize(_recent_tokens(deliveries, serving, policy.window_days))
-        drift = unknown_share(recent, serving.model)
-        logger.info("The model in service lacks %.1f%% of recent tokens", 100 * drift)
-        if drift <= policy.max_unknown_share:
+        recent = materialize(_recent_terms(deliveries, serving, policy.window_days))
+        min_df = serving.tokenizer.config.min_df
+        drift = vocabulary_drift(recent, serving.model, min_df)
+        logger.info("Drift of the model in service: %.1f%%", 100 * drift)
+        if drift <= policy.max_drift:
             return DriftOutcome("fresh", drift, None, serving, serving)
 
         candidate = self._retrain(serving)
-        remaining = unknown_share(recent, candidate)
-        if drift - remaining < policy.min_improvement:
+        remaining = vocabulary_drift(recent, candidate, min_df)
+        if remaining > (1 - policy.min_improvement) * drift:
             return DriftOutcome("rejected", drift, remaining, serving, serving)
-        notes = {"pages_version": self._pages.version(), "unknown_share": remaining}
+        notes = {"pages_version": self._pages.version(), "drift": remaining}
         promoted = self.history.publish(replace(serving, model=candidate, notes=notes))
         return DriftOutcome("promoted", drift, remaining, serving, promoted)
 
@@ -112,8 +111,8 @@ class ModelService:
                 "topic_id",
                 F.lit(outcome.action).alias("action"),
                 F.lit(self.history.latest_version()).alias("model_version"),
-                F.lit(outcome.unknown_share).alias("unknown_share"),
-                F.lit(outcome.candidate_unknown_share).cast("double").alias("retrained_share"),
+                F.lit(outcome.drift).alias("drift"),
+                F.lit(outcome.retrained_drift).cast("double").alias("retrained_drift"),
                 F.coalesce("similarity", F.lit(0.0)).alias("similarity_to_previous"),
                 F.coalesce("count", F.lit(0)).alias("n_articles"),
                 F.array_join("terms", " ").alias("terms"),
@@ -121,33 +120,27 @@ class ModelService:
         )
 
     def _retrain(self, serving: ModelBundle) -> TopicModel:
-        config = replace(serving.tokenizer.config, num_topics=serving.model.num_topics)
+        config = serving.tokenizer.config
         tokens = select_corpus(spread(self._pages.pages()), serving.tokenizer)
-        corpus = PreparedCorpus.fit(tokens, config, "article_id")
-        task = TrainingTask(warm_start(serving.model, corpus, config), config, corpus.num_docs)
-        (model,) = train_tasks(corpus.features(), corpus.key, [task])
+        model = train(PreparedCorpus.fit(tokens, config, "article_id"), config, base=serving.model)
         return keep_topic_numbers(self._pages.spark, model, serving.model)
 
 
-def unknown_share(corpus: DataFrame, model: TopicModel) -> float:
-    """The share of all ``tokens`` that are no term of the model; 0 without tokens."""
-    terms = corpus.sparkSession.createDataFrame(pa.table({"term": model.vocabulary.terms}))
-    known = broadcast_if_small(terms, len(model.vocabulary))
-    tokens = corpus.select(F.explode("tokens").alias("token"))
-    joined = tokens.join(known, F.col("token") == F.col("term"), "left")
-    return joined.agg(F.avg(F.col("term").isNull().cast("int"))).first()[0] or 0.0
-
+def vocabulary_drift(statistics: DataFrame, model: TopicModel, min_df: int) -> float:
+    """The share of tokens that the model lacks although they recur in ``min_df`` documents.
 
-def warm_start(old: TopicModel, corpus: PreparedCorpus, config: RunConfig) -> TopicModel:
-    """A model over a new vocabulary in which the terms that ``old`` knows keep their masses."""
-    fresh = initial_model(corpus.vocabulary, config)
-    old_ids = pc.index_in(corpus.vocabulary.terms, old.vocabulary.terms).fill_null(-1).to_numpy()
-    masses = np.where(old_ids[:, None] >= 0, old.masses[old_ids], fresh.masses)
-    return TopicModel(corpus.vocabulary, masses, old.doc_prior, old.term_prior)
+    Rarer words, such as most names, would enter no vocabulary, so they say nothing about staleness.
+    """
+    terms = statistics.sparkSession.createDataFrame(pa.table({"known": model.vocabulary.terms}))
+    known = broadcast_if_small(terms, len(model.vocabulary))
+    missed = F.when(F.col("known").isNull() & (F.col("df") >= min_df), F.col("tf"))
+    joined = statistics.join(known, F.col("term") == F.col("known"), "left")
+    return joined.agg(F.try_divide(F.sum(missed), F.sum("tf"))).first()[0] or 0.0
 
 
-def _recent_tokens(deliveries: DataFrame, bundle: ModelBundle, days: int) -> DataFrame:
+def _recent_terms(deliveries: DataFrame, bundle: ModelBundle, days: int) -> DataFrame:
+    """Term statistics of the recently edited pages. A page counts once, however often edited."""
     latest = deliveries.agg(F.max(F.unix_seconds("received_at"))).first()[0] or 0
     start = F.timestamp_seconds(F.lit(latest - days * SECONDS_PER_DAY))
-    recent = usable_edits(deliveries.where(F.col("received_at") > start), bundle.tokenizer)
-    return distinct_edits(recent.select("edit_id", "tokens"))
+    recent = latest_edits(deliveries.where(F.col("received_at") > start))
+    return term_statistics(usable_edits(recent, bundle.tokenizer))

@@ -38,6 +38,7 @@ def ensure_stage(
     made_from: str,
     build: Callable[[], DataFrame],
     facts: Callable[[], dict[str, Any]] = dict,
+    may_reuse: bool = True,
 ) -> Stage:
     """Return the stage in ``folder``, building it first unless it is complete and current.
 
@@ -45,7 +46,7 @@ def ensure_stage(
         made_from: The stamp of the preceding stage, or a fingerprint of the run's input.
         facts: Called once the rows are written, for JSON-ready figures to keep in the receipt.
     """
-    receipt = folder.read_json(RECEIPT)
+    receipt = folder.read_json(RECEIPT) if may_reuse else None
     reused = receipt is not None and receipt["made_from"] == made_from
     if not reused:
         rows = build()

@@ -51,9 +51,9 @@ class TopicRun:
         documents: Rows with ``text`` and the unique column ``key``. Their other columns are kept
             in the stored tokens and features.
         tokenizer: The stop words and the config of the run.
-        input_version: Identifies the content of ``documents``. An attempt takes over the stages
-            that were completed with the same version, config and stop words. Without a version it
-            reuses nothing and replaces earlier outputs.
+        input_version: Identifies the content of ``documents``.
+        resume: Take over the stages that were completed with the same input version, config and
+            stop words. Otherwise, and always without a version, earlier outputs are replaced.
     """
 
     def __init__(
@@ -63,6 +63,7 @@ class TopicRun:
         tokenizer: Tokenizer,
         output: str,
         input_version: str | None = None,
+        resume: bool = False,
     ) -> None:
         self.spark = documents.sparkSession
         self.output = Folder(self.spark, output)
@@ -71,6 +72,7 @@ class TopicRun:
         self._key = key
         self._tokenizer = tokenizer
         self._input_version = input_version or uuid.uuid4().hex
+        self._resume = resume
         self._trained: ModelBundle | None = None
 
     @classmethod
@@ -81,15 +83,17 @@ class TopicRun:
         output: str,
         schema: T.StructType | None = None,
         multi_line: bool = True,
+        resume: bool = False,
     ) -> TopicRun:
         """A run in which every CSV record is a document, whatever ids it may repeat or lack.
 
-        Records are keyed by their position in the scan. Stages are reused for as long as the files
-        stay unchanged.
+        Records are keyed by their position in the scan. With ``resume``, the stages of an earlier
+        attempt are reused for as long as the files stay unchanged.
         """
         records = read_csv_corpus(source.spark, source.path, schema, multi_line)
         documents = spread(records.withColumn(CSV_KEY, F.monotonically_increasing_id()))
-        return cls(documents, CSV_KEY, tokenizer, output, f"{source.signature()}|{multi_line}")
+        version = f"{source.signature()}|{multi_line}"
+        return cls(documents, CSV_KEY, tokenizer, output, version, resume)
 
     def complete(self) -> dict[str, Any]:
         """Run all stages, write all outputs and return the metrics."""
@@ -139,7 +143,8 @@ class TopicRun:
             screened = screen(self._documents, self._tokenizer).observe(counts, *funnel_counts())
             return screened.where(F.col("outcome") == "kept").drop("outcome")
 
-        return ensure_stage(self.stage_folder("tokens"), self._fingerprint(), build, lambda: counts.get)
+        folder = self.stage_folder("tokens")
+        return ensure_stage(folder, self._fingerprint(), build, lambda: counts.get, self._resume)
 
     @cached_property
     def vocabulary(self) -> Stage:
@@ -165,7 +170,7 @@ class TopicRun:
         """The top terms of each topic. Completing this stage trains and saves the model."""
 
         def build() -> DataFrame:
-            task = TrainingTask.from_scratch(self._terms, self.config, self.num_docs)
+            task = TrainingTask.over(self._terms, self.config, self.num_docs)
             started = time.monotonic()
             (model,) = train_tasks(self.features.rows.select(self._key, "features"), self._key, [task])
             notes = {"training_time": time.monotonic() - started}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,11 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.functions.variational import Topics, dirichlet_divergence, prepare_topics
+from topicloom.functions.variational import Topics, dirichlet_divergence
 
 # Every task that scores or trains holds a dense terms-by-topics matrix: at most 256 MB of doubles.
 MAX_MODEL_CELLS = 1 << 25
 MAX_VOCABULARY_TERMS = 1 << 22
+TERMS_SCHEMA = "term_id bigint, term string, idf double, masses array<double>"
 
 
 def check_model_size(num_terms: int, num_topics: int) -> None:
@@ -102,7 +104,8 @@ class TopicModel:
 
     def for_tasks(self) -> Topics:
         """The arrays that a task needs to infer mixtures."""
-        return prepare_topics(self.masses, self.doc_prior)
+        totals = self.masses.sum(axis=0)
+        return Topics(masses=self.masses, total_masses=totals, doc_prior=self.doc_prior)
 
     def topic_divergence(self) -> float:
         """KL divergence of all topics from their prior: the model's own cost in the likelihood."""
@@ -115,3 +118,12 @@ class TopicModel:
         for values in (self.vocabulary.idf, self.masses, self.doc_prior, self.term_prior):
             checksum.update(np.ascontiguousarray(values, dtype="<f8").tobytes())
         return checksum.hexdigest()
+
+
+def stack_models(spark: SparkSession, models: Mapping[int, TopicModel], label: str) -> DataFrame:
+    """The term tables of several models in one, with each model's key as the column ``label``."""
+    tables = [
+        model.to_arrow().append_column(label, [np.full(len(model.vocabulary), name)])
+        for name, model in models.items()
+    ]
+    return spark.createDataFrame(pa.concat_tables(tables))

@@ -40,6 +40,12 @@ def latest_of(*columns: str) -> Column:
     return F.max(F.struct("edited_at", "edit_id", *columns))
 
 
+def latest_edits(edits: DataFrame) -> DataFrame:
+    """Each page's latest edit, with its ``edit_type`` and ``text``."""
+    latest = edits.groupBy("article_id").agg(latest_of("edit_type", "text").alias("edit"))
+    return latest.select("article_id", "edit.*")
+
+
 def split_by_arrival(edits: DataFrame, parts: int) -> list[DataFrame]:
     """Cut a backlog into consecutive ranges of ``received_at`` with about equally many edits."""
     fractions = [part / parts for part in range(1, parts)]

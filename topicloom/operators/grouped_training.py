@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicloom.config import RunConfig
-from topicloom.model import MAX_MODEL_CELLS, MAX_VOCABULARY_TERMS, Vocabulary
+from topicloom.model import (
+    MAX_MODEL_CELLS,
+    MAX_VOCABULARY_TERMS,
+    TERMS_SCHEMA,
+    TopicModel,
+    Vocabulary,
+    stack_models,
+)
 from topicloom.operators.features import term_factor
 from topicloom.operators.training import TrainingTask, train_tasks
 from topicloom.operators.vocabulary import (
@@ -26,38 +33,47 @@ from topicloom.operators.vocabulary import (
     term_statistics,
 )
 from topicloom.plans.bounds import MAX_BROADCAST_ROWS, broadcast_if_small, collect_bounded_arrow
+from topicloom.plans.layout import distribute
 from topicloom.plans.storage import fresh_folder, materialize
 
 MAX_GROUPS_PER_WAVE = 1_000
 
 
-def train_by_group(corpus: DataFrame, config: RunConfig, key: str, group: str) -> DataFrame:
-    """Train one model per non-null value of ``group``, each from its own documents alone.
+def train_by_group(
+    corpus: DataFrame, config: RunConfig, key: str, group: str, base: TopicModel | None = None
+) -> DataFrame:
+    """Train one model per non-null value of ``group``, each on its own documents alone.
+
+    ``corpus`` is read several times, so pass a stored one. With ``base``, all groups start from
+    its topics, so that their models differ by their texts and not by their random starts.
 
     Returns:
         One row per group and term of its model: the group, its ``num_docs`` and ``vocab_size``,
         and ``term_id``, ``term``, ``idf`` and ``masses``. A group with no vocabulary has no rows.
     """
     spark = corpus.sparkSession
-    documents = materialize(corpus.where(F.col(group).isNotNull()).select(group, key, "tokens"))
+    documents = corpus.where(F.col(group).isNotNull()).select(group, key, "tokens")
     vocabularies = materialize(_group_vocabularies(documents, config, group))
     groups = vocabularies.groupBy(group, "num_docs").agg(F.count("*").alias("vocab_size"))
-    schema = T.StructType(
-        [*groups.schema, *vocabularies.select(F.col("term_id").cast("long"), "term", "idf").schema]
-    ).add("masses", T.ArrayType(T.DoubleType()))
+    schema = T.StructType([*groups.schema, *T.StructType.fromDDL(TERMS_SCHEMA)])
 
     folders = []
     for wave in _waves(groups, config):
-        slots = spark.createDataFrame(
+        numbered = spark.createDataFrame(
             pa.Table.from_pylist([{**row.asDict(), "slot": i} for i, row in enumerate(wave)]),
-            T.StructType(list(groups.schema)).add("slot", "integer"),
+            T.StructType([*groups.schema]).add("slot", "integer"),
         )
-        terms = vocabularies.drop("num_docs").join(broadcast_if_small(slots, len(wave)), group)
-        models = _train_wave(documents, terms, wave, config, key, group)
+        slots = broadcast_if_small(numbered, len(wave))
+        terms = vocabularies.join(slots.select(group, "slot"), group).drop("num_docs")
+        tasks = [
+            TrainingTask.over(vocabulary, config, row.num_docs, base)
+            for vocabulary, row in zip(_collect_by_slot(terms, len(wave)), wave, strict=True)
+        ]
+        lookup = broadcast_if_small(terms, sum(row.vocab_size for row in wave))
+        features = _group_features(documents.join(slots, group, "left_semi"), lookup, key, group)
+        models = stack_models(spark, dict(enumerate(train_tasks(features, key, tasks))), "slot")
         folders.append(fresh_folder(spark, "group-models"))
         models.join(slots, "slot").select(*schema.names).write.parquet(folders[-1])
-    if not folders:
-        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
 
 
@@ -83,30 +99,18 @@ def _waves(groups: DataFrame, config: RunConfig) -> Iterator[list[Row]]:
         yield wave
 
 
-def _train_wave(
-    documents: DataFrame, terms: DataFrame, wave: list[Row], config: RunConfig, key: str, group: str
-) -> DataFrame:
-    """Train the groups of one wave; ``terms`` holds their vocabularies with each group's slot."""
+def _collect_by_slot(terms: DataFrame, slots: int) -> list[Vocabulary]:
     table = collect_bounded_arrow(
         terms.select("slot", "term_id", "term", "idf"), MAX_VOCABULARY_TERMS, "terms in a wave"
     )
-    tasks = [
-        TrainingTask.from_scratch(
-            Vocabulary.from_arrow(table.filter(pc.field("slot") == slot)), config, row.num_docs
-        )
-        for slot, row in enumerate(wave)
-    ]
-    lookup = terms.select(group, "term", "slot", "term_id", "idf")
-    features = _group_features(documents, broadcast_if_small(lookup, len(table)), key, group)
-    tables = [
-        model.to_arrow().append_column("slot", pa.repeat(slot, len(model.vocabulary)))
-        for slot, model in enumerate(train_tasks(features, key, tasks))
-    ]
-    return documents.sparkSession.createDataFrame(pa.concat_tables(tables))
-
-
-def _group_features(documents: DataFrame, terms: DataFrame, key: str, group: str) -> DataFrame:
-    """Each document's ``features`` over the vocabulary of its own group."""
+    return [Vocabulary.from_arrow(table.filter(pc.field("slot") == slot)) for slot in range(slots)]
+
+
+def _group_features(members: DataFrame, terms: DataFrame, key: str, group: str) -> DataFrame:
+    """Each document's ``features`` over the vocabulary of its own group.
+
+    Whole documents are partitioned by key first, so gathering their terms again needs no shuffle.
+    """
     entry = F.struct(
         "term_id", F.col("tf").cast("int").alias("tf"), (F.col("tf") * F.col("idf")).alias("weight")
     )
@@ -116,7 +120,7 @@ def _group_features(documents: DataFrame, terms: DataFrame, key: str, group: str
         F.col("entries.weight").alias("weights"),
     )
     return (
-        term_frequencies(documents, group, key)
+        term_frequencies(distribute(members, key), group, key)
         .join(terms, [group, "term"])
         .groupBy("slot", key)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))

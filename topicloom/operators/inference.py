@@ -137,7 +137,7 @@ def _fit(posterior: Posterior) -> pa.Array:
 def _assignments(posterior: Posterior, terms: pa.Array) -> pa.Array:
     bags, shares = posterior.bags, posterior.responsibilities()
     columns = {
-        "term": terms.take(bags.term_ids),
+        "term": terms.take(bags.terms[bags.places]),
         "tf": bags.counts.astype(np.int64),
         "topic_id": shares.argmax(axis=1).astype(np.int32),
         "responsibility": shares.max(axis=1),

@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicloom.config import RunConfig
-from topicloom.model import TopicModel
+from topicloom.model import TopicModel, stack_models
 from topicloom.operators.features import PreparedCorpus
 from topicloom.operators.inference import evaluate
 from topicloom.operators.topics import term_lists, top_terms
@@ -75,7 +74,7 @@ def best_of_restarts(
 def convergence_trace(corpus: PreparedCorpus, config: RunConfig, steps: Sequence[int]) -> DataFrame:
     """Train once and score the model as it stood after each number of ``iterations`` in ``steps``."""
     longest = replace(config, max_iterations=max(steps))
-    task = TrainingTask.from_scratch(corpus.vocabulary, longest, corpus.num_docs)
+    task = TrainingTask.over(corpus.vocabulary, longest, corpus.num_docs)
     snapshots = train_snapshots(corpus.features(), corpus.key, [task], steps)
     models = {step: model for step, (model,) in snapshots.items()}
     return evaluate(corpus.documents, models, "iterations").drop("n_docs")
@@ -89,9 +88,8 @@ def _is_likeliest(tie_break: str) -> Column:
 def _stability(
     spark: SparkSession, models: Mapping[int, TopicModel], best_seed: int, per_topic: int
 ) -> DataFrame:
-    tables = [model.to_frame(spark).withColumn("seed", F.lit(s)) for s, model in models.items()]
-    terms = reduce(DataFrame.unionByName, tables)
-    lists = materialize(term_lists(top_terms(terms, per_topic, ["seed"]), ["seed"]))
+    top = top_terms(stack_models(spark, models, "seed"), per_topic, ["seed"])
+    lists = materialize(term_lists(top, ["seed"]))
     best_lists = lists.where(F.col("seed") == best_seed).agg(F.collect_list("terms")).scalar()
 
     def jaccard(other: Column) -> Column:
@@ -99,9 +97,6 @@ def _stability(
 
     return (
         lists.withColumn("best_lists", best_lists)
-        .select("seed", "topic_id", "terms", F.explode_outer("best_lists").alias("other"))
-        .groupBy("seed", "topic_id")
-        .agg(F.max(jaccard(F.col("other"))).alias("overlap"))
         .groupBy("seed")
-        .agg(F.avg("overlap").alias("stability"))
+        .agg(F.avg(F.array_max(F.transform("best_lists", jaccard))).alias("stability"))
     )

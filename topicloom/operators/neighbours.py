@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.bags import lists_to_matrix, nest
 from topicloom.plans.bounds import broadcast_if_small
-from topicloom.plans.layout import row_in_partition, top_per_group
+from topicloom.plans.layout import distribute, row_in_partition, top_per_group
 from topicloom.plans.storage import materialize
 
 BLOCK_SIZE = 1024
@@ -60,9 +60,9 @@ def nearest_documents(
 
     blocks, num_blocks = _cut_blocks(scored, key, block_size)
     points = materialize(
-        blocks.groupBy("block").applyInArrow(
-            search_home, f"{FOUND_SCHEMA}, point array<double>, block bigint"
-        )
+        distribute(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(search_home, f"{FOUND_SCHEMA}, point array<double>, block bigint")
     )
     to_beat = F.coalesce(F.get("found", count - 1)["similarity"] + tolerance, F.lit(-1.0))
     unsettled = points.select("id", "point", F.col("block").alias("home"), to_beat.alias("to_beat"))
@@ -140,7 +140,7 @@ def _assign_lanes(visits: DataFrame, points: DataFrame) -> tuple[DataFrame, Data
 
     def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
         placed = rows.join(lanes, "block").select("block", lane, "id", "point")
-        return placed.toDF("block", "lane", "id", "point")
+        return distribute(placed.toDF("block", "lane", "id", "point"), "block", "lane")
 
     return (
         in_lanes(visits, F.pmod(F.xxhash64("id"), "lanes")),

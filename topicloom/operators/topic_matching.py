@@ -91,33 +91,47 @@ def keep_topic_numbers(spark: SparkSession, new: TopicModel, old: TopicModel) ->
     return replace(new, masses=new.masses[:, order], doc_prior=new.doc_prior[order])
 
 
-def topic_lineage(terms: DataFrame, period: str, min_similarity: float, per_topic: int) -> DataFrame:
+def topic_lineage(
+    terms: DataFrame,
+    period: str,
+    per_topic: int,
+    min_share: float = 0.015,
+    min_similarity: float = 0.4,
+) -> DataFrame:
     """Link the topics of models trained on consecutive values of the integer column ``period``.
 
-    Topics of neighbouring periods are linked from ``min_similarity`` up. Each link is a row whose
-    ``event`` is 'continuation', 'split' (the earlier topic has several links), 'merge' (the later
-    one has) or 'reshuffle' (both have). An unlinked topic is a 'birth', or 'initial' in the first
-    period. A topic without a successor is a 'death' in the period that follows it.
+    A topic is alive in a period if its ``share`` of that model's mass reaches ``min_share``. It is
+    linked to the most similar live topic of the period before and of the period after, if that
+    reaches ``min_similarity``. Each link is a row whose ``event`` is 'continuation', 'split' (the
+    earlier topic has several links), 'merge' (the later one has) or 'reshuffle' (both have).
+    A topic without a predecessor is a 'birth', or 'initial' in the first period. One without a
+    successor is a 'death' in the period that follows it.
     """
-    topics = materialize(
-        term_lists(top_terms(terms, per_topic, [period]), [period]).withColumn(
-            "terms", F.array_join("terms", " ")
-        )
+    share = F.col("total") / F.sum("total").over(Window.partitionBy(period))
+    later = materialize(
+        _topic_totals(terms, [period])
+        .withColumn("share", share)
+        .where(F.col("share") >= min_share)
+        .join(term_lists(top_terms(terms, per_topic, [period]), [period]), [period, "topic_id"])
+        .select(period, "topic_id", "share", F.array_join("terms", " ").alias("terms"))
     )
-    first, last = topics.agg(F.min(period), F.max(period)).first()
+    first, last = later.agg(F.min(period), F.max(period)).first()
     following = F.col(period) + 1
     earlier = (
-        topics.withColumn(period, following)
+        later.withColumn(period, following)
         .where(F.col(period) <= F.lit(last))
-        .toDF(period, "previous_topic_id", "previous_terms")
+        .toDF(period, "previous_topic_id", "previous_share", "previous_terms")
     )
+    sides = [Window.partitionBy(period, topic) for topic in ("topic_id", "previous_topic_id")]
     links = (
         topic_similarity(terms, terms.withColumn(period, following), [period])
-        .where(F.col("similarity") >= min_similarity)
         .withColumnRenamed("other_topic_id", "previous_topic_id")
+        .join(later, [period, "topic_id"], "left_semi")
+        .join(earlier, [period, "previous_topic_id"], "left_semi")
+        .withColumn("needed", F.least(*(F.max("similarity").over(side) for side in sides)))
+        .where(F.col("similarity") >= F.greatest("needed", F.lit(min_similarity)))
     )
-    merges = F.count("*").over(Window.partitionBy(period, "topic_id")) > 1
-    splits = F.count("*").over(Window.partitionBy(period, "previous_topic_id")) > 1
+    merges, splits = (F.count("*").over(side) > 1 for side in sides)
     event = (
         F.when(F.col(period) == F.lit(first), "initial")
         .when(F.col("previous_topic_id").isNull(), "birth")
@@ -128,17 +142,9 @@ def topic_lineage(terms: DataFrame, period: str, min_similarity: float, per_topi
         .otherwise("continuation")
     )
     return (
-        topics.join(links, [period, "topic_id"], "left")
+        later.join(links, [period, "topic_id"], "left")
         .join(earlier, [period, "previous_topic_id"], "full")
-        .select(
-            period,
-            event.alias("event"),
-            "topic_id",
-            "previous_topic_id",
-            "similarity",
-            "terms",
-            "previous_terms",
-        )
+        .select(period, event.alias("event"), "similarity", *later.columns[1:], *earlier.columns[1:])
     )
 
 

@@ -10,7 +10,6 @@ not change with the partitioning.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -49,8 +48,13 @@ class TrainingTask:
     num_docs: int
 
     @classmethod
-    def from_scratch(cls, vocabulary: Vocabulary, config: RunConfig, num_docs: int) -> TrainingTask:
-        return cls(initial_model(vocabulary, config), config, num_docs)
+    def over(
+        cls, vocabulary: Vocabulary, config: RunConfig, num_docs: int, base: TopicModel | None = None
+    ) -> TrainingTask:
+        """A task that starts from the topics of ``base``, or else from random ones."""
+        if base is None:
+            return cls(initial_model(vocabulary, config), config, num_docs)
+        return cls(warm_start(base, vocabulary, config), config, num_docs)
 
     @property
     def batch_rate(self) -> float:
@@ -77,14 +81,23 @@ def initial_model(vocabulary: Vocabulary, config: RunConfig) -> TopicModel:
     return TopicModel(vocabulary, masses, np.full(config.num_topics, prior), prior)
 
 
-def train(corpus: PreparedCorpus, config: RunConfig) -> TopicModel:
-    """Learn the topics of a corpus. An empty vocabulary is an error."""
-    return train_variants(corpus, [config])[0]
+def warm_start(old: TopicModel, vocabulary: Vocabulary, config: RunConfig) -> TopicModel:
+    """A starting model over a new vocabulary, in which the terms that ``old`` knows keep their masses."""
+    fresh = initial_model(vocabulary, replace(config, num_topics=old.num_topics))
+    old_ids = pc.index_in(vocabulary.terms, old.vocabulary.terms).fill_null(-1).to_numpy()
+    masses = np.where(old_ids[:, None] >= 0, old.masses[old_ids], fresh.masses)
+    return TopicModel(vocabulary, masses, old.doc_prior, old.term_prior)
+
+
+def train(corpus: PreparedCorpus, config: RunConfig, base: TopicModel | None = None) -> TopicModel:
+    """Learn the topics of a corpus, optionally from those of ``base``. No vocabulary is an error."""
+    task = TrainingTask.over(corpus.vocabulary, config, corpus.num_docs, base)
+    return train_tasks(corpus.features(), corpus.key, [task])[0]
 
 
 def train_variants(corpus: PreparedCorpus, configs: Sequence[RunConfig]) -> list[TopicModel]:
     """Learn one model per config from the same features, sharing each step's Spark job."""
-    tasks = [TrainingTask.from_scratch(corpus.vocabulary, c, corpus.num_docs) for c in configs]
+    tasks = [TrainingTask.over(corpus.vocabulary, c, corpus.num_docs) for c in configs]
     return train_tasks(corpus.features(), corpus.key, tasks)
 
 
@@ -206,26 +219,27 @@ def _partial_sums(
     batches: Iterator[pa.RecordBatch], topics: Sequence[Topics], max_passes: float, width: int
 ) -> Iterator[pa.RecordBatch]:
     """The non-zero rows of one partition's sums for each slot, padded to ``width`` topics."""
-    sums = defaultdict(float)
+    sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for slot in pc.unique(batch["slot"]).to_pylist():
+            if slot not in sums:
+                sums[slot] = np.zeros((len(topics[slot]["masses"]) + 2, width))
             for bags in bag_slices(batch["features"].filter(pc.equal(batch["slot"], slot))):
-                sums[slot] += _pack(Posterior(bags, topics[slot], max_passes))
+                _accumulate(sums[slot], Posterior(bags, topics[slot], max_passes))
     for slot, matrix in sums.items():
         rows = np.flatnonzero(matrix.any(axis=1)).astype(np.int32)
-        padded = np.pad(matrix[rows], ((0, 0), (0, width - matrix.shape[1])))
         yield pa.record_batch(
-            {"slot": np.full_like(rows, slot), "row": rows, "sums": matrix_to_lists(padded)}
+            {"slot": np.full_like(rows, slot), "row": rows, "sums": matrix_to_lists(matrix[rows])}
         )
 
 
-def _pack(posterior: Posterior) -> np.ndarray:
-    bags, num_terms = posterior.bags, len(posterior.topics["affinity"])
+def _accumulate(padded: np.ndarray, posterior: Posterior) -> None:
+    bags, beliefs = posterior.bags, posterior.concentration[posterior.has_signal]
     counts = posterior.responsibilities() * bags.weights[:, None]
-    sums = sum_rows_by(bags.term_ids, counts, num_terms + 2)
-    sums[LOG_MIXTURE_ROW] = expected_log(posterior.concentration[posterior.has_signal]).sum(axis=0)
-    sums[DOCUMENT_COUNT_ROW] = posterior.has_signal.sum()
-    return sums
+    sums = padded[:, : counts.shape[1]]
+    sums[bags.terms] += sum_rows_by(bags.places, counts, len(bags.terms))
+    sums[LOG_MIXTURE_ROW] += expected_log(beliefs).sum(axis=0)
+    sums[DOCUMENT_COUNT_ROW] += len(beliefs)
 
 
 def _unpack(rows: np.ndarray, values: np.ndarray, model: TopicModel) -> BatchStatistics:

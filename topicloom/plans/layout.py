@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALT_BUCKETS = 64
+ADAPTIVE_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -20,9 +21,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def rebalance(frame: DataFrame) -> DataFrame:
-    """Even out rows that a join or filter left in few partitions, ahead of expensive work."""
-    return frame.hint("rebalance")
+def distribute(frame: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows ahead of work that is heavy for its bytes, such as inference.
+
+    The partition count is explicit because adaptive execution merges partitions by size alone,
+    which would leave cores idle.
+    """
+    spark = frame.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = int(spark.conf.get(ADAPTIVE_PARTITIONS_SETTING, None) or configured)
+    return frame.repartition(max(initial, spark.sparkContext.defaultParallelism), *keys)
 
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

@@ -55,7 +55,7 @@ class Encyclopedia:
     def dump_files(self) -> str:
         """Restore the archived dump as CSV files, and return their folder."""
         folder = fresh_folder(self.spark, "dump")
-        restore_dump_files(self.table("dump_records"), folder, DUMP_SCHEMA.names)
+        restore_dump_files(self.texts("dump_records"), folder, DUMP_SCHEMA.names)
         return folder
 
     @cached_property
@@ -89,4 +89,4 @@ class Encyclopedia:
         """An attempt at a run on the articles, which takes over the stages found in ``output``."""
         version = Folder(self.spark, table_path(self.folder, "articles")).signature()
         articles = self.texts().select(ARTICLE_KEY, "text")
-        return TopicRun(articles, ARTICLE_KEY, self.tokenizer, output, version)
+        return TopicRun(articles, ARTICLE_KEY, self.tokenizer, output, version, resume=True)

@@ -60,7 +60,7 @@ def drift_triggered_retrain(spark: SparkSession, folder: str) -> DataFrame:
     pages = _store_articles(data)
     pages.merge(data.table("article_edits"))
     service = ModelService(pages, fresh_folder(spark, "service")).initialize(data.current)
-    return service.report(service.check(data.texts("article_edits"), DriftPolicy()))
+    return service.report(service.check(data.table("article_edits"), DriftPolicy()))
 
 
 def _store_articles(data: Encyclopedia) -> PageStore:

@@ -11,18 +11,19 @@ from topicloom.config import RunConfig
 from topicloom.functions.dates import utc_date
 from topicloom.jobs.scoring import compare_with_saved
 from topicloom.operators import model_selection
+from topicloom.operators.features import PreparedCorpus
 from topicloom.operators.grouped_training import train_by_group
 from topicloom.operators.inference import score
 from topicloom.operators.topic_matching import topic_lineage
 from topicloom.operators.topics import top_terms
 from topicloom.operators.training import train
-from topicloom.plans.storage import fresh_folder
+from topicloom.plans.storage import fresh_folder, materialize
 from topicloom.queries.inputs import ARTICLE_KEY, Encyclopedia, is_held_out
 from topicloom.sources.model_store import ModelBundle, save_model
 
 # A slice of the corpus may be small, so it takes fewer and longer steps on batches of a minimum size.
 SLICE_CONFIG = RunConfig(
-    max_iterations=12, min_batch_size=1_000, learning_offset=1.0, terms_per_topic=10
+    max_iterations=12, min_batch_size=500, learning_offset=1.0, terms_per_topic=10
 )
 
 
@@ -87,17 +88,24 @@ def lda_convergence_trace(spark: SparkSession, folder: str) -> DataFrame:
 def lda_subtopics_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Four subtopics for each category, learned from that category's articles alone."""
     config = replace(SLICE_CONFIG, num_topics=4)
-    terms = train_by_group(Encyclopedia(spark, folder).corpus(), config, ARTICLE_KEY, "category")
+    corpus = Encyclopedia(spark, folder).corpus().where(F.col("category").isNotNull())
+    stored = materialize(corpus.select(ARTICLE_KEY, "category", "tokens"))
+    terms = train_by_group(stored, config, ARTICLE_KEY, "category")
     top = top_terms(terms, config.terms_per_topic, ["category", "num_docs", "vocab_size"])
     return top.select("category", "topic_id", "rank", "term", "weight", "num_docs", "vocab_size")
 
 
 def topic_evolution_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Twelve topics of each year's new articles, linked across years into births, merges and so on."""
-    config = replace(SLICE_CONFIG, num_topics=12)
-    corpus = Encyclopedia(spark, folder).corpus().withColumn("year", F.year(utc_date("created_at")))
-    terms = train_by_group(corpus, config, ARTICLE_KEY, "year")
-    return topic_lineage(terms, "year", min_similarity=0.45, per_topic=config.terms_per_topic)
+    """The topics of each year's new articles, linked across years: births, merges, splits, deaths.
+
+    Every year starts from a model of all years, so a change of topics reflects a change of texts.
+    """
+    year = F.year(utc_date("created_at")).alias("year")
+    stored = materialize(Encyclopedia(spark, folder).corpus().select(ARTICLE_KEY, year, "tokens"))
+    pooled = train(PreparedCorpus.fit_stored(stored, SLICE_CONFIG, ARTICLE_KEY), SLICE_CONFIG)
+    yearly = replace(SLICE_CONFIG, max_iterations=6)
+    terms = train_by_group(stored, yearly, ARTICLE_KEY, "year", base=pooled)
+    return topic_lineage(terms, "year", yearly.terms_per_topic)
 
 
 def _learn_topics(data: Encyclopedia) -> DataFrame:

@@ -17,12 +17,11 @@ from pyspark.sql import SparkSession
 
 from topicloom.config import RunConfig
 from topicloom.functions.text import Tokenizer
-from topicloom.model import MAX_MODEL_CELLS, TopicModel, Vocabulary
+from topicloom.model import MAX_MODEL_CELLS, TERMS_SCHEMA, TopicModel, Vocabulary
 from topicloom.plans.bounds import collect_bounded_arrow
 from topicloom.sources.files import Folder
 
 MANIFEST = "model.json"
-TERMS_SCHEMA = "term_id bigint, term string, idf double, masses array<double>"
 
 
 @dataclass(frozen=True)
