@@ -8,6 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import odd_rows, write_tables
+from topicloom.queries.inputs import Encyclopedia
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -35,3 +38,26 @@ def tiny_tables() -> str:
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    """Small hand-built tables, full of nulls, ties, copies and boundary cases."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    """The same stop lists, configs and models, but not a single text."""
+    nothing = {name: [] for name in ("articles", "article_edits", "dump_records", "pages")}
+    return write_tables(tmp_path_factory.mktemp("empty"), {**odd_rows(), **nothing})
+
+
+@pytest.fixture(scope="session")
+def odd(spark, odd_tables) -> Encyclopedia:
+    return Encyclopedia(spark, odd_tables)
+
+
+@pytest.fixture(scope="session")
+def sample(spark, sample_tables) -> Encyclopedia:
+    return Encyclopedia(spark, sample_tables)

@@ -63,7 +63,7 @@ def score(corpus: DataFrame, model: TopicModel) -> DataFrame:
 
 
 def assign_terms(corpus: DataFrame, model: TopicModel, key: str) -> DataFrame:
-    """Per document and model term: its ``tf``, and the topic with the largest responsibility."""
+    """Per document with signal and model term: its ``tf`` and its most responsible topic."""
     spark = corpus.sparkSession
     shared = spark.sparkContext.broadcast((model.for_tasks(), model.vocabulary.terms))
 
@@ -142,4 +142,6 @@ def _assignments(posterior: Posterior, terms: pa.Array) -> pa.Array:
         "topic_id": shares.argmax(axis=1).astype(np.int32),
         "responsibility": shares.max(axis=1),
     }
-    return nest(bags.lengths, pa.StructArray.from_arrays(columns.values(), list(columns)))
+    entries = pa.StructArray.from_arrays(columns.values(), list(columns))
+    with_signal = entries.filter(np.repeat(posterior.has_signal, bags.lengths))
+    return nest(bags.lengths * posterior.has_signal, with_signal)

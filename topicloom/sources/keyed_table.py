@@ -63,8 +63,8 @@ class KeyedTable:
         latest = self.version()
         if latest is not None and version <= latest:
             return False
-        changes = rows.select(*self.schema.names, F.lit(removed).alias("_removed"))
-        _write(changes, self._changes, version)
+        is_removed = F.lit(removed).eqNullSafe(True).alias("_removed")
+        _write(rows.select(*self.schema.names, is_removed), self._changes, version)
         if len(self._parts(version)[1]) >= self._compact_every:
             self.write_snapshot(version, self.read(version))
         return True
