@@ -89,7 +89,7 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 
 def _articles(generator: random.Random) -> list[tuple]:
-    """A third of the rows are one bot's copies of one text. Creation times hug the ends of months."""
+    """A third of the rows are one bot's copies of one text. Creation times hug month ends."""
     themed = [(theme, themed_text(generator, theme)) for theme in list(THEMES) * 20]
     awkward = [(generator.choice([None, "", "Sport"]), text) for text in AWKWARD_TEXTS]
     copies = [("nature", themed_text(generator, "nature"))] * 36

@@ -18,7 +18,8 @@ def digamma(x: np.ndarray) -> np.ndarray:
 def infer(tokens: list[str], model: TopicModel) -> tuple[np.ndarray, np.ndarray]:
     """A document's mixture, and its weighted responsibilities as a terms-by-topics matrix."""
     counts = Counter(tokens)
-    x = np.array([counts[term] for term in model.vocabulary.terms.to_pylist()]) * model.vocabulary.idf
+    vocabulary = model.vocabulary
+    x = np.array([counts[term] for term in vocabulary.terms.to_pylist()]) * vocabulary.idf
     if not x.any():
         return np.zeros(model.num_topics), np.zeros(model.masses.shape)
     log_topics = digamma(model.masses) - digamma(model.masses.sum(axis=0))

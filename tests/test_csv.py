@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from topicloom import RunConfig
-from topicloom.jobs.ingest import DumpLoader, infer_column_types, validate_records
+from topicloom.jobs.ingest import DumpLoader, validate_records
 from topicloom.queries.dumps import csv_corpus_export
 from topicloom.sources.csv_corpus import DUMP_SCHEMA, read_csv_corpus, restore_dump_files, write_csv
+from topicloom.sources.csv_types import infer_schema
 from topicloom.sources.tables import SCHEMAS
 
 BROKEN = ['1,2,,u,t,"never closed', '1,2,,u,t,in"side', '1,2,,u,"t"x,y', "1,2,,u,t,two\nlines"]
@@ -68,12 +69,13 @@ def test_broken_quoting_is_quarantined_and_heavy_quoting_is_not(spark):
     assert_same_rows(statuses, [("bad_quoting",)] * len(BROKEN) + [("accepted",)])
 
 
-def test_one_misfit_decides_a_type(spark):
+def test_one_misfit_decides_a_type(spark, tmp_path):
     time = "2024-01-31T09:30:00Z"
-    records = archive(spark, [f"1,1,{time},1,{time},"] * 5 + [f"-2,.5e3,{time},NaN,2024-01-31"])
-    profile = infer_column_types(records, list("abcdef")).orderBy("position").collect()
+    lines = ["a,b,c,d,e,text", *[f"1,1,{time},1,{time},"] * 5, f"-2,.5e3,{time},NaN,2024-01-31"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    schema = infer_schema(read_csv_corpus(spark, str(tmp_path)))
     expected = ["bigint", "double", "timestamp", "string", "string", "string"]
-    assert [row.inferred_type for row in profile] == expected
+    assert [kind for _, kind in read_csv_corpus(spark, str(tmp_path), schema).dtypes] == expected
 
 
 def test_loading_files_again_doubles_nothing(spark, odd, tmp_path):

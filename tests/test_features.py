@@ -56,5 +56,6 @@ def test_sparse_features_equal_the_long_form_and_mllib(odd):
     assert_same_rows(sparse, fit_term_weights(odd.corpus(), odd.config, "article_id").drop("term"))
 
     terms = corpus.vocabulary.terms.to_pylist()
-    counted = CountVectorizerModel.from_vocabulary(terms, "tokens", "tf").transform(corpus.documents)
+    counter = CountVectorizerModel.from_vocabulary(terms, "tokens", "tf")
+    counted = counter.transform(corpus.documents)
     assert IDF(inputCol="tf").fit(counted).idf.toArray() == pytest.approx(corpus.vocabulary.idf)

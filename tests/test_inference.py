@@ -33,8 +33,9 @@ def test_mixtures_equal_the_plain_iteration(odd):
 
 
 def test_a_mixture_is_the_same_to_the_bit_in_any_company(odd):
+    corpus = odd.corpus()
     together, apart = (
-        rows_of(score(odd.corpus().repartition(n), odd.current.model).select("article_id", "mixture"))
+        rows_of(score(corpus.repartition(n), odd.current.model).select("article_id", "mixture"))
         for n in (1, 13)
     )
     assert together == apart

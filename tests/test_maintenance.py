@@ -81,7 +81,8 @@ def test_a_stale_model_is_retrained_promoted_and_applied(odd, pages, tmp_path):
     assert service.check(edits, strict).action == "fresh"
 
     stored = service.assignments()
-    assert_same_rows(stored, score_documents(pages.pages(), outcome.serving).select(*stored.columns))
+    afresh = score_documents(pages.pages(), outcome.serving)
+    assert_same_rows(stored, afresh.select(*stored.columns))
     report = service.report(outcome).collect()
     assert len(report) == 20 and sum(row.n_articles for row in report) == stored.count()
     assert min(row.similarity_to_previous for row in report) > 0.5

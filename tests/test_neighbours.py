@@ -10,7 +10,8 @@ from topicloom.queries.scoring import related_articles
 
 def scored_frame(spark, mixtures):
     rows = [(7 * i - 20, list(map(float, mixture))) for i, mixture in enumerate(mixtures)]
-    return with_dominant_topic(spark.createDataFrame(rows, "article_id long, mixture array<double>"))
+    frame = spark.createDataFrame(rows, "article_id long, mixture array<double>")
+    return with_dominant_topic(frame)
 
 
 def assert_within(result, scored, tolerance):

@@ -67,7 +67,7 @@ def test_reading_merged_pages_does_not_shuffle_the_snapshot(spark, plan, odd, tm
     assert "BroadcastHashJoin LeftAnti" in plan(pages.pages())
 
 
-def test_beyond_the_broadcast_limit_a_shuffle_join_gives_the_same_rows(spark, plan, odd, monkeypatch):
+def test_a_shuffle_join_takes_over_beyond_the_broadcast_limit(spark, plan, odd, monkeypatch):
     monkeypatch.setattr(bounds, "MAX_BROADCAST_ROWS", 3)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -22,7 +22,7 @@ PARTS = 3
 
 
 class Landing:
-    """A folder in which the odd feed arrives in parts, out of order and with repeats across parts."""
+    """A folder where the odd feed arrives in parts, out of order and with repeats across parts."""
 
     def __init__(self, spark, folder):
         self._files = folder / "article_edits.parquet"
@@ -53,7 +53,8 @@ def run_with_a_crash(sink, landing, monkeypatch, owner, method):
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_edit_funnel", "stream_new_terms", "stream_topic_windows", "stream_latest_topic"]
+    "name",
+    ["stream_edit_funnel", "stream_new_terms", "stream_topic_windows", "stream_latest_topic"],
 )
 def test_live_tables_survive_a_crash(spark, odd, tmp_path, monkeypatch, name):
     landing = Landing(spark, tmp_path)
@@ -88,8 +89,9 @@ def test_dump_files_are_read_once_each_as_they_land(spark, tmp_path):
     (tmp_path / "in").mkdir()
     records = stream_csv_corpus(spark, str(tmp_path / "in"), DUMP_SCHEMA).select("id", "text")
     sink = AppendSink(records, str(tmp_path / "sink"))
+    header = ",".join(DUMP_SCHEMA.names)
     for name in ("b.csv", "a.csv"):
-        (tmp_path / "in" / name).write_text(",".join(DUMP_SCHEMA.names) + '\n1,2,,u,t,"x\ny"\nstray\n')
+        (tmp_path / "in" / name).write_text(f'{header}\n1,2,,u,t,"x\ny"\nstray\n')
         sink.catch_up()
     sink.catch_up()
     assert_same_rows(sink.read(), [(1, "x\ny"), (None, None)] * 2)

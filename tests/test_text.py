@@ -32,6 +32,7 @@ CASES = [
     ("satu <i>dua</i> < tiga $1 \\ empat", "satu dua tiga empat"),
     ("laba-laba", "laba laba"),
     ("abc123def 2024 h2o", "abcdef"),
+    ("ht1tpkota w2wwdesa 9www.x.example mat𝟘ika", "httpkota wwwdesa matika"),
     ("foo_bar ___", "foo_bar ___"),
     ("Café STRAßE niño", "café straße niño"),
     ("km² abc٣def", "km² abcdef"),
@@ -65,12 +66,14 @@ def test_tokens_are_the_filtered_words_of_the_cleaned_text(spark, texts):
 def test_a_flood_of_unclosed_tags_takes_linear_time(spark):
     flood = spark.createDataFrame([("<b>" + "<" * 1_000_000,)], "text string")
     started = time.monotonic()
-    assert tuple(flood.select(F.length(strip_tags("text")), count_tags("text")).first()) == (10**6, 1)
+    left, tags = flood.select(F.length(strip_tags("text")), count_tags("text")).first()
+    assert (left, tags) == (1_000_000, 1)
     assert time.monotonic() - started < 60
 
 
 def test_an_empty_stop_list_removes_nothing(spark):
-    assert spark.range(1).select(Tokenizer().tokens(F.lit("The kota"))).first()[0] == ["the", "kota"]
+    (tokens,) = spark.range(1).select(Tokenizer().tokens(F.lit("The kota"))).first()
+    assert tokens == ["the", "kota"]
 
 
 def test_filter_bounds_are_inclusive(spark):

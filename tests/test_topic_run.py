@@ -52,7 +52,7 @@ def test_training_and_scoring_from_the_command_line(spark, odd, command, tmp_pat
     assert charts["dominance"].agg(F.sum("n_articles")).first()[0] == kept
     assert [charts[name].count() for name in ("bars", "cloud", "heatmap")] == [12, 12, 20 * 3]
 
-    command("score", dump, tmp_path / "scored", "--model", output / "model")
+    command("score", dump, tmp_path / "scored", "--model", output / "model", "--infer-types")
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "scored" / "assignments")).select("probability"),
         spark.read.parquet(str(output / "stages" / "assignments")).select("probability"),
@@ -66,7 +66,7 @@ def test_listing_and_running_queries_from_the_command_line(spark, odd, command,
     assert spark.read.parquet(str(tmp_path / "result")).count() == odd.corpus().count()
 
 
-def test_a_restart_reuses_finished_stages_and_ends_like_an_unbroken_run(quick, tmp_path, monkeypatch):
+def test_a_restart_reuses_stages_and_ends_like_an_unbroken_run(quick, tmp_path, monkeypatch):
     top_terms = topic_run.top_terms
 
     def failing(*arguments):

@@ -148,11 +148,14 @@ def test_learned_topics_predict_the_unseen_categories(sample, trained_sample):
 
 def test_a_group_gets_the_model_that_it_would_get_alone(spark, planted, monkeypatch):
     monkeypatch.setattr(grouped_training, "MAX_GROUPS_PER_WAVE", 2)
-    group = """CASE WHEN doc_id < 150 THEN 'hot' WHEN doc_id < 200 THEN '' WHEN doc_id < 250 THEN 'c'
+    group = """CASE WHEN doc_id < 150 THEN 'hot'
+                    WHEN doc_id < 200 THEN ''
+                    WHEN doc_id < 250 THEN 'c'
                     WHEN doc_id < 253 THEN 'too small' END"""
     documents = planted.documents.withColumn("part", F.expr(group))
     models = grouped_training.train_by_group(documents, QUICK, "doc_id", "part")
-    assert rows_of(models.select("part", "num_docs").distinct()) == [("", 50), ("c", 50), ("hot", 150)]
+    sizes = models.select("part", "num_docs").distinct()
+    assert rows_of(sizes) == [("", 50), ("c", 50), ("hot", 150)]
 
     hot = PreparedCorpus.fit(documents.where("part = 'hot'"), QUICK, "doc_id")
     alone = training.train(hot, QUICK).to_frame(spark)

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from topicloom.config import RunConfig
 from topicloom.jobs.scoring import score_documents, store_by_topic
@@ -28,6 +29,7 @@ from topicloom.queries import (
 )
 from topicloom.session import build_session
 from topicloom.sources.csv_corpus import read_csv_corpus
+from topicloom.sources.csv_types import infer_schema
 from topicloom.sources.files import Folder
 from topicloom.sources.model_store import load_model
 from topicloom.sources.stop_words import bundled_stop_lists, load_tokenizer, read_stop_list_files
@@ -66,6 +68,7 @@ def _train(arguments: argparse.Namespace) -> None:
         Folder(spark, arguments.input),
         load_tokenizer(stop_lists, config),
         arguments.output,
+        _input_schema(spark, arguments),
         multi_line=not arguments.single_line,
         resume=arguments.resume,
     )
@@ -75,10 +78,17 @@ def _train(arguments: argparse.Namespace) -> None:
 def _score(arguments: argparse.Namespace) -> None:
     spark = build_session()
     bundle = load_model(spark, arguments.model)
-    documents = read_csv_corpus(spark, arguments.input, multi_line=not arguments.single_line)
+    schema = _input_schema(spark, arguments)
+    documents = read_csv_corpus(spark, arguments.input, schema, not arguments.single_line)
     store_by_topic(score_documents(spread(documents), bundle), f"{arguments.output}/assignments")
 
 
+def _input_schema(spark: SparkSession, arguments: argparse.Namespace) -> StructType | None:
+    if not arguments.infer_types:
+        return None
+    return infer_schema(read_csv_corpus(spark, arguments.input, None, not arguments.single_line))
+
+
 def _query(arguments: argparse.Namespace) -> None:
     result = ready_made_queries()[arguments.name](build_session(), arguments.tables)
     if arguments.output:
@@ -102,6 +112,9 @@ def _parser() -> argparse.ArgumentParser:
     csv_job.add_argument(
         "--single-line", action="store_true", help="no record spans lines, so files can be split"
     )
+    csv_job.add_argument(
+        "--infer-types", action="store_true", help="type the other columns, in one more pass"
+    )
 
     train = commands.add_parser("train", parents=[csv_job], help="run the whole topic job")
     train.add_argument("--config", type=Path, help="JSON file of RunConfig settings")

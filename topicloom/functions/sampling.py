@@ -1,4 +1,4 @@
-"""Random draws that repeat exactly, whatever the partitioning and however often a task is retried."""
+"""Random draws that repeat exactly, whatever the partitioning and however often a task reruns."""
 
 from __future__ import annotations
 

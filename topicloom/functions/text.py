@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from topicloom.config import RunConfig
 
-# Java's \s and \w are ASCII-only, and their Unicode variants draw other lines, so both are spelt out.
+# Spelt out because Java's \s and \w are ASCII-only, and their Unicode variants differ from these.
 WHITE_SPACE = r"\t-\r\x1c-\x1f\x{85}\p{Z}"
 WORD_CHARACTERS = r"\p{L}\p{N}_"
+DIGIT = r"\p{Nd}"
 # "http" or "www" and the run after it. A leading class scans faster than a leading alternation.
-URL = rf"[hw](?:(?<=h)ttp|(?<=w)ww)[^{WHITE_SPACE}]+"
+_REST_OF_URL = rf"(?:(?<=h)ttp|(?<=w)ww)[^{WHITE_SPACE}]+"
+URL = f"[hw]{_REST_OF_URL}"
+URL_OR_DIGIT = f"[hw{DIGIT}](?:{_REST_OF_URL}|(?<![hw]))"
 TAG = r"<[^>]++>"
 # A "<" that no ">" follows. Consuming the rest of the text at once keeps a run of them linear.
 UNCLOSED_TAIL = r"<[^>]*+\z"
@@ -49,7 +52,7 @@ def strip_punctuation(text: Column | str) -> Column:
 
 def strip_digits(text: Column | str) -> Column:
     """Delete the decimal digits of any script; other numerals, such as "²", stay."""
-    return F.regexp_replace(text, r"\p{Nd}", "")
+    return F.regexp_replace(text, DIGIT, "")
 
 
 def collapse_white_space(text: Column | str) -> Column:
@@ -86,8 +89,15 @@ def count_tags(text: Column | str) -> Column:
 
 
 def words(text: Column | str, min_length: int = 1) -> Column:
-    """The words of ``clean(text)`` in order, found without building the cleaned string."""
-    stripped = strip_digits(strip_tags(strip_urls(lower_case(text))))
+    """The words of ``clean(text)`` in order, found in fewer passes over the text.
+
+    Matching words makes the punctuation and white space steps unnecessary, and a text without a
+    "<" can lose its URLs and digits in one pass.
+    """
+    lowered = lower_case(text)
+    stepwise = strip_digits(strip_tags(strip_urls(lowered)))
+    at_once = F.regexp_replace(lowered, URL_OR_DIGIT, "")
+    stripped = F.when(F.contains(text, F.lit("<")), stepwise).otherwise(at_once)
     return F.regexp_extract_all(stripped, F.lit(f"[{WORD_CHARACTERS}]{{{min_length},}}"), 0)
 
 
@@ -120,7 +130,10 @@ class Tokenizer:
         return F.call_function("transform", cleaned_words, F.expr(f"word -> {outcome}"))
 
     def _words_of_token_length(self, text: Column | str, condition: str) -> Column:
-        keep = F.expr(f"word -> length(word) <= {self.config.max_token_length} AND {condition}")
+        longest = self.config.max_token_length
+        # Counting bytes is free, and it spares nearly all words the count of their code points.
+        fits = f"(octet_length(word) <= {longest} OR length(word) <= {longest})"
+        keep = F.expr(f"word -> {fits} AND {condition}")
         return F.call_function("filter", words(text, self.config.min_token_length), keep)
 
     def _listed(self) -> str:

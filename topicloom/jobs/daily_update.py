@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +40,8 @@ def apply_daily_updates(
     bundle = history.latest() or replace(original, notes={})
     config = replace(bundle.tokenizer.config, learn_doc_prior=False)
     if "last_day" in bundle.notes:
-        last_day = date.fromisoformat(bundle.notes["last_day"])
-        deliveries = deliveries.where(utc_date("received_at") > last_day)
+        last_day = datetime.fromisoformat(bundle.notes["last_day"]).replace(tzinfo=timezone.utc)
+        deliveries = deliveries.where(F.col("received_at") >= last_day + timedelta(days=1))
 
     with temporary_table(_daily_features(deliveries, bundle)) as features:
         days = sorted(collect_bounded(features.select("day").distinct(), MAX_DAYS, "days of edits"))

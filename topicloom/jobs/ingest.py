@@ -1,8 +1,7 @@
-"""Profiling and loading an archived CSV dump: rows of ``record_id``, ``file_name``, ``raw_record``."""
+"""Loading an archived CSV dump: rows of ``record_id``, ``file_name`` and ``raw_record``."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,48 +10,21 @@ from pyspark.sql import types as T
 
 from topicloom.config import RunConfig
 from topicloom.functions.csv_fields import field_count, is_single_record, parse_field
-from topicloom.plans.storage import materialize, run_concurrently
-from topicloom.sources.csv_corpus import DUMP_SCHEMA, split_record
+from topicloom.plans.actions import run_concurrently
+from topicloom.plans.storage import materialize
+from topicloom.sources.csv_corpus import DUMP_SCHEMA, split_records
 
 ORIGIN = T.StructType().add("record_id", T.LongType()).add("file_name", T.StringType())
 TABLE_SCHEMAS = {
     "corpus": T.StructType([*ORIGIN, *DUMP_SCHEMA]),
     "quarantine": T.StructType([*ORIGIN]).add("raw_record", "string").add("status", "string"),
 }
-# The types that inference tries, narrowest first, by the column that counts their values.
-CANDIDATE_TYPES = {
-    "n_whole": T.LongType(),
-    "n_numeric": T.DoubleType(),
-    "n_time": T.TimestampType(),
-}
-
-
-def infer_column_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per column: the narrowest type that fits all of its values, and how many fit each type."""
-    fields = records.select(split_record(F.col("raw_record"), names).alias("fields"))
-    profiles = []
-    for position, name in enumerate(names):
-        text = F.col("fields")[name]
-        types = {"n_values": T.StringType(), **CANDIDATE_TYPES}
-        counts = [F.count(parse_field(text, kind)).alias(count) for count, kind in types.items()]
-        label = F.lit(name).alias("column_name"), F.lit(position).alias("position")
-        profiles.append(F.struct(*label, *counts))
-    fitting = [
-        F.when((F.col(count) > 0) & (F.col(count) == F.col("n_values")), kind.simpleString())
-        for count, kind in CANDIDATE_TYPES.items()
-    ]
-    return (
-        fields.agg(F.array(*profiles).alias("columns"))
-        .select(F.inline("columns"))
-        .withColumn("inferred_type", F.coalesce(*fitting, F.lit("string")))
-        .select("column_name", "position", "inferred_type", "n_values", *CANDIDATE_TYPES)
-    )
 
 
 def validate_records(records: DataFrame, config: RunConfig) -> DataFrame:
     """Add the typed fields of ``DUMP_SCHEMA`` and a ``status``: 'accepted', or the first fault."""
     raw = F.col("raw_record")
-    typed = [parse_field(F.col("fields")[f.name], f.dataType).alias(f.name) for f in DUMP_SCHEMA]
+    typed = {field.name: parse_field(F.col(field.name), field.dataType) for field in DUMP_SCHEMA}
     status = (
         F.when(raw.isNull() | (raw == ""), "blank")
         .when(~is_single_record(raw), "bad_quoting")
@@ -65,8 +37,8 @@ def validate_records(records: DataFrame, config: RunConfig) -> DataFrame:
         .otherwise("accepted")
     )
     return (
-        records.withColumn("fields", split_record(raw, DUMP_SCHEMA.names))
-        .select(*records.columns, *typed, field_count(raw).alias("n_fields"))
+        split_records(records, DUMP_SCHEMA.names)
+        .withColumns({**typed, "n_fields": field_count(raw)})
         .withColumn("status", status)
     )
 
@@ -87,7 +59,8 @@ class DumpLoader:
         """Validate the records of whole files, and write each to one of the two tables."""
         accepted = F.col("status") == "accepted"
         judged = validate_records(records, config)
-        judged = materialize(judged.withColumn("raw_record", F.when(~accepted, F.col("raw_record"))))
+        rejected_record = F.when(~accepted, F.col("raw_record"))
+        judged = materialize(judged.withColumn("raw_record", rejected_record))
         run_concurrently(
             self._spark,
             partial(self._write, "corpus", judged.where(accepted)),
@@ -99,7 +72,7 @@ class DumpLoader:
         return self._spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self._folder}/{table}")
 
     def report(self) -> DataFrame:
-        """Per ``file_name`` and ``status``, the stored ``n_records`` and the ``first_record_id``."""
+        """Per ``file_name`` and ``status``, the stored ``n_records`` and ``first_record_id``."""
         return (
             self.read("corpus")
             .withColumn("status", F.lit("accepted"))

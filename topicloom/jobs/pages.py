@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicloom.operators.edits import is_delete, latest_edits
 from topicloom.sources.keyed_table import KeyedTable
 
-PAGE_SCHEMA = "article_id bigint, updated_at timestamp, edit_id bigint, deleted boolean, text string"
+PAGE_SCHEMA = "article_id long, updated_at timestamp, edit_id long, deleted boolean, text string"
 
 
 class PageStore:
@@ -61,7 +61,7 @@ class PageStore:
         self._table.commit(self.version() + 1, applied.withColumns(page))
 
     def pages(self, version: int | None = None) -> DataFrame:
-        """The live pages of a version, by default the latest: ``article_id``, ``edit_id``, ``text``."""
+        """The ``article_id``, ``edit_id`` and ``text`` of the live pages, by default the latest."""
         return _live(self._table.read(version))
 
     def touched(self, after: int, until: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators import charts
-from topicloom.plans.storage import run_concurrently
+from topicloom.plans.actions import run_concurrently
 
 
 def write_chart_tables(

@@ -69,7 +69,7 @@ class ModelService:
         return self
 
     def check(self, deliveries: DataFrame, policy: DriftPolicy) -> DriftOutcome:
-        """Measure drift on the recent feed; if the model is stale, retrain it on the current pages."""
+        """Measure drift on the recent feed, and retrain a stale model on the current pages."""
         serving = self.history.latest()
         recent = materialize(_recent_terms(deliveries, serving, policy.window_days))
         min_df = serving.tokenizer.config.min_df

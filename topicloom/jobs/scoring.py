@@ -19,7 +19,7 @@ def score_documents(documents: DataFrame, bundle: ModelBundle) -> DataFrame:
 
 
 def store_by_topic(scored: DataFrame, path: str) -> DataFrame:
-    """Write one folder per ``dominant_topic``, replacing all earlier ones; return them as read back.
+    """Write one folder per ``dominant_topic`` in place of all earlier ones, and read them back.
 
     Adaptive rebalancing splits a large topic over many files and keeps a small one in few.
     """
@@ -28,7 +28,8 @@ def store_by_topic(scored: DataFrame, path: str) -> DataFrame:
         .write.option("partitionOverwriteMode", "static")
         .parquet(path, mode="overwrite", partitionBy="dominant_topic")
     )
-    return scored.sparkSession.read.schema(scored.schema).parquet(path).select(*scored.columns)
+    stored = scored.sparkSession.read.schema(scored.schema).parquet(path)
+    return stored.select(*(f"`{name}`" for name in scored.columns))
 
 
 def compare_with_saved(
@@ -42,7 +43,10 @@ def compare_with_saved(
     features = encode(documents.sparkSession, bundle.model.vocabulary)
     corpus = select_corpus(documents, bundle.tokenizer).withColumn("features", features)
     after = score(corpus, bundle.model).select(
-        key, *summarize_features("features"), F.col("dominant_topic").alias("topic_after"), "mixture"
+        key,
+        *summarize_features("features"),
+        F.col("dominant_topic").alias("topic_after"),
+        "mixture",
     )
     before = scored.select(
         key, F.col("dominant_topic").alias("topic_before"), F.col("mixture").alias("earlier")

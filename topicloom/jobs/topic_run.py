@@ -33,8 +33,8 @@ from topicloom.operators.inference import fit_scores, infer_fit, with_dominant_t
 from topicloom.operators.topics import nest_topics, top_terms
 from topicloom.operators.training import TrainingTask, train_tasks
 from topicloom.operators.vocabulary import fit_vocabulary
+from topicloom.plans.actions import run_concurrently
 from topicloom.plans.layout import spread
-from topicloom.plans.storage import run_concurrently
 from topicloom.sources.csv_corpus import read_csv_corpus
 from topicloom.sources.exports import export_topics_csv, export_vocabulary
 from topicloom.sources.files import Folder
@@ -172,7 +172,8 @@ class TopicRun:
         def build() -> DataFrame:
             task = TrainingTask.over(self._terms, self.config, self.num_docs)
             started = time.monotonic()
-            (model,) = train_tasks(self.features.rows.select(self._key, "features"), self._key, [task])
+            features = self.features.rows.select(self._key, "features")
+            (model,) = train_tasks(features, self._key, [task])
             notes = {"training_time": time.monotonic() - started}
             bundle = ModelBundle(model, self._tokenizer, notes)
             self._trained = save_model(self.spark, bundle, (self.output / "model").path)
@@ -217,7 +218,7 @@ class TopicRun:
         return self.features.rows.select(*keep, "n_tokens", *summarize_features("features"))
 
     def stage_report(self) -> DataFrame:
-        """Complete all stages; per ``stage``, its ``position``, ``n_rows`` and if it was ``reused``."""
+        """Complete all stages, and list each ``stage`` with its ``n_rows`` and ``reused`` flag."""
         stages = [self.run_through(name) for name in STAGE_NAMES]
         counts = run_concurrently(self.spark, *(stage.rows.count for stage in stages))
         rows = [

@@ -1,4 +1,4 @@
-"""A vocabulary and a topic model as arrays. Their sizes are set by the config, not by the corpus."""
+"""A vocabulary and a topic model as arrays. The config sets their sizes, not the corpus."""
 
 from __future__ import annotations
 

@@ -13,7 +13,7 @@ HEAT_MAP_DOCUMENTS = 20
 
 
 def term_bars(top: DataFrame) -> DataFrame:
-    """One bar per row of a model's top terms, with its chart's ``title`` and its value ``label``."""
+    """One bar per top term of a model, with its chart's ``title`` and its value ``label``."""
     bars = F.count("*").over(Window.partitionBy("topic_id"))
     return top.select(
         "topic_id",

@@ -23,7 +23,7 @@ MAX_FILTER_VARIANTS = 10_000
 
 
 def funnel(documents: DataFrame, tokenizer: Tokenizer, key: str) -> DataFrame:
-    """One row for each of ``FUNNEL_STAGES``: the documents left, those dropped, the percent kept."""
+    """Per stage of ``FUNNEL_STAGES``: the documents left, those dropped and the percent kept."""
     config = tokenizer.config
     screened = materialize(screen(documents.select(key, "text"), tokenizer))
     vocabulary = choose_vocabulary(term_statistics(screened), config, _count_kept(screened))
@@ -66,7 +66,7 @@ def retention_by(documents: DataFrame, tokenizer: Tokenizer, group: str) -> Data
 
 
 def cleaning_effects(documents: DataFrame) -> DataFrame:
-    """Per cleaning step, in order: the texts that it changes and the characters before and after."""
+    """Per cleaning step: the texts that it changes, and the characters before and after it."""
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text_0"))
     effects = []
     for position, step in enumerate(CLEANING_STEPS, start=1):
@@ -93,7 +93,7 @@ def stop_word_hits(documents: DataFrame, tokenizer: Tokenizer, stop_words: DataF
 
 
 def stop_list_totals(documents: DataFrame, tokenizer: Tokenizer, entries: DataFrame) -> DataFrame:
-    """Per list of ``entries``, and with a null ``lang`` for their union: its size and its effect."""
+    """The size and effect of each list in ``entries``, and under a null ``lang`` of their union."""
     lines = entries.groupingSets([("lang", "word"), ("word",)], "lang", "word").count()
     return (
         stop_word_hits(documents, tokenizer, lines)

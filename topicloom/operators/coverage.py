@@ -1,4 +1,4 @@
-"""How much of a corpus a vocabulary covers: for candidate settings, and for saved models over time."""
+"""How much of a corpus a vocabulary covers, for candidate settings and for saved models."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ MAX_SETTINGS = 63
 def sweep_vocabulary_settings(
     corpus: DataFrame, key: str, min_dfs: Sequence[int], caps: Sequence[int]
 ) -> DataFrame:
-    """Per ``min_df`` and ``vocab_cap``: the vocabulary's size, entries, coverage and empty documents.
+    """Per ``min_df`` and ``vocab_cap``: the terms, entries, token coverage and empty documents.
 
     Each term gets a bit for every setting that keeps it, so one join with the corpus answers for
     all settings which documents hold a vocabulary term.

@@ -1,4 +1,4 @@
-"""Bag-of-words features in two forms: a row per term for analysis, a sparse vector for the model."""
+"""Bag-of-words features in two forms: a row per term for analysis, sparse arrays for the model."""
 
 from __future__ import annotations
 

@@ -21,7 +21,9 @@ from topicloom.operators.features import encode
 from topicloom.plans.layout import with_column_once
 
 
-def infer_mixture(spark: SparkSession, model: TopicModel, tokens: Column | str = "tokens") -> Column:
+def infer_mixture(
+    spark: SparkSession, model: TopicModel, tokens: Column | str = "tokens"
+) -> Column:
     """The topic probabilities of a token list; all zeros if it holds no term of positive weight."""
     topics = spark.sparkContext.broadcast(model.for_tasks())
 
@@ -118,7 +120,7 @@ def fit_scores(fit: Column, model: TopicModel) -> list[Column]:
     has_signal = fit["mass"] > 0
     mass = F.coalesce(F.sum(fit["mass"]), F.lit(0.0))
     likelihood = F.coalesce(F.sum(fit["bound"]), F.lit(0.0)) - model.topic_divergence()
-    live_topics = F.collect_set(F.when(has_signal, dominant_topic(fit["mixture"])))
+    live_topics = F.collect_set(dominant_topic(fit["mixture"]))
     return [
         F.count_if(has_signal).alias("n_docs"),
         mass.alias("feature_mass"),

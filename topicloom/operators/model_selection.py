@@ -72,7 +72,7 @@ def best_of_restarts(
 
 
 def convergence_trace(corpus: PreparedCorpus, config: RunConfig, steps: Sequence[int]) -> DataFrame:
-    """Train once and score the model as it stood after each number of ``iterations`` in ``steps``."""
+    """Train once, and score the model as it stood after each of the ``iterations`` in ``steps``."""
     longest = replace(config, max_iterations=max(steps))
     task = TrainingTask.over(corpus.vocabulary, longest, corpus.num_docs)
     snapshots = train_snapshots(corpus.features(), corpus.key, [task], steps)

@@ -46,7 +46,7 @@ def nearest_documents(
     tolerance: float = 0.02,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Each document's ``count`` most similar others: ``key``, ``rank``, ``related_id``, ``similarity``.
+    """Each document's ``count`` nearest others: ``key``, ``rank``, ``related_id``, ``similarity``.
 
     ``key`` is a unique integer column. Documents without signal are left out.
     """
@@ -102,7 +102,8 @@ def _cut_blocks(scored: DataFrame, key: str, block_size: int) -> tuple[DataFrame
             F.floor(row_in_partition() / block_size).alias("offset"),
         )
     )
-    ranges, stride = (1 + (last or 0) for last in placed.agg(F.max("range"), F.max("offset")).first())
+    last_range, last_offset = placed.agg(F.max("range"), F.max("offset")).first()
+    ranges, stride = (last_range or 0) + 1, (last_offset or 0) + 1
     block = F.col("range") * stride + F.col("offset")
     return placed.select("id", "point", block.alias("block")), ranges * stride
 
@@ -151,7 +152,7 @@ def _assign_lanes(visits: DataFrame, points: DataFrame) -> tuple[DataFrame, Data
 def _enclose(boxes: DataFrame, node: Column, num_topics: int) -> DataFrame:
     """The bounding box, ``low`` to ``high``, of the boxes that share a value of ``node``."""
     corners = [
-        F.expr(f"array({', '.join(f'{extreme}({name}[{t}])' for t in range(num_topics))})").alias(name)
+        F.array(*(F.expr(f"{extreme}({name}[{t}])") for t in range(num_topics))).alias(name)
         for extreme, name in (("min", "low"), ("max", "high"))
     ]
     return boxes.groupBy(node.alias("node")).agg(*corners)
@@ -161,7 +162,8 @@ def _search(queries: pa.Table, block: pa.Table, num_topics: int, count: int) ->
     """The best ``count`` points of one block for each query, in falling similarity."""
     own_ids, block_ids = queries["id"].to_numpy(), block["id"].to_numpy()
     similarity = (
-        lists_to_matrix(queries["point"], num_topics) @ lists_to_matrix(block["point"], num_topics).T
+        lists_to_matrix(queries["point"], num_topics)
+        @ lists_to_matrix(block["point"], num_topics).T
     )
     similarity[own_ids[:, None] == block_ids] = -1.0
     rows = np.arange(len(own_ids))

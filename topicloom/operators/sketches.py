@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 # 2 ** 14 HyperLogLog registers give a standard error of about 0.8%.
 HLL_PRECISION = 14
 # Quantiles are off by at most one over this, in rank.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
+# Frequent-items sketches are large, so they are merged in this many groups before the last merge.
+MERGE_GROUPS = 256
 
 
 def distinct_terms(corpus: DataFrame, group: str) -> DataFrame:
@@ -77,11 +79,20 @@ def frequent_terms(corpus: DataFrame, min_share: float) -> DataFrame:
     """
     reported, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
     return (
-        corpus.select(F.explode("tokens").alias("term"))
+        corpus.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .select("merge_group", F.explode("tokens").alias("term"))
+        .groupBy("merge_group")
         .agg(
-            F.expr(f"approx_top_k(term, {reported}, {tracked})").alias("top"),
-            F.count("*").alias("total_tokens"),
+            F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
+            F.count("*").alias("n_tokens"),
         )
+        # Unlike a global aggregate, one constant group merges nothing when there are no tokens.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+            F.sum("n_tokens").alias("total_tokens"),
+        )
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {reported})"))
         .select(F.inline("top").alias("term", "approx_tf"), "total_tokens")
         .where(F.col("approx_tf") >= 0.75 * min_share * F.col("total_tokens"))
     )

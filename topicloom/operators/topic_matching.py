@@ -56,6 +56,7 @@ def nearest_topics(terms: DataFrame, model_name: str, per_topic: int) -> DataFra
     nearest = top_per_group(others, ["model_name", "topic_id"], order, 1)
 
     own_lists = lists.where(chosen).drop("model_name")
+    other_lists = lists.toDF("model_name", "other_topic_id", "others")
     last_topic = own_lists.agg(F.max("topic_id")).scalar()
     return (
         lists.where(F.col("topic_id") == 0)
@@ -64,7 +65,7 @@ def nearest_topics(terms: DataFrame, model_name: str, per_topic: int) -> DataFra
         .join(nearest, ["model_name", "topic_id"], "left")
         .fillna(0, ["other_topic_id", "similarity"])
         .join(own_lists, "topic_id")
-        .join(lists.toDF("model_name", "other_topic_id", "others"), ["model_name", "other_topic_id"])
+        .join(other_lists, ["model_name", "other_topic_id"])
         .select(
             "topic_id",
             F.col("model_name").alias("other_model"),
@@ -76,7 +77,7 @@ def nearest_topics(terms: DataFrame, model_name: str, per_topic: int) -> DataFra
 
 
 def keep_topic_numbers(spark: SparkSession, new: TopicModel, old: TopicModel) -> TopicModel:
-    """Renumber the topics of ``new`` after those of ``old``, pairing the most similar ones first."""
+    """Renumber the topics of ``new`` after those of ``old``, pairing the most similar first."""
     if new.num_topics != old.num_topics:
         raise ValueError("Topic numbers carry over only between models with equally many topics")
     pairs = topic_similarity(old.to_frame(spark), new.to_frame(spark))
@@ -144,7 +145,8 @@ def topic_lineage(
     return (
         later.join(links, [period, "topic_id"], "left")
         .join(earlier, [period, "previous_topic_id"], "full")
-        .select(period, event.alias("event"), "similarity", *later.columns[1:], *earlier.columns[1:])
+        .withColumn("event", event)
+        .select(period, "event", "similarity", *later.columns[1:], *earlier.columns[1:])
     )
 
 

@@ -116,7 +116,7 @@ def label_agreement(corpus: DataFrame, models: Mapping[str, TopicModel], label:
 
 
 def contingency_scores(cells: DataFrame, by: str) -> DataFrame:
-    """Reduce counts of non-null ``topic`` and ``label`` pairs to the scores of ``label_agreement``."""
+    """The scores of ``label_agreement``, from counts of non-null ``topic`` and ``label`` pairs."""
     sets = [(by, "topic", "label"), (by, "topic"), (by, "label")]
     margins = cells.groupingSets(sets, by, "topic", "label").agg(
         F.sum("count").alias("n"), F.max("count").alias("commonest")

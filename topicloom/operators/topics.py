@@ -15,7 +15,7 @@ from topicloom.plans.layout import top_per_group
 
 
 def topic_weights(terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per ``topic_id`` and term, with its ``mass`` and its share of the topic, ``weight``."""
+    """A row per ``topic_id`` and term, with its ``mass`` and its share of the topic, ``weight``."""
     masses = terms.select(*by, "term_id", "term", F.posexplode("masses").alias("topic_id", "mass"))
     total = F.sum("mass").over(Window.partitionBy(*by, "topic_id"))
     return masses.withColumn("weight", F.col("mass") / total)
@@ -29,7 +29,7 @@ def top_terms(terms: DataFrame, per_topic: int, by: Sequence[str] = ()) -> DataF
 
 
 def nest_topics(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Fold ``top_terms`` into one row per model: ``topics``, each with its ordered ``top_terms``."""
+    """Fold ``top_terms`` into a row per model: ``topics``, each with its ordered ``top_terms``."""
     ranked = F.struct("rank", F.struct("term", "weight").alias("pair"))
     return (
         top.groupBy(*by, "topic_id")

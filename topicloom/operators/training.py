@@ -28,7 +28,8 @@ from topicloom.model import MAX_MODEL_CELLS, TopicModel, Vocabulary, check_model
 from topicloom.operators.features import PreparedCorpus
 from topicloom.plans.storage import temporary_table
 
-# Under the nearly flat topics of the first steps, a document would take about 1,000 passes to settle.
+# Under the nearly flat topics of the first steps, a document takes hundreds of passes to settle.
+# Training moves on after this many, with all of the document's terms; scoring has no such limit.
 MAX_TRAINING_PASSES = 100
 # Starting masses are drawn from a gamma distribution with mean 1 and this shape.
 INITIAL_SHAPE = 100.0
@@ -49,7 +50,11 @@ class TrainingTask:
 
     @classmethod
     def over(
-        cls, vocabulary: Vocabulary, config: RunConfig, num_docs: int, base: TopicModel | None = None
+        cls,
+        vocabulary: Vocabulary,
+        config: RunConfig,
+        num_docs: int,
+        base: TopicModel | None = None,
     ) -> TrainingTask:
         """A task that starts from the topics of ``base``, or else from random ones."""
         if base is None:
@@ -82,7 +87,7 @@ def initial_model(vocabulary: Vocabulary, config: RunConfig) -> TopicModel:
 
 
 def warm_start(old: TopicModel, vocabulary: Vocabulary, config: RunConfig) -> TopicModel:
-    """A starting model over a new vocabulary, in which the terms that ``old`` knows keep their masses."""
+    """A starting model over a new vocabulary, in which terms known to ``old`` keep their masses."""
     fresh = initial_model(vocabulary, replace(config, num_topics=old.num_topics))
     old_ids = pc.index_in(vocabulary.terms, old.vocabulary.terms).fill_null(-1).to_numpy()
     masses = np.where(old_ids[:, None] >= 0, old.masses[old_ids], fresh.masses)
@@ -90,7 +95,7 @@ def warm_start(old: TopicModel, vocabulary: Vocabulary, config: RunConfig) -> To
 
 
 def train(corpus: PreparedCorpus, config: RunConfig, base: TopicModel | None = None) -> TopicModel:
-    """Learn the topics of a corpus, optionally from those of ``base``. No vocabulary is an error."""
+    """Learn a corpus's topics, starting from ``base`` if given. An empty vocabulary is an error."""
     task = TrainingTask.over(corpus.vocabulary, config, corpus.num_docs, base)
     return train_tasks(corpus.features(), corpus.key, [task])[0]
 
@@ -198,7 +203,7 @@ def _newton_direction(prior: np.ndarray, learned: BatchStatistics) -> np.ndarray
 
 
 def _draw_batches(features: DataFrame, key: str, tasks: Sequence[TrainingTask]) -> DataFrame:
-    """One row per document, ``slot`` and ``step`` that draws it, by a hash of key, seed and step."""
+    """A row per document, ``slot`` and ``step`` that draws it, by a hash of key, seed and step."""
 
     def by_slot(literals: Iterator[str]) -> Column:
         return F.expr(f"array({', '.join(literals)})[slot]")

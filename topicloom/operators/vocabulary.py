@@ -72,7 +72,7 @@ def choose_vocabulary(
 
 
 def inverse_document_frequency(df: Column, num_docs: Column | int) -> Column:
-    """The smoothed ``ln((N + 1) / (df + 1))``: never negative, and 0 for a term in every document."""
+    """The smoothed ``ln((N + 1) / (df + 1))``, which falls to 0 for a term in every document."""
     return F.log((F.lit(num_docs) + 1.0) / (df + 1.0))
 
 

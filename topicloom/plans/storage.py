@@ -4,33 +4,30 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-Result = TypeVar("Result")
+# A filter on a sorted column skips whole Parquet pages, so short pages make it more selective.
+PAGE_ROWS = 1_000
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder.
+    """The folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+    Only a local session may go without any checkpoint folder; it then gets a temporary one.
     """
     context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if configured is None and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="topicloom-"))
-    return context.getCheckpointDir()
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -52,16 +49,9 @@ def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
     """
     spark = frame.sparkSession
     own_folder = fresh_folder(spark, "temporary")
-    frame.write.parquet(own_folder)
+    frame.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(own_folder)
     try:
         yield spark.read.schema(frame.schema).parquet(own_folder)
     finally:
         system, path = locate(spark, own_folder)
         system.delete(path, True)
-
-
-def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent Spark actions side by side, so that small writes do not queue up."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]

@@ -1,4 +1,4 @@
-"""Ready-made jobs on the encyclopedia's tables. Each takes ``(spark, folder)`` and returns a DataFrame.
+"""Ready-made jobs on the encyclopedia's tables: functions from ``(spark, folder)`` to a DataFrame.
 
 ``folder`` holds the Parquet tables of ``sources.tables``. A job that writes does so in a new folder
 under ``spark.checkpoint.dir``; to keep its outputs or its state between runs, call the classes in

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.jobs.ingest import DumpLoader, infer_column_types
+from topicloom.jobs.ingest import DumpLoader
 from topicloom.plans.storage import fresh_folder
 from topicloom.queries.inputs import ARTICLE_KEY, Encyclopedia
-from topicloom.sources.csv_corpus import DUMP_SCHEMA, read_csv_corpus, write_csv
+from topicloom.sources.csv_corpus import DUMP_SCHEMA, read_csv_corpus, split_records, write_csv
+from topicloom.sources.csv_types import profile_types
 
 
 def csv_corpus_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The dump's CSV files as typed rows, with multi-line texts whole and malformed records kept."""
+    """The dump's CSV files as typed rows, keeping multi-line texts and malformed records."""
     return read_csv_corpus(spark, Encyclopedia(spark, folder).dump_files(), DUMP_SCHEMA)
 
 
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
-    """The type of each dump column, inferred from all records, and how many values fit each type."""
-    return infer_column_types(Encyclopedia(spark, folder).texts("dump_records"), DUMP_SCHEMA.names)
+    """Each dump column's type, inferred from all records, and how many values fit each type."""
+    records = Encyclopedia(spark, folder).texts("dump_records")
+    return profile_types(split_records(records, DUMP_SCHEMA.names).select(*DUMP_SCHEMA.names))
 
 
 def csv_dump_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keeping the stored corpus, its statistics, its scores and its model in step with the change feed."""
+"""Keeping the stored corpus, its statistics, scores and model in step with the change feed."""
 
 from __future__ import annotations
 

@@ -116,7 +116,7 @@ def model_topic_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """A category for every article, learned from the mixtures of four fifths of the labelled ones."""
+    """A category for every article, learned from the mixtures of labelled ones not held out."""
     role = (
         F.when(F.col("category").isNull(), "unlabelled")
         .when(is_held_out(), "test")

@@ -68,7 +68,7 @@ def stream_latest_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_online_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn new topics from the feed over the current vocabulary. Returns the last version's terms."""
+    """Learn new topics from the feed over the current vocabulary. Returns the latest top terms."""
     # A stream shows each edit once, so the first steps must be long ones.
     data = Encyclopedia(spark, folder, RunConfig(learning_offset=1.0))
     vocabulary = collect_vocabulary(data.models.only(CURRENT_MODEL).vocabularies, data.config)

@@ -70,7 +70,7 @@ def saved_model_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vocabulary_settings_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Nine vocabulary settings by the share of tokens they cover and the articles they leave empty."""
+    """Nine vocabulary settings by the tokens they cover and the articles they leave empty."""
     corpus = Encyclopedia(spark, folder).corpus()
     return coverage.sweep_vocabulary_settings(
         corpus, ARTICLE_KEY, min_dfs=(2, 5, 20), caps=(1_000, 5_000, 25_000)

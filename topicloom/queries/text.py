@@ -22,7 +22,7 @@ def length_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Every article's text in lower case, without URLs, tags, punctuation, digits or extra spaces."""
+    """Every text in lower case, without URLs, tags, punctuation, digits or extra spaces."""
     articles = Encyclopedia(spark, folder).texts()
     return articles.select(ARTICLE_KEY, text.clean("text").alias("cleaned"))
 

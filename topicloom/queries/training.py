@@ -21,7 +21,7 @@ from topicloom.plans.storage import fresh_folder, materialize
 from topicloom.queries.inputs import ARTICLE_KEY, Encyclopedia, is_held_out
 from topicloom.sources.model_store import ModelBundle, save_model
 
-# A slice of the corpus may be small, so it takes fewer and longer steps on batches of a minimum size.
+# A slice of the corpus may be small, so it takes fewer, longer steps on batches of a minimum size.
 SLICE_CONFIG = RunConfig(
     max_iterations=12, min_batch_size=500, learning_offset=1.0, terms_per_topic=10
 )

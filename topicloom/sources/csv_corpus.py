@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicloom.functions.csv_fields import is_single_record, parse_field, quote_field
+from topicloom.functions.csv_fields import is_single_record, quote_field
 from topicloom.plans.layout import row_in_partition
+from topicloom.sources.csv_types import apply_schema
 from topicloom.sources.tables import MAX_BYTES_PER_TRIGGER
 
 DUMP_SCHEMA = (
@@ -63,7 +64,7 @@ def read_csv_corpus(
     found = header.names or schema.names
     if "text" not in found:
         raise ValueError(f"The CSV header at {path} has no 'text' column, only {found}")
-    return _typed(spark.read.options(**options).schema(_as_text(schema)).csv(path), schema)
+    return apply_schema(spark.read.options(**options).schema(_as_text(schema)).csv(path), schema)
 
 
 def stream_csv_corpus(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -71,7 +72,7 @@ def stream_csv_corpus(spark: SparkSession, folder: str, schema: T.StructType) ->
     reader = spark.readStream.schema(_as_text(schema)).options(
         **READ_OPTIONS, multiLine=True, maxBytesPerTrigger=MAX_BYTES_PER_TRIGGER
     )
-    return _typed(reader.csv(folder), schema)
+    return apply_schema(reader.csv(folder), schema)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -79,9 +80,10 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def split_record(raw: Column, names: Sequence[str]) -> Column:
-    """One raw record as a struct of unquoted strings, by the rules of ``read_csv_corpus``."""
-    return F.from_csv(raw, ", ".join(f"`{name}` string" for name in names), DIALECT)
+def split_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the unquoted fields of ``raw_record`` as strings, by the rules of ``read_csv_corpus``."""
+    fields = F.from_csv("raw_record", ", ".join(f"`{name}` string" for name in names), DIALECT)
+    return records.withColumn("fields", fields).select(*records.columns, "fields.*")
 
 
 def restore_dump_files(records: DataFrame, folder: str, names: Sequence[str]) -> None:
@@ -99,9 +101,3 @@ def restore_dump_files(records: DataFrame, folder: str, names: Sequence[str]) ->
 
 def _as_text(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
-
-
-def _typed(fields: DataFrame, schema: T.StructType) -> DataFrame:
-    return fields.select(
-        *(parse_field(fields[f"`{f.name}`"], f.dataType).alias(f.name) for f in schema)
-    )

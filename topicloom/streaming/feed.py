@@ -28,7 +28,7 @@ MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
 def daily_funnel(deliveries: DataFrame, tokenizer: Tokenizer, late_hours: int = 24) -> DataFrame:
-    """Per UTC ``day`` of editing: all edits, the late ones, deletes, and those passing each filter."""
+    """Per UTC ``day`` of editing: all edits, late ones, deletes and those passing each filter."""
     delay = F.unix_micros("received_at") - F.unix_micros("edited_at")
     return (
         screen_edits(distinct_edits(deliveries), tokenizer)
