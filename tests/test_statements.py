@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from its statement."""
 
+import inspect
+
 import pytest
 
 from tests.comparing import assert_same_rows, run_statement
@@ -23,16 +25,21 @@ ON_EMPTY_INPUT = [
 ]
 
 
-def check(spark, name, folder):
-    actual = ready_made_queries()[name](spark, folder)
+def check(spark, name, folder, **options):
+    actual = ready_made_queries()[name](spark, folder, **options)
     expected = run_statement(name, folder)
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_odd_rows(spark, odd_tables, name):
-    check(spark, name, odd_tables)
+def test_on_odd_rows(spark, odd_tables, tmp_path, name):
+    """A query that writes runs twice in one folder, since a rerun must change nothing."""
+    if "output" in inspect.signature(ready_made_queries()[name]).parameters:
+        check(spark, name, odd_tables, output=str(tmp_path))
+        check(spark, name, odd_tables, output=str(tmp_path))
+    else:
+        check(spark, name, odd_tables)
 
 
 @pytest.mark.parametrize("name", sql.names())

@@ -62,7 +62,7 @@ def test_training_and_scoring_from_the_command_line(spark, odd, command, tmp_pat
 def test_listing_and_running_queries_from_the_command_line(spark, odd, command, tmp_path, capsys):
     command("list")
     assert "lda_topics: The 20 topics" in capsys.readouterr().out
-    command("query", "min_token_filter", odd.folder, "--output", tmp_path / "result")
+    command("query", "min_token_filter", odd.folder, "--result", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == odd.corpus().count()
 
 

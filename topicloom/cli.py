@@ -90,9 +90,13 @@ def _input_schema(spark: SparkSession, arguments: argparse.Namespace) -> StructT
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = ready_made_queries()[arguments.name](build_session(), arguments.tables)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    query = ready_made_queries()[arguments.name]
+    options = {"output": arguments.output} if arguments.output else {}
+    if options and "output" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{arguments.name} writes nothing of its own, so it takes no --output")
+    result = query(build_session(), arguments.tables, **options)
+    if arguments.result:
+        result.write.parquet(arguments.result)
     else:
         result.show()
 
@@ -129,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("tables", help="folder of the encyclopedia's Parquet tables")
-    query.add_argument("--output", help="new folder for the result; without it, show some rows")
+    query.add_argument("--output", help="this job's own folder for files and state between runs")
+    query.add_argument("--result", help="new folder for the returned rows; without it, show some")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)

@@ -9,6 +9,7 @@ from topicloom.operators.edits import is_delete, latest_edits
 from topicloom.sources.keyed_table import KeyedTable
 
 PAGE_SCHEMA = "article_id long, updated_at timestamp, edit_id long, deleted boolean, text string"
+SNAPSHOT_VERSION = 0
 
 
 class PageStore:
@@ -24,10 +25,10 @@ class PageStore:
         self._table = KeyedTable(spark, path, PAGE_SCHEMA, ["article_id"])
 
     def initialize(self, articles: DataFrame) -> PageStore:
-        """Store a snapshot as version 0, unless the table exists already."""
+        """Store a snapshot as the first version, unless the table exists already."""
         if self._table.version() is None:
             defaults = {"edit_id": F.lit(None).cast("long"), "deleted": F.lit(False)}
-            self._table.write_snapshot(0, articles.withColumns(defaults))
+            self._table.write_snapshot(SNAPSHOT_VERSION, articles.withColumns(defaults))
         return self
 
     def version(self) -> int:

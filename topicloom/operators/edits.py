@@ -6,6 +6,10 @@ Edits are delivered at least once and in any order. A page's latest edit is the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +22,13 @@ def is_delete() -> Column:
 
 
 def distinct_edits(deliveries: DataFrame) -> DataFrame:
-    """Each edit once. On a stream the ids are kept as state, so a repeat is caught however late."""
+    """Each edit once. On a stream the ids are kept as state, so a repeat is caught however late.
+
+    Spark combines repeats on the map side only in batch plans. A stream gets that step here, so
+    that a flood of copies of one edit does not all travel to one task.
+    """
+    if deliveries.isStreaming:
+        deliveries = deliveries.mapInArrow(_drop_nearby_repeats, deliveries.schema)
     return deliveries.dropDuplicates(["edit_id"])
 
 
@@ -57,3 +67,9 @@ def split_by_arrival(edits: DataFrame, parts: int) -> list[DataFrame]:
         batches.append(edits.where(early))
         edits = edits.where(~early)
     return [*batches, edits]
+
+
+def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_places = np.unique(batch["edit_id"].to_numpy(), return_index=True)
+        yield batch.take(first_places)

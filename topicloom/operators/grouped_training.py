@@ -78,8 +78,8 @@ def train_by_group(
 
 
 def _group_vocabularies(documents: DataFrame, config: RunConfig, group: str) -> DataFrame:
-    sizes = documents.groupBy(group).agg(F.count("*").alias("num_docs"))
-    statistics = term_statistics(documents, [group]).join(sizes, group)
+    sizes = materialize(documents.groupBy(group).agg(F.count("*").alias("num_docs")))
+    statistics = term_statistics(documents, [group]).join(broadcast_if_small(sizes), group)
     vocabularies = choose_vocabulary(statistics, config, F.col("num_docs"), [group])
     factor = term_factor(inverse_document_frequency(F.col("df"), F.col("num_docs")), config)
     return vocabularies.select(group, "num_docs", "term_id", "term", factor.alias("idf"))

@@ -1,6 +1,6 @@
 """Ready-made jobs on the encyclopedia's tables: functions from ``(spark, folder)`` to a DataFrame.
 
-``folder`` holds the Parquet tables of ``sources.tables``. A job that writes does so in a new folder
-under ``spark.checkpoint.dir``; to keep its outputs or its state between runs, call the classes in
-``jobs`` and ``streaming`` with a path of your own.
+``folder`` holds the Parquet tables of ``sources.tables``. A job that writes also takes ``output``,
+a folder of its own for results and state. Run again on the same one, it replaces its results or
+continues where it stopped. Without one, it works in a new folder under ``spark.checkpoint.dir``.
 """

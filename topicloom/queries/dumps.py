@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.jobs.ingest import DumpLoader
-from topicloom.plans.storage import fresh_folder
 from topicloom.queries.inputs import ARTICLE_KEY, Encyclopedia
 from topicloom.sources.csv_corpus import DUMP_SCHEMA, read_csv_corpus, split_records, write_csv
 from topicloom.sources.csv_types import profile_types
@@ -22,18 +21,18 @@ def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     return profile_types(split_records(records, DUMP_SCHEMA.names).select(*DUMP_SCHEMA.names))
 
 
-def csv_dump_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def csv_dump_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the dump's good records and quarantine the rest; count them by file and status."""
-    data = Encyclopedia(spark, folder)
-    loader = DumpLoader(spark, fresh_folder(spark, "ingest"))
+    data = Encyclopedia(spark, folder, output=output)
+    loader = DumpLoader(spark, data.output_path("ingest"))
     loader.load(data.table("dump_records"), data.config)
     return loader.report()
 
 
-def csv_corpus_export(spark: SparkSession, folder: str) -> DataFrame:
+def csv_corpus_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The articles written as the CSV files that a run reads, and read back."""
-    articles = Encyclopedia(spark, folder).table("articles")
-    exported = articles.select(ARTICLE_KEY, "title", "text", "lang", "category")
-    path = fresh_folder(spark, "export")
+    data = Encyclopedia(spark, folder, output=output)
+    exported = data.table("articles").select(ARTICLE_KEY, "title", "text", "lang", "category")
+    path = data.output_path("articles_csv")
     write_csv(exported, path)
     return read_csv_corpus(spark, path, exported.schema)

@@ -18,7 +18,7 @@ from topicloom.operators.topics import top_terms
 from topicloom.plans.layout import spread
 from topicloom.plans.storage import fresh_folder
 from topicloom.sources.csv_corpus import DUMP_SCHEMA, restore_dump_files
-from topicloom.sources.files import Folder
+from topicloom.sources.files import SUCCESS, Folder
 from topicloom.sources.model_store import ModelBundle
 from topicloom.sources.model_tables import ModelTables
 from topicloom.sources.stop_words import load_tokenizer
@@ -35,11 +35,16 @@ def is_held_out() -> Column:
 
 @dataclass(frozen=True)
 class Encyclopedia:
-    """A folder of tables and the config to read it with."""
+    """A folder of tables, the config to read it with, and the folder for outputs, if any."""
 
     spark: SparkSession
     folder: str
     config: RunConfig = field(default_factory=RunConfig)
+    output: str | None = None
+
+    def output_path(self, name: str) -> str:
+        """Where to keep an output: the same place in every run, or without ``output`` a new one."""
+        return f"{self.output}/{name}" if self.output else fresh_folder(self.spark, name)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -52,10 +57,11 @@ class Encyclopedia:
         """The change feed as a stream."""
         return stream_table(self.spark, self.folder, "article_edits")
 
-    def dump_files(self) -> str:
-        """Restore the archived dump as CSV files, and return their folder."""
-        folder = fresh_folder(self.spark, "dump")
-        restore_dump_files(self.texts("dump_records"), folder, DUMP_SCHEMA.names)
+    def dump_files(self, folder: str | None = None) -> str:
+        """A folder with the archived dump as CSV files, restored unless they are there already."""
+        folder = folder or fresh_folder(self.spark, "dump")
+        if not Folder(self.spark, folder).contains(SUCCESS):
+            restore_dump_files(self.texts("dump_records"), folder, DUMP_SCHEMA.names)
         return folder
 
     @cached_property
@@ -85,8 +91,8 @@ class Encyclopedia:
         """The corpus, scored with the saved model in service."""
         return score(self.corpus(), self.current.model)
 
-    def article_run(self, output: str) -> TopicRun:
-        """An attempt at a run on the articles, which takes over the stages found in ``output``."""
+    def article_run(self, output: str, resume: bool = True) -> TopicRun:
+        """An attempt at a run on the articles; by default it takes over stages in ``output``."""
         version = Folder(self.spark, table_path(self.folder, "articles")).signature()
         articles = self.texts().select(ARTICLE_KEY, "text")
-        return TopicRun(articles, ARTICLE_KEY, self.tokenizer, output, version, resume=True)
+        return TopicRun(articles, ARTICLE_KEY, self.tokenizer, output, version, resume)

@@ -6,63 +6,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.jobs.daily_update import apply_daily_updates
-from topicloom.jobs.pages import PageStore
+from topicloom.jobs.pages import SNAPSHOT_VERSION, PageStore
 from topicloom.jobs.refresh import StoredAssignments, StoredTermStatistics
 from topicloom.jobs.retrain import DriftPolicy, ModelService
 from topicloom.operators.edits import split_by_arrival
-from topicloom.plans.storage import fresh_folder
 from topicloom.queries.inputs import Encyclopedia
 from topicloom.sources.model_store import ModelHistory
 
 
-def edits_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def edits_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the articles and merge the feed into them in batches. Returns the live pages."""
-    data = Encyclopedia(spark, folder)
+    data = Encyclopedia(spark, folder, output=output)
     pages = _store_articles(data)
     for batch in split_by_arrival(data.table("article_edits"), parts=2):
         pages.merge(batch)
     return pages.pages()
 
 
-def term_stats_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def term_stats_incremental(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Stored term statistics before and after the feed, updated from the edited pages alone."""
-    data = Encyclopedia(spark, folder)
+    data = Encyclopedia(spark, folder, output=output)
     pages = _store_articles(data)
-    statistics = StoredTermStatistics(pages, data.tokenizer, fresh_folder(spark, "terms"))
-    before = statistics.refresh()
+    statistics = StoredTermStatistics(pages, data.tokenizer, data.output_path("terms"))
+    statistics.refresh()
     pages.merge(data.table("article_edits"))
-    return statistics.compare(before, statistics.refresh())
+    return statistics.compare(SNAPSHOT_VERSION, statistics.refresh())
 
 
-def topic_scores_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def topic_scores_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stored topic assignments before and after the feed, rescoring the edited pages alone."""
-    data = Encyclopedia(spark, folder)
+    data = Encyclopedia(spark, folder, output=output)
     pages = _store_articles(data)
-    assignments = StoredAssignments(pages, data.current, fresh_folder(spark, "assignments"))
-    before = assignments.refresh()
+    assignments = StoredAssignments(pages, data.current, data.output_path("assignments"))
+    assignments.refresh()
     pages.merge(data.table("article_edits"))
-    return assignments.compare(before, assignments.refresh())
+    return assignments.compare(SNAPSHOT_VERSION, assignments.refresh())
 
 
-def model_daily_update(spark: SparkSession, folder: str) -> DataFrame:
+def model_daily_update(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The current model's term masses after one online learning step per day of edits."""
-    data = Encyclopedia(spark, folder)
-    history = ModelHistory(spark, fresh_folder(spark, "models"))
+    data = Encyclopedia(spark, folder, output=output)
+    history = ModelHistory(spark, data.output_path("models"))
     edits = data.texts("article_edits")
     updated = apply_daily_updates(edits, data.current, data.corpus().count(), history)
     masses = F.posexplode("masses").alias("topic_id", "mass")
     return updated.model.to_frame(spark).select("term", masses).select("topic_id", "term", "mass")
 
 
-def drift_triggered_retrain(spark: SparkSession, folder: str) -> DataFrame:
+def drift_triggered_retrain(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Retrain, promote and rescore if the feed has drifted. Returns the topics then in service."""
-    data = Encyclopedia(spark, folder)
+    data = Encyclopedia(spark, folder, output=output)
     pages = _store_articles(data)
     pages.merge(data.table("article_edits"))
-    service = ModelService(pages, fresh_folder(spark, "service")).initialize(data.current)
+    service = ModelService(pages, data.output_path("service")).initialize(data.current)
     return service.report(service.check(data.table("article_edits"), DriftPolicy()))
 
 
 def _store_articles(data: Encyclopedia) -> PageStore:
-    store = PageStore(data.spark, fresh_folder(data.spark, "pages"))
+    store = PageStore(data.spark, data.output_path("pages"))
     return store.initialize(data.texts())

@@ -10,7 +10,6 @@ from topicloom.operators import charts, inference, topic_usage
 from topicloom.operators.classification import predict_labels
 from topicloom.operators.neighbours import nearest_documents
 from topicloom.operators.topic_quality import label_agreement
-from topicloom.plans.storage import fresh_folder
 from topicloom.queries.inputs import ARTICLE_KEY, Encyclopedia, is_held_out
 
 
@@ -33,11 +32,11 @@ def article_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     return inference.document_fit(data.corpus(), data.current.model, ARTICLE_KEY)
 
 
-def dominant_topic(spark: SparkSession, folder: str) -> DataFrame:
+def dominant_topic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every article's main topic, stored so that one topic can be read alone, and read back."""
-    scored = Encyclopedia(spark, folder).scored()
-    assignments = scored.select(ARTICLE_KEY, "dominant_topic", "probability", "has_signal")
-    return store_by_topic(assignments, fresh_folder(spark, "assignments"))
+    data = Encyclopedia(spark, folder, output=output)
+    assignments = data.scored().select(ARTICLE_KEY, "dominant_topic", "probability", "has_signal")
+    return store_by_topic(assignments, data.output_path("assignments"))
 
 
 def topic_dominance(spark: SparkSession, folder: str) -> DataFrame:

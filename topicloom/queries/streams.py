@@ -10,7 +10,6 @@ from topicloom.operators.corpus import select_corpus
 from topicloom.operators.features import collect_vocabulary
 from topicloom.operators.topics import top_terms
 from topicloom.operators.training import initial_model
-from topicloom.plans.storage import fresh_folder
 from topicloom.queries.inputs import ARTICLE_KEY, CURRENT_MODEL, Encyclopedia
 from topicloom.sources.csv_corpus import DUMP_SCHEMA, stream_csv_corpus
 from topicloom.sources.model_store import ModelBundle
@@ -19,63 +18,69 @@ from topicloom.streaming.sinks import AppendSink, UpsertSink
 from topicloom.streaming.training import TrainingSink
 
 
-def stream_dump_tokenize(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dump_tokenize(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clean and tokenize CSV dump files as they land, appending to a token table."""
-    data = Encyclopedia(spark, folder)
-    records = stream_csv_corpus(spark, data.dump_files(), DUMP_SCHEMA)
+    data = Encyclopedia(spark, folder, output=output)
+    records = stream_csv_corpus(spark, data.dump_files(data.output_path("landing")), DUMP_SCHEMA)
     tokens = select_corpus(records, data.tokenizer).select(
         "id",
         "revision",
         F.array_join("tokens", " ").alias("tokens"),
         F.size("tokens").alias("n_tokens"),
     )
-    return _append(tokens)
+    return AppendSink(tokens, data.output_path("tokens")).catch_up().read()
 
 
-def stream_edit_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def stream_edit_funnel(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Daily counts of the feed: edits, late arrivals, deletes and those that pass each filter."""
-    data = Encyclopedia(spark, folder)
-    return _upsert(feed.daily_funnel(data.feed(), data.tokenizer), "day")
+    data = Encyclopedia(spark, folder, output=output)
+    days = feed.daily_funnel(data.feed(), data.tokenizer)
+    return UpsertSink(days, data.output_path("funnel"), ["day"]).catch_up().read()
 
 
-def stream_new_terms(spark: SparkSession, folder: str) -> DataFrame:
+def stream_new_terms(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Words that the current model lacks and that are frequent enough for the next vocabulary."""
-    data = Encyclopedia(spark, folder)
+    data = Encyclopedia(spark, folder, output=output)
     known = data.models.only(CURRENT_MODEL).vocabularies
-    counts = _upsert(feed.unknown_term_counts(data.feed(), data.tokenizer, known), "term")
-    return counts.where(F.col("df") >= data.config.min_df)
+    counts = feed.unknown_term_counts(data.feed(), data.tokenizer, known)
+    stored = UpsertSink(counts, data.output_path("new_terms"), ["term"]).catch_up().read()
+    return stored.where(F.col("df") >= data.config.min_df)
 
 
-def stream_topic_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def stream_topic_scoring(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The main topic of every usable edit under the current model."""
-    data = Encyclopedia(spark, folder)
-    scored = feed.scored_edits(data.feed(), data.current)
-    return _append(
-        scored.select("edit_id", ARTICLE_KEY, "dominant_topic", "probability", "has_signal")
+    data = Encyclopedia(spark, folder, output=output)
+    scores = feed.scored_edits(data.feed(), data.current).select(
+        "edit_id", ARTICLE_KEY, "dominant_topic", "probability", "has_signal"
     )
+    return AppendSink(scores, data.output_path("scores")).catch_up().read()
 
 
-def stream_topic_windows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_topic_windows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Which topics are being edited, over sliding seven-day windows of event time."""
-    data = Encyclopedia(spark, folder)
-    return _upsert(feed.topic_windows(data.feed(), data.current), "window_start", "topic_id")
+    data = Encyclopedia(spark, folder, output=output)
+    windows = feed.topic_windows(data.feed(), data.current)
+    sink = UpsertSink(windows, data.output_path("windows"), ["window_start", "topic_id"])
+    return sink.catch_up().read()
 
 
-def stream_latest_topic(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_topic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A live table of each edited page's state and topic, despite late and repeated edits."""
-    data = Encyclopedia(spark, folder)
-    return _upsert(feed.latest_page_topics(data.feed(), data.current), ARTICLE_KEY)
+    data = Encyclopedia(spark, folder, output=output)
+    pages = feed.latest_page_topics(data.feed(), data.current)
+    return UpsertSink(pages, data.output_path("page_topics"), [ARTICLE_KEY]).catch_up().read()
 
 
-def stream_online_training(spark: SparkSession, folder: str) -> DataFrame:
+def stream_online_training(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Learn new topics from the feed over the current vocabulary. Returns the latest top terms."""
     # A stream shows each edit once, so the first steps must be long ones.
-    data = Encyclopedia(spark, folder, RunConfig(learning_offset=1.0))
+    data = Encyclopedia(spark, folder, RunConfig(learning_offset=1.0), output)
     vocabulary = collect_vocabulary(data.models.only(CURRENT_MODEL).vocabularies, data.config)
     start = ModelBundle(initial_model(vocabulary, data.config), data.tokenizer)
-    sink = TrainingSink(data.feed(), fresh_folder(spark, "training"), start)
-    sink.catch_up()
-    latest = sink.current()
+    sink = TrainingSink(data.feed(), data.output_path("training"), start)
+    latest = sink.catch_up().current()
     return top_terms(latest.model.to_frame(spark), data.config.terms_per_topic).select(
         F.lit(sink.history.latest_version() or 0).alias("model_version"),
         F.lit(latest.notes["steps"]).alias("n_steps"),
@@ -85,15 +90,3 @@ def stream_online_training(spark: SparkSession, folder: str) -> DataFrame:
         "term",
         "weight",
     )
-
-
-def _append(stream: DataFrame) -> DataFrame:
-    sink = AppendSink(stream, fresh_folder(stream.sparkSession, "stream"))
-    sink.catch_up()
-    return sink.read()
-
-
-def _upsert(stream: DataFrame, *key: str) -> DataFrame:
-    sink = UpsertSink(stream, fresh_folder(stream.sparkSession, "stream"), key)
-    sink.catch_up()
-    return sink.read()

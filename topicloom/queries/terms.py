@@ -10,7 +10,7 @@ from topicloom.functions.dates import month_label, utc_month_number
 from topicloom.operators import coverage, sketches
 from topicloom.operators.features import fit_term_weights, keywords, term_weights
 from topicloom.operators.vocabulary import choose_vocabulary, fit_vocabulary, term_statistics
-from topicloom.plans.storage import fresh_folder, materialize
+from topicloom.plans.storage import materialize
 from topicloom.queries.inputs import ARTICLE_KEY, CURRENT_MODEL, Encyclopedia
 from topicloom.sources.exports import export_vocabulary
 
@@ -34,10 +34,11 @@ def vocabulary_max_df(spark: SparkSession, folder: str) -> DataFrame:
     return chosen.withColumn("df_share", F.col("df") / num_docs)
 
 
-def vocabulary_export(spark: SparkSession, folder: str) -> DataFrame:
+def vocabulary_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The vocabulary of a run with no configured size, written as JSON and read back."""
-    chosen = choose_vocabulary(term_stats(spark, folder), RunConfig(vocab_size=None))
-    return export_vocabulary(chosen, fresh_folder(spark, "vocabulary"))
+    data = Encyclopedia(spark, folder, RunConfig(vocab_size=None), output)
+    chosen = choose_vocabulary(term_statistics(data.corpus()), data.config)
+    return export_vocabulary(chosen, data.output_path("vocabulary_json"))
 
 
 def idf_weights(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from topicloom.operators.inference import score
 from topicloom.operators.topic_matching import topic_lineage
 from topicloom.operators.topics import top_terms
 from topicloom.operators.training import train
-from topicloom.plans.storage import fresh_folder, materialize
+from topicloom.plans.storage import materialize
 from topicloom.queries.inputs import ARTICLE_KEY, Encyclopedia, is_held_out
 from topicloom.sources.model_store import ModelBundle, save_model
 
@@ -50,12 +50,12 @@ def lda_doc_topics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Train, save and load a model, and show that the loaded one scores raw text the same."""
-    data = Encyclopedia(spark, folder)
+    data = Encyclopedia(spark, folder, output=output)
     corpus = data.prepared_corpus()
     model = train(corpus, data.config)
-    loaded = save_model(spark, ModelBundle(model, data.tokenizer), fresh_folder(spark, "model"))
+    loaded = save_model(spark, ModelBundle(model, data.tokenizer), data.output_path("model"))
     return compare_with_saved(score(corpus.documents, model), data.texts(), loaded, ARTICLE_KEY)
 
 
@@ -67,15 +67,15 @@ def heldout_topic_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def lda_best_of_restarts(spark: SparkSession, folder: str) -> DataFrame:
+def lda_best_of_restarts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Train from three seeds, save the likeliest model, and show how stable its topics are."""
-    data = Encyclopedia(spark, folder)
+    data = Encyclopedia(spark, folder, output=output)
     seeds = range(data.config.seed, data.config.seed + 3)
     best_seed, best, report = model_selection.best_of_restarts(
         data.prepared_corpus(), data.config, seeds
     )
     tokenizer = replace(data.tokenizer, config=replace(data.config, seed=best_seed))
-    save_model(spark, ModelBundle(best, tokenizer), fresh_folder(spark, "model"))
+    save_model(spark, ModelBundle(best, tokenizer), data.output_path("model"))
     return report
 
 

@@ -7,6 +7,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Spark leaves this file in a folder that it has finished writing.
+SUCCESS = "_SUCCESS"
+
 
 def locate(spark: SparkSession, uri: str) -> tuple[Any, Any]:
     """The Hadoop FileSystem and Path of a URI."""

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicloom.plans.bounds import broadcast_if_small
-from topicloom.sources.files import Folder
-
-SUCCESS = "_SUCCESS"
+from topicloom.sources.files import SUCCESS, Folder
 
 
 class KeyedTable:

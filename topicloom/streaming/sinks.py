@@ -7,7 +7,9 @@ after a clean stop or a crash, continues with no row lost or doubled. Give an ``
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,7 +25,7 @@ STATE_SETTINGS = {
 }
 
 
-class Sink:
+class Sink(ABC):
     """A stream and the folder that it writes to."""
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
@@ -31,8 +33,9 @@ class Sink:
         self.stream = stream
         self.folder = folder
 
+    @abstractmethod
     def writer(self) -> DataStreamWriter:
-        raise NotImplementedError
+        """The stream's writer, without its trigger and checkpoint."""
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start the query, with ``STATE_SETTINGS`` wherever the session has made no choice."""
@@ -48,9 +51,10 @@ class Sink:
             for name in unset:
                 conf.unset(name)
 
-    def catch_up(self) -> None:
+    def catch_up(self) -> Self:
         """Process all input that is available now, and raise if the query fails."""
         self.start().awaitTermination()
+        return self
 
 
 class AppendSink(Sink):
