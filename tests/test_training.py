@@ -7,18 +7,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import THEMES
 from topicloom import RunConfig
-from topicloom.operators import grouped_training, model_selection, training
+from topicloom.operators import grouped_training, mllib, model_selection, training
 from topicloom.operators.features import PreparedCorpus
 from topicloom.operators.inference import evaluate, score
 from topicloom.operators.topics import term_lists, top_terms
-from topicloom.sources.model_store import from_mllib
 
 QUICK = RunConfig(
     num_topics=3, max_iterations=4, subsampling_rate=0.5, learning_offset=1.0, terms_per_topic=8
@@ -108,13 +105,11 @@ def test_the_prior_converges_to_the_one_that_the_mixtures_imply(planted):
 
 
 def test_scores_agree_with_mllib_on_its_own_model(planted):
-    terms = planted.vocabulary.terms.to_pylist()
-    counter = CountVectorizerModel.from_vocabulary(terms, "tokens", "features")
-    counts = counter.transform(planted.documents)
-    lda = LDA(k=3, maxIter=10, subsamplingRate=1.0, learningOffset=1.0, seed=1).fit(counts)
-    ours = evaluate(planted.documents, {"mllib": from_mllib(lda, terms)}, "model").first()
-    assert ours.log_likelihood == pytest.approx(lda.logLikelihood(counts), rel=1e-3)
-    assert ours.log_perplexity == pytest.approx(lda.logPerplexity(counts), rel=1e-3)
+    lda, vectors = mllib.fit_mllib(planted, QUICK), mllib.feature_vectors(planted)
+    adopted = mllib.from_mllib(lda, planted.vocabulary.terms.to_pylist(), planted.vocabulary.idf)
+    ours = evaluate(planted.documents, {"mllib": adopted}, "model").first()
+    assert ours.log_likelihood == pytest.approx(lda.logLikelihood(vectors), rel=1e-3)
+    assert ours.log_perplexity == pytest.approx(lda.logPerplexity(vectors), rel=1e-3)
 
 
 def test_default_settings_find_varied_and_coherent_topics(spark, trained_sample):

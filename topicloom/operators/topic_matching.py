@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicloom.model import TopicModel
-from topicloom.operators.topics import term_lists, top_terms
+from topicloom.operators.topics import term_lists, top_terms, topic_totals
 from topicloom.plans.bounds import collect_bounded
 from topicloom.plans.layout import top_per_group
 from topicloom.plans.storage import materialize
@@ -31,10 +31,10 @@ def topic_similarity(left: DataFrame, right: DataFrame, by: Sequence[str] = ())
         .groupBy(*by, "topic_id", "other_topic_id")
         .agg(F.sum(F.sqrt(F.col("mass") * F.col("other_mass"))).alias("overlap"))
     )
-    other_totals = _topic_totals(right, by).toDF(*by, "other_topic_id", "other_total")
+    other_totals = topic_totals(right, by).toDF(*by, "other_topic_id", "other_total")
     similarity = F.col("overlap") / F.sqrt(F.col("total") * F.col("other_total"))
     return (
-        overlap.join(_topic_totals(left, shared), [*shared, "topic_id"])
+        overlap.join(topic_totals(left, shared), [*shared, "topic_id"])
         .join(other_totals, [*by, "other_topic_id"])
         .withColumn("similarity", F.least(similarity, F.lit(1.0)))
         .select(*by, "topic_id", "other_topic_id", "similarity")
@@ -110,7 +110,7 @@ def topic_lineage(
     """
     share = F.col("total") / F.sum("total").over(Window.partitionBy(period))
     later = materialize(
-        _topic_totals(terms, [period])
+        topic_totals(terms, [period])
         .withColumn("share", share)
         .where(F.col("share") >= min_share)
         .join(term_lists(top_terms(terms, per_topic, [period]), [period]), [period, "topic_id"])
@@ -148,8 +148,3 @@ def topic_lineage(
         .withColumn("event", event)
         .select(period, "event", "similarity", *later.columns[1:], *earlier.columns[1:])
     )
-
-
-def _topic_totals(terms: DataFrame, by: Sequence[str]) -> DataFrame:
-    masses = terms.select(*by, F.posexplode("masses").alias("topic_id", "mass"))
-    return masses.groupBy(*by, "topic_id").agg(F.sum("mass").alias("total"))

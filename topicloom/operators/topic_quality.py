@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.mixtures import dominant_topic
 from topicloom.model import TopicModel
 from topicloom.operators.inference import infer_mixture
-from topicloom.operators.topics import top_terms, topic_weights
+from topicloom.operators.topics import top_terms, topic_masses, with_weights
 from topicloom.plans.bounds import broadcast_if_small
 from topicloom.plans.layout import top_per_group
 from topicloom.plans.storage import materialize
@@ -82,7 +82,7 @@ def distinctive_terms(
         .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy()))
     )
     scored = (
-        topic_weights(terms)
+        with_weights(topic_masses(terms), terms)
         .join(shares, "term_id")
         .withColumn("lift", F.col("weight") / F.col("share"))
         .withColumn(

@@ -1,31 +1,40 @@
 """Describing topics. The input is a term table: ``term_id``, ``term`` and ``masses`` by topic_id.
 
-``by`` names the columns that tell models apart where a table holds several. A topic has one row
-per vocabulary term, so every window here is bounded by the vocabulary cap, not by the corpus.
+``by`` names the columns that tell models apart where a table holds several.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.plans.layout import top_per_group
 
 
-def topic_weights(terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """A row per ``topic_id`` and term, with its ``mass`` and its share of the topic, ``weight``."""
-    masses = terms.select(*by, "term_id", "term", F.posexplode("masses").alias("topic_id", "mass"))
-    total = F.sum("mass").over(Window.partitionBy(*by, "topic_id"))
-    return masses.withColumn("weight", F.col("mass") / total)
+def topic_masses(terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A row per ``topic_id`` and term, with its ``mass``."""
+    return terms.select(*by, "term_id", "term", F.posexplode("masses").alias("topic_id", "mass"))
+
+
+def topic_totals(terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each topic's ``total`` mass across all terms."""
+    return topic_masses(terms, by).groupBy(*by, "topic_id").agg(F.sum("mass").alias("total"))
+
+
+def with_weights(masses: DataFrame, terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add to some rows of ``topic_masses(terms)`` their share of the whole topic, ``weight``."""
+    totals = topic_totals(terms, by)
+    return masses.join(totals, [*by, "topic_id"]).withColumn("weight", F.expr("mass / total"))
 
 
 def top_terms(terms: DataFrame, per_topic: int, by: Sequence[str] = ()) -> DataFrame:
     """Each topic's heaviest terms with their ``rank`` from 1; ties go to the smaller term."""
     order = [F.desc("mass"), "term"]
-    ranked = top_per_group(topic_weights(terms, by), [*by, "topic_id"], order, per_topic)
-    return ranked.select(*by, "topic_id", "rank", "term_id", "term", "weight")
+    ranked = top_per_group(topic_masses(terms, by), [*by, "topic_id"], order, per_topic)
+    weighted = with_weights(ranked, terms, by)
+    return weighted.select(*by, "topic_id", "rank", "term_id", "term", "weight")
 
 
 def nest_topics(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:

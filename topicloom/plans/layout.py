@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SALT_BUCKETS = 64
-ADAPTIVE_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -27,10 +28,20 @@ def distribute(frame: DataFrame, *keys: str) -> DataFrame:
     The partition count is explicit because adaptive execution merges partitions by size alone,
     which would leave cores idle.
     """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    initial = int(spark.conf.get(ADAPTIVE_PARTITIONS_SETTING, None) or configured)
-    return frame.repartition(max(initial, spark.sparkContext.defaultParallelism), *keys)
+    return frame.repartition(shuffle_width(frame.sparkSession), *keys)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """Partitions for a shuffle that adaptive execution will not resize.
+
+    It is the session's setting, but at least one per core. A local session that has made no choice
+    gets one per core, instead of Spark's default of 200.
+    """
+    context = spark.sparkContext
+    chosen = spark.conf.get(ADAPTIVE_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS, None)
+    if chosen is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(int(chosen or spark.conf.get(SHUFFLE_PARTITIONS)), context.defaultParallelism)
 
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

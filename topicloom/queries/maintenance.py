@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicloom.jobs.daily_update import apply_daily_updates
 from topicloom.jobs.pages import SNAPSHOT_VERSION, PageStore
 from topicloom.jobs.refresh import StoredAssignments, StoredTermStatistics
 from topicloom.jobs.retrain import DriftPolicy, ModelService
 from topicloom.operators.edits import split_by_arrival
+from topicloom.operators.topics import topic_masses
 from topicloom.queries.inputs import Encyclopedia
 from topicloom.sources.model_store import ModelHistory
 
@@ -51,8 +51,7 @@ def model_daily_update(spark: SparkSession, folder: str, output: str | None = No
     history = ModelHistory(spark, data.output_path("models"))
     edits = data.texts("article_edits")
     updated = apply_daily_updates(edits, data.current, data.corpus().count(), history)
-    masses = F.posexplode("masses").alias("topic_id", "mass")
-    return updated.model.to_frame(spark).select("term", masses).select("topic_id", "term", "mass")
+    return topic_masses(updated.model.to_frame(spark)).select("topic_id", "term", "mass")
 
 
 def drift_triggered_retrain(

@@ -82,7 +82,7 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows for some keys. Unless the keys are very many, the snapshot is not shuffled."""
-        wanted = broadcast_if_small(keys.select(*self.key))
+        wanted = broadcast_if_small(keys.select(*self.key).distinct(), keys.count())
         return self.read(version).join(wanted, self.key, "left_semi")
 
     def changed_keys(self, after: int, until: int) -> DataFrame:

@@ -10,14 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import LDAModel
 from pyspark.sql import SparkSession
 
 from topicloom.config import RunConfig
 from topicloom.functions.text import Tokenizer
-from topicloom.model import MAX_MODEL_CELLS, TERMS_SCHEMA, TopicModel, Vocabulary
+from topicloom.model import MAX_MODEL_CELLS, TERMS_SCHEMA, TopicModel
 from topicloom.plans.bounds import collect_bounded_arrow
 from topicloom.sources.files import Folder
 
@@ -78,18 +75,6 @@ def load_model(spark: SparkSession, path: str) -> ModelBundle:
     return ModelBundle(model, tokenizer, manifest["notes"])
 
 
-def from_mllib(lda: LDAModel, terms: list[str], idf: np.ndarray | None = None) -> TopicModel:
-    """Adopt a model that MLlib trained, given its vocabulary in id order and any IDF weights."""
-    weights = np.ones(len(terms)) if idf is None else np.asarray(idf, dtype=float)
-    given = lda.isSet(lda.topicConcentration)
-    return TopicModel(
-        Vocabulary(pa.array(terms, pa.string()), weights),
-        np.ascontiguousarray(lda.topicsMatrix().toArray()),
-        lda.estimatedDocConcentration().toArray(),
-        lda.getTopicConcentration() if given else 1.0 / lda.getK(),
-    )
-
-
 class ModelHistory:
     """Numbered versions of a model under one folder. The latest complete one is in service."""
 

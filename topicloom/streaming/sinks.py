@@ -14,6 +14,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from topicloom.plans.layout import SHUFFLE_PARTITIONS, shuffle_width
 from topicloom.sources.keyed_table import KeyedTable
 
 # Edit ids and running counts are kept without expiry, so state belongs on disk, not on the heap.
@@ -42,9 +43,11 @@ class Sink(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
         conf = self.spark.conf
-        unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+        defaults = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: shuffle_width(self.spark)}
+        unset = [name for name in defaults if conf.get(name, None) is None]
+        # The query copies the session's settings as it starts, so they can be taken back at once.
         for name in unset:
-            conf.set(name, STATE_SETTINGS[name])
+            conf.set(name, defaults[name])
         try:
             return writer.trigger(**trigger).start()
         finally:
