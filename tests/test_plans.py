@@ -13,7 +13,7 @@ from topicloom.operators.inference import score
 from topicloom.operators.topic_usage import exemplars
 from topicloom.operators.vocabulary import choose_vocabulary, term_statistics
 from topicloom.plans import bounds
-from topicloom.plans.layout import spread, top_per_group
+from topicloom.plans.layout import partitions_per_slice, spread, top_per_group
 from topicloom.plans.storage import shared_folder, temporary_table
 from topicloom.queries import terms
 from topicloom.sources.files import locate
@@ -99,6 +99,11 @@ def test_a_scan_with_enough_splits_is_not_spread(spark):
     assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def test_a_thin_slice_of_many_splits_is_read_by_fewer_tasks(spark):
+    assert partitions_per_slice(spark.range(10**6, numPartitions=5_000), 25) == 200
+    assert partitions_per_slice(spark.range(10**6, numPartitions=3), 25) == 3
+
+
 def test_a_temporary_table_lives_in_the_shared_folder_until_its_block_ends(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     with temporary_table(spark.range(5)) as table:

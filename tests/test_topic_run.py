@@ -47,7 +47,9 @@ def test_training_and_scoring_from_the_command_line(spark, odd, command, tmp_pat
     ]
     assert len(flattened) == 3 * 4
     assert_same_rows(read_topics_csv(spark, str(output / "topics_csv")), flattened)
-    assert spark.read.json(str(output / "vocabulary_json")).count() == metrics["vocab_size"]
+    terms = json.loads((output / "vocabulary.json").read_text("utf-8"))
+    stored = spark.read.parquet(str(output / "stages" / "vocabulary"))
+    assert_same_rows(enumerate(terms), stored.select("term_id", "term"))
     charts = {path.name: spark.read.parquet(str(path)) for path in (output / "charts").iterdir()}
     assert charts["dominance"].agg(F.sum("n_articles")).first()[0] == kept
     assert [charts[name].count() for name in ("bars", "cloud", "heatmap")] == [12, 12, 20 * 3]

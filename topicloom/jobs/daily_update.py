@@ -13,7 +13,7 @@ from topicloom.operators.edits import distinct_edits, usable_edits
 from topicloom.operators.features import encode
 from topicloom.operators.training import batch_statistics, online_step
 from topicloom.plans.bounds import collect_bounded
-from topicloom.plans.layout import with_column_once
+from topicloom.plans.layout import partitions_per_slice, with_column_once
 from topicloom.plans.storage import temporary_table
 from topicloom.sources.model_store import ModelBundle, ModelHistory
 
@@ -45,10 +45,10 @@ def apply_daily_updates(
 
     with temporary_table(_daily_features(deliveries, bundle)) as features:
         days = sorted(collect_bounded(features.select("day").distinct(), MAX_DAYS, "days of edits"))
-        partitions = features.rdd.getNumPartitions()
+        partitions = partitions_per_slice(features, len(days))
         for step, row in enumerate(days, start=bundle.notes.get("steps", 0) + 1):
             batch = features.where(F.col("day") == row.day)
-            (learned,) = batch_statistics(batch, [bundle.model], partitions=partitions)
+            (learned,) = batch_statistics(batch, [bundle.model], partitions)
             model = online_step(bundle.model, learned, corpus_size / learned.num_docs, config, step)
             notes = {"steps": step, "last_day": row.day.isoformat()}
             bundle = replace(bundle, model=model, notes=notes)

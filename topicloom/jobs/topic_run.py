@@ -4,8 +4,7 @@ Everything goes under one output folder::
 
     stages/tokens, vocabulary, features, topics, assignments    Parquet, in this order
     model/                                                      see sources.model_store
-    vocabulary_json/, topics_csv/                               one file each
-    topics.json, metrics.json
+    vocabulary.json, topics.json, metrics.json, topics_csv/     one file each
     charts/bars, cloud, dominance, heatmap                      Parquet
 """
 
@@ -36,7 +35,7 @@ from topicloom.operators.vocabulary import fit_vocabulary
 from topicloom.plans.actions import run_concurrently
 from topicloom.plans.layout import spread
 from topicloom.sources.csv_corpus import read_csv_corpus
-from topicloom.sources.exports import export_topics_csv, export_vocabulary
+from topicloom.sources.exports import export_topics_csv
 from topicloom.sources.files import Folder
 from topicloom.sources.model_store import ModelBundle, load_model, save_model
 
@@ -109,11 +108,10 @@ class TopicRun:
     def export(self) -> dict[str, Any]:
         """Write the vocabulary, both topic files and the metrics file, and return the metrics."""
         assignments = self.assignments.rows
-        scores, nested, *_ = run_concurrently(
+        scores, nested, _ = run_concurrently(
             self.spark,
             assignments.agg(*fit_scores(F.struct("mixture", "bound", "mass"), self.model)).first,
             nest_topics(self.topics.rows).first,
-            lambda: export_vocabulary(self.vocabulary.rows, (self.output / "vocabulary_json").path),
             lambda: export_topics_csv(self.topics.rows, (self.output / "topics_csv").path),
         )
         metrics = {
@@ -130,6 +128,7 @@ class TopicRun:
             "config": self.config.to_dict(),
         }
         metadata = {"timestamp": datetime.now(timezone.utc).isoformat(), **metrics}
+        self.output.write_json("vocabulary.json", self.model.vocabulary.terms.to_pylist())
         self.output.write_json("topics.json", {"metadata": metadata, **nested.asDict(True)})
         self.output.write_json("metrics.json", metrics)
         return metrics

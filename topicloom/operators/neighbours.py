@@ -30,7 +30,7 @@ from topicloom.plans.storage import materialize
 
 BLOCK_SIZE = 1024
 TREE_FANOUT = 64
-# The most visitors that one task takes for a block; a busier block is copied to more lanes.
+# About the most visitors that are searched in a block at once; a busier one gets more lanes.
 LANE_SIZE = 4096
 LEADING_TOPICS = 4
 # Topics below this probability are noise from the prior, and do not steer the sort order.
@@ -122,12 +122,16 @@ def _route(queries: DataFrame, points: DataFrame, num_blocks: int, num_topics: i
 
     frontier = queries.withColumn("parent", F.lit(0))
     for level in reversed(range(max(1, math.ceil(math.log(num_blocks, TREE_FANOUT))))):
-        boxes = _enclose(leaves, F.floor(F.col("node") / TREE_FANOUT**level), num_topics)
+        span = TREE_FANOUT**level
+        last_node = (num_blocks - 1) // span
+        boxes = _enclose(leaves, F.floor(F.col("node") / span), num_topics)
+        # A box is about as large as one narrow row per topic.
+        boxes = broadcast_if_small(boxes, (last_node + 1) * num_topics)
         first_child = F.col("parent") * TREE_FANOUT
-        last_child = F.least(first_child + TREE_FANOUT - 1, F.lit(num_blocks // TREE_FANOUT**level))
+        last_child = F.least(first_child + TREE_FANOUT - 1, F.lit(last_node))
         frontier = (
             frontier.withColumn("node", F.explode(F.sequence(first_child, last_child)))
-            .join(broadcast_if_small(boxes, num_blocks // TREE_FANOUT**level * num_topics), "node")
+            .join(boxes, "node")
             .where(best_possible > F.col("to_beat"))
             .select(*queries.columns, F.col("node").alias("parent"))
         )

@@ -26,6 +26,7 @@ from topicloom.functions.sampling import is_drawn
 from topicloom.functions.variational import Posterior, Topics, expected_log, trigamma
 from topicloom.model import MAX_MODEL_CELLS, TopicModel, Vocabulary, check_model_size
 from topicloom.operators.features import PreparedCorpus
+from topicloom.plans.layout import partitions_per_slice
 from topicloom.plans.storage import temporary_table
 
 # Under the nearly flat topics of the first steps, a document takes hundreds of passes to settle.
@@ -37,6 +38,7 @@ INITIAL_SHAPE = 100.0
 MAX_FETCHED_CELLS = 1 << 24
 # A model's sums have one row per term and then these two, counted from the end.
 LOG_MIXTURE_ROW, DOCUMENT_COUNT_ROW = -2, -1
+EXTRA_ROWS = 2
 SUMS_SCHEMA = "slot int, row int, sums array<double>"
 
 
@@ -128,10 +130,10 @@ def train_snapshots(
     models = [task.start for task in tasks]
     snapshots = {}
     with temporary_table(_draw_batches(features, key, tasks)) as batches:
-        partitions = batches.rdd.getNumPartitions()
+        partitions = partitions_per_slice(batches, max(steps))
         for step in range(1, max(steps) + 1):
             batch = batches.where(F.col("step") == step)
-            statistics = batch_statistics(batch, models, MAX_TRAINING_PASSES, partitions)
+            statistics = batch_statistics(batch, models, partitions, MAX_TRAINING_PASSES)
             models = [
                 online_step(model, learned, 1 / task.batch_rate, task.config, step)
                 for model, learned, task in zip(models, statistics, tasks, strict=True)
@@ -142,15 +144,12 @@ def train_snapshots(
 
 
 def batch_statistics(
-    batch: DataFrame,
-    models: Sequence[TopicModel],
-    max_passes: float = math.inf,
-    partitions: int | None = None,
+    batch: DataFrame, models: Sequence[TopicModel], partitions: int, max_passes: float = math.inf
 ) -> list[BatchStatistics]:
     """Infer a batch of ``slot`` and ``features`` under ``models[slot]`` and sum the results.
 
-    Each task sends at most one row per model term, however many documents hold the term.
-    ``partitions`` is a bound on the tasks that read the batch, if one is known.
+    Each of the ``partitions`` sends at most one row per model term, however many documents hold
+    the term, so what is fetched is bounded by the size of the models.
     """
     cells = sum(model.masses.size for model in models)
     if cells > MAX_MODEL_CELLS:
@@ -161,19 +160,14 @@ def batch_statistics(
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _partial_sums(batches, topics.value, max_passes, width)
 
-    sums = batch.select("slot", "features").mapInArrow(sum_partition, SUMS_SCHEMA)
-    if partitions is None or partitions * cells > MAX_FETCHED_CELLS:
+    documents = batch.select("slot", "features").coalesce(partitions)
+    sums = documents.mapInArrow(sum_partition, SUMS_SCHEMA)
+    if partitions * cells > MAX_FETCHED_CELLS:
         sums = sums.groupBy("slot", "row").agg(sum_by_topic("sums", width).alias("sums"))
     try:
-        fetched = sums.toArrow()
+        return _unpack(sums.toArrow(), models, width)
     finally:
         topics.destroy()
-    slots, rows = fetched["slot"].to_numpy(), fetched["row"].to_numpy()
-    values = lists_to_matrix(fetched["sums"], width)
-    return [
-        _unpack(rows[slots == slot], values[slots == slot], model)
-        for slot, model in enumerate(models)
-    ]
 
 
 def online_step(
@@ -228,7 +222,7 @@ def _partial_sums(
     for batch in batches:
         for slot in pc.unique(batch["slot"]).to_pylist():
             if slot not in sums:
-                sums[slot] = np.zeros((len(topics[slot]["masses"]) + 2, width))
+                sums[slot] = np.zeros((len(topics[slot]["masses"]) + EXTRA_ROWS, width))
             for bags in bag_slices(batch["features"].filter(pc.equal(batch["slot"], slot))):
                 _accumulate(sums[slot], Posterior(bags, topics[slot], max_passes))
     for slot, matrix in sums.items():
@@ -247,8 +241,13 @@ def _accumulate(padded: np.ndarray, posterior: Posterior) -> None:
     sums[DOCUMENT_COUNT_ROW] += len(beliefs)
 
 
-def _unpack(rows: np.ndarray, values: np.ndarray, model: TopicModel) -> BatchStatistics:
-    sums = sum_rows_by(rows, values[:, : model.num_topics], len(model.vocabulary) + 2)
-    return BatchStatistics(
-        sums[:LOG_MIXTURE_ROW], sums[LOG_MIXTURE_ROW], int(sums[DOCUMENT_COUNT_ROW, 0])
-    )
+def _unpack(sums: pa.Table, models: Sequence[TopicModel], width: int) -> list[BatchStatistics]:
+    starts = np.cumsum([0, *(len(model.vocabulary) + EXTRA_ROWS for model in models)])
+    places = starts[sums["slot"].to_numpy()] + sums["row"].to_numpy()
+    stacked = sum_rows_by(places, lists_to_matrix(sums["sums"], width), starts[-1])
+    statistics = []
+    for padded, model in zip(np.split(stacked, starts[1:-1]), models, strict=True):
+        own = padded[:, : model.num_topics]
+        num_docs = int(own[DOCUMENT_COUNT_ROW, 0])
+        statistics.append(BatchStatistics(own[:-EXTRA_ROWS], own[LOG_MIXTURE_ROW], num_docs))
+    return statistics

@@ -44,6 +44,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(chosen or spark.conf.get(SHUFFLE_PARTITIONS)), context.defaultParallelism)
 
 
+def partitions_per_slice(scan: DataFrame, slices: int) -> int:
+    """Partitions for reading one of several equal slices that run through all files of a scan.
+
+    A slice takes only a sliver of each split, so splits are merged as far as the cores stay busy.
+    """
+    splits = scan.rdd.getNumPartitions()
+    busy = 2 * scan.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(splits, busy), splits // max(slices, 1))
+
+
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add an expensive column that later filters read instead of recomputing.
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from topicloom.operators.edits import distinct_edits, usable_edits
 from topicloom.operators.features import encode
 from topicloom.operators.training import MAX_TRAINING_PASSES, batch_statistics, online_step
+from topicloom.plans.layout import partitions_per_slice
 from topicloom.plans.storage import temporary_table
 from topicloom.sources.model_store import ModelBundle, ModelHistory
 from topicloom.streaming.sinks import Sink, drain
@@ -66,13 +67,14 @@ class TrainingSink(Sink):
             return
         model, config = bundle.model, bundle.tokenizer.config
         with temporary_table(batch.sortWithinPartitions("lot")) as features:
-            arrived, partitions = features.count(), features.rdd.getNumPartitions()
+            arrived = features.count()
             seen = bundle.notes["edits"] + arrived
             steps = min(math.ceil(arrived / self._step_edits), self._max_steps)
+            partitions = partitions_per_slice(features, steps)
             for part in range(steps):
                 lots = F.col("lot").between(part * LOTS // steps, (part + 1) * LOTS // steps - 1)
                 (learned,) = batch_statistics(
-                    features.where(lots), [model], MAX_TRAINING_PASSES, partitions
+                    features.where(lots), [model], partitions, MAX_TRAINING_PASSES
                 )
                 step = bundle.notes["steps"] + part + 1
                 model = online_step(model, learned, seen * steps / arrived, config, step)
