@@ -1,5 +1,7 @@
 """Reading, writing and loading CSV dumps. The malformed records are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +9,14 @@ from tests.comparing import assert_same_rows, rows_of
 from topicloom import RunConfig
 from topicloom.jobs.ingest import DumpLoader, validate_records
 from topicloom.queries.dumps import csv_corpus_export
-from topicloom.sources.csv_corpus import DUMP_SCHEMA, read_csv_corpus, restore_dump_files, write_csv
-from topicloom.sources.csv_types import infer_schema
+from topicloom.sources.csv_corpus import (
+    DUMP_SCHEMA,
+    read_csv_corpus,
+    restore_dump_files,
+    split_records,
+    write_csv,
+)
+from topicloom.sources.csv_types import apply_schema, infer_schema
 from topicloom.sources.tables import SCHEMAS
 
 BROKEN = ['1,2,,u,t,"never closed', '1,2,,u,t,in"side', '1,2,,u,"t"x,y', "1,2,,u,t,two\nlines"]
@@ -36,6 +44,27 @@ def test_every_awkward_character_survives_a_file(spark, tmp_path):
     assert_same_rows(read_csv_corpus(spark, str(tmp_path / "out")), frame)
 
 
+def test_random_records_split_alike_in_files_and_in_columns(spark, tmp_path):
+    generator = random.Random(5)
+
+    def field():
+        return "".join(generator.choices('"",,\n\r\\ \t#a\0', k=generator.randrange(6)))
+
+    def written(value):
+        needs_quotes = set(value) & set('",\n\r') or generator.random() < 0.3
+        return '"' + value.replace('"', '""') + '"' if needs_quotes else value
+
+    names, rows = ["a", "b", "text"], [(field(), field(), field()) for _ in range(5_000)]
+    expected = [tuple(value or None for value in row) for row in rows]
+    records = archive(spark, [",".join(map(written, row)) for row in rows])
+    restore_dump_files(records, str(tmp_path / "dump"), names)
+    from_files = read_csv_corpus(spark, str(tmp_path / "dump"))
+    assert_same_rows(from_files, expected)
+    assert_same_rows(apply_schema(split_records(records, names), from_files.schema), expected)
+    write_csv(from_files, str(tmp_path / "again"))
+    assert_same_rows(read_csv_corpus(spark, str(tmp_path / "again")), expected)
+
+
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_any_header_with_a_text_column_will_do(spark, tmp_path, multi_line):
     (tmp_path / "a.csv").write_bytes(b'text,page.id\r\n"a, b",1\r\nc\r\n')
@@ -69,6 +98,15 @@ def test_broken_quoting_is_quarantined_and_heavy_quoting_is_not(spark):
     assert_same_rows(statuses, [("bad_quoting",)] * len(BROKEN) + [("accepted",)])
 
 
+def test_a_flood_of_extra_fields_is_dropped(spark, tmp_path):
+    records = archive(spark, ["1,2,,u,t,kota" + ",9" * 60_000])
+    restore_dump_files(records, str(tmp_path / "dump"), DUMP_SCHEMA.names)
+    rows = read_csv_corpus(spark, str(tmp_path / "dump"), DUMP_SCHEMA)
+    assert_same_rows(rows, [(1, 2, None, "u", "t", "kota")])
+    judged = validate_records(records, RunConfig()).select("id", "status")
+    assert_same_rows(judged, [(1, "too_many_fields")])
+
+
 def test_one_misfit_decides_a_type(spark, tmp_path):
     time = "2024-01-31T09:30:00Z"
     lines = ["a,b,c,d,e,text", *[f"1,1,{time},1,{time},"] * 5, f"-2,.5e3,{time},NaN,2024-01-31"]
@@ -78,6 +116,14 @@ def test_one_misfit_decides_a_type(spark, tmp_path):
     assert [kind for _, kind in read_csv_corpus(spark, str(tmp_path), schema).dtypes] == expected
 
 
+def test_any_file_name_survives_a_load(spark, tmp_path):
+    names = ["", "é" * 300, "007", "a/b"]
+    rows = [(record_id, name, None) for record_id, name in enumerate(names)]
+    loader = DumpLoader(spark, str(tmp_path))
+    loader.load(spark.createDataFrame(rows, SCHEMAS["dump_records"]), RunConfig())
+    assert_same_rows(loader.report(), [(name, "blank", 1, i) for i, name in enumerate(names)])
+
+
 def test_loading_files_again_doubles_nothing(spark, odd, tmp_path):
     records = odd.table("dump_records")
     loader = DumpLoader(spark, str(tmp_path))

@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_lda
 from tests.comparing import assert_same_rows, rows_of
@@ -41,6 +42,12 @@ def test_a_mixture_is_the_same_to_the_bit_in_any_company(odd):
     assert together == apart
 
 
+def test_a_partition_of_the_longest_documents_fits_in_a_task(spark, odd):
+    tokens = F.array_repeat(F.when(F.col("id") % 2 == 0, "spesies").otherwise("album"), 6_000)
+    corpus = spark.range(4_000, numPartitions=1).select(tokens.alias("tokens"))
+    assert score(corpus, odd.current.model).select("mixture").distinct().count() == 2
+
+
 def test_slices_cover_a_batch_in_order(monkeypatch):
     monkeypatch.setattr(bags, "SLICE_ENTRIES", 2)
     tokens = pa.array([["x"], None, ["c", "a", "b", "a"], [], ["b"], ["c", "b"]]).slice(1)

@@ -44,7 +44,7 @@ def validate_records(records: DataFrame, config: RunConfig) -> DataFrame:
 
 
 class DumpLoader:
-    """The ``corpus`` and ``quarantine`` tables under one folder, both partitioned by file name.
+    """The ``corpus`` and ``quarantine`` tables under one folder, with a partition per file.
 
     A load replaces the partitions of the files that it brings and leaves the others, so loading a
     file again, also after a stop, doubles nothing. A name is taken to stand for fixed content: a
@@ -69,7 +69,8 @@ class DumpLoader:
 
     def read(self, table: str) -> DataFrame:
         """The table 'corpus' or 'quarantine'."""
-        return self._spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self._folder}/{table}")
+        stored = self._spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self._folder}/{table}")
+        return stored.drop("file_key")
 
     def report(self) -> DataFrame:
         """Per ``file_name`` and ``status``, the stored ``n_records`` and ``first_record_id``."""
@@ -82,8 +83,10 @@ class DumpLoader:
         )
 
     def _write(self, table: str, rows: DataFrame) -> None:
+        # Not every file name would survive as a folder name, so partitions are named by a hash.
+        file_key = F.concat(F.lit("md5-"), F.md5("file_name")).alias("file_key")
         (
-            rows.select(*TABLE_SCHEMAS[table].names)
+            rows.select(*TABLE_SCHEMAS[table].names, file_key)
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(f"{self._folder}/{table}", mode="overwrite", partitionBy="file_name")
+            .parquet(f"{self._folder}/{table}", mode="overwrite", partitionBy="file_key")
         )

@@ -30,8 +30,12 @@ DUMP_SCHEMA = (
 DIALECT = {
     "quote": '"',
     "escape": '"',
+    # Left unset, the parser gives this role to the NUL character and loses it from values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # An unquoted table of numbers can pass Spark's default of 20,480 fields and fail the job.
+    "maxColumns": str(1 << 20),
 }
 # With enforceSchema off, Spark checks the header of every file against the schema.
 READ_OPTIONS = {**DIALECT, "header": "true", "mode": "PERMISSIVE", "enforceSchema": "false"}
