@@ -54,6 +54,15 @@ def partitions_per_slice(scan: DataFrame, slices: int) -> int:
     return max(1, min(splits, busy), splits // max(slices, 1))
 
 
+def for_skewed_join(aggregate: DataFrame) -> DataFrame:
+    """Ready a per-key aggregate to be joined back to rows of which one key may hold very many.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle made
+    for the join, so the aggregate has to give up its own partitioning by the key.
+    """
+    return aggregate.hint("rebalance")
+
+
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add an expensive column that later filters read instead of recomputing.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from topicloom.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A filter on a sorted column skips whole Parquet pages, so short pages make it more selective.
 PAGE_ROWS = 1_000
 
@@ -19,14 +20,14 @@ PAGE_ROWS = 1_000
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a local session may go without any checkpoint folder; it then gets a temporary one.
+    Only a local session may go without any checkpoint folder; it then works in its warehouse.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if configured is None and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="topicloom-"))
+        context.setCheckpointDir(configured or f"{spark.conf.get(WAREHOUSE_SETTING)}/scratch")
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -36,22 +37,62 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once, into a reliable checkpoint, for several consumers."""
+    """Compute a small DataFrame once, into a reliable checkpoint, for several consumers."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-@contextmanager
-def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
-    """Hold a DataFrame as Parquet for the length of a block, so that its readers can skip rows.
+def store(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute a large DataFrame once, into compressed Parquet whose readers can skip columns.
 
-    The table lives in a new folder of its own, which is removed when the block ends.
+    ``path`` must not exist yet; by default it is a new folder in the shared one.
     """
     spark = frame.sparkSession
-    own_folder = fresh_folder(spark, "temporary")
-    frame.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(own_folder)
+    path = path or fresh_folder(spark, "table")
+    with freeing_shuffles(spark):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a write's shuffle files as it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield spark.read.schema(frame.schema).parquet(own_folder)
+        yield
     finally:
-        system, path = locate(spark, own_folder)
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+class Scratch:
+    """Tables for the length of a ``with`` block, in a new folder that is removed at its end."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._own_folder = fresh_folder(spark, "temporary")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        system, path = locate(self._spark, self._own_folder)
         system.delete(path, True)
+
+    def path(self) -> str:
+        """An unused path in the folder."""
+        return f"{self._own_folder}/{uuid.uuid4().hex}"
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        return store(frame, self.path())
+
+
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """Hold sorted rows as Parquet for the length of a block, so that its readers can skip most."""
+    spark = frame.sparkSession
+    with Scratch(spark) as scratch:
+        path = scratch.path()
+        frame.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+        yield spark.read.schema(frame.schema).parquet(path)
