@@ -24,6 +24,8 @@ UNSEEN_TAGS = frozenset(
 )
 # Elements without content or end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that say nothing about what they hold, so they may open another part of the page.
+BOX_TAGS = frozenset("article body center div html main section".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, besides a paragraph, if their end tags were left out.
 IMPLIED_ENDS = {
@@ -37,6 +39,7 @@ IMPLIED_ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+CUT_OFF_TAG = re.compile(r"</?[A-Za-z][^<>]*+\Z")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -45,7 +48,7 @@ class Element:
     """A block element.
 
     Attributes:
-        path: A number that it shares with the elements reached by the same tags and classes.
+        path: A number that it shares with the elements reached by the same tags and named boxes.
         names: The words of its class, id and role.
         first, end: The range of the page's blocks that lie in it.
     """
@@ -61,9 +64,10 @@ class Element:
 
 @dataclass
 class Block:
-    """A run of text between block tags, and how many of its characters are links."""
+    """A run of text between block tags, its place on the page, and its characters in links."""
 
     element: Element
+    place: int
     text: str
     linked: int
 
@@ -79,7 +83,7 @@ class Page:
 def read_page(html: str) -> Page:
     reader = _Reader()
     # Some versions of the parser fail on an unknown "<![", which browsers take for a comment.
-    reader.feed(html.replace("<![", "<! ["))
+    reader.feed(CUT_OFF_TAG.sub("", html).replace("<![", "<! ["))
     reader.close()
     return reader.page
 
@@ -135,7 +139,8 @@ class _Reader(HTMLParser):
         parent = self._open[-1]
         named = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         names = frozenset(word.lower() for word in NAME_WORD.findall(named))
-        path = self._paths.setdefault((parent.path, tag, names), len(self._paths) + 1)
+        step = parent.path, tag, names if tag in BOX_TAGS else None
+        path = self._paths.setdefault(step, len(self._paths) + 1)
         unseen = parent.is_unseen or tag in UNSEEN_TAGS or _is_hidden(tag, attributes)
         self._open.append(Element(tag, parent, path, names, unseen, len(self.page.blocks)))
         self._open_tags[tag] += 1
@@ -155,7 +160,8 @@ class _Reader(HTMLParser):
         if self._open[-1].is_unseen:
             return
         if text := " ".join("".join(self._pieces).split()):
-            self.page.blocks.append(Block(self._open[-1], text, min(self._linked, len(text))))
+            blocks = self.page.blocks
+            blocks.append(Block(self._open[-1], len(blocks), text, min(self._linked, len(text))))
         self._pieces, self._linked = [], 0
 
 

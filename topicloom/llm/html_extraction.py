@@ -3,11 +3,11 @@
 The paragraphs of an article share a path of tags from the root, and hold long, punctuated text.
 
 1. Text length and punctuation are summed for each path, without the text of links.
-2. Their ratios to the path's blocks and to its parent elements are fused into one score. The second
-   ratio tells an article, whose paragraphs are siblings, from comments, which each have a box.
+2. A path's two ratios per block are fused with its two sums under each parent element. The sums
+   tell an article, whose paragraphs are siblings, from comments, which each have a box.
 3. Scores are smoothed over the tree: the headings, lists, quotes and tables around the best path
    share in its score, and paths far from it lose theirs.
-4. The blocks of all paths above a threshold are the content.
+4. The blocks whose paths stay above a threshold are the content.
 
 Parts that the markup itself calls navigation, adverts or the like score nothing. Every page is
 judged alone, so the job is one pass without a shuffle, and a host with many pages costs no more.
@@ -19,13 +19,13 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.html_blocks import Block, Element, Page, read_page
+from topicloom.llm.html_blocks import BOX_TAGS, Block, Element, Page, read_page
 from topicloom.llm.rows import text_or_empty
 
 PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؛؟।]")
@@ -38,13 +38,12 @@ FURNITURE_NAMES = frozenset(
     newsletter notice pager pagination popup promo related replies reply respond share sharing side
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# Tags that say nothing about what they hold, so they may open another part of the page.
-BOX_TAGS = frozenset("article body center div html main section".split())
-ARTICLE_TAGS = frozenset({"article", "main"})
+ARTICLE_TAGS = ("article", "main")
+PAGE_TAGS = ("html", "body")
 # A path counts this much more inside an article element, and again right below a headline.
 ARTICLE_BONUS = 4.0
-# What is left of a score per level of the tree between a path and the best one.
-LEVEL_DECAY = 0.5
+# What is left of a score for each box between a path and the best one.
+BOX_DECAY = 0.5
 THRESHOLD = 0.25
 
 
@@ -76,30 +75,45 @@ def select_content(page: Page) -> list[str]:
     blocks = [block for block in page.blocks if block.element not in furniture]
     if not blocks:
         return []
-    paths: dict[int, list[Block]] = defaultdict(list)
+    paths, runs = defaultdict(list), defaultdict(list)
     for block in blocks:
         paths[block.element.path].append(block)
-    headlines = [block for block in blocks if block.element.tag == "h1"]
-    bonus = _bonuses(page, headlines)
+        runs[_run(block)].append(block)
+    ratios = {path: _mass(members) / len(members) for path, members in paths.items()}
+    bonus = _bonuses(page, blocks)
     scores = {
-        path: _fused_ratios(members) * max(bonus[block.element] for block in members)
-        for path, members in paths.items()
+        run: ratios[run[0]] ** 0.25 * _mass(members) ** 0.75 * bonus[members[0].element]
+        for run, members in runs.items()
     }
     best = max(scores, key=scores.get)
-    kinship = _kinship(page, paths[best])
-    headline = _headline_before(paths[best][0], headlines, kinship)
+    kinship = _kinship(page, blocks, max(runs[best], key=lambda block: len(block.text)))
+    unlinked = {run: _unlinked_share(members) for run, members in runs.items()}
 
     def smoothed(block: Block) -> float:
-        """Part of the best score within the article, and a damped score of its own elsewhere."""
-        path, nearness = block.element.path, kinship[block.element]
-        if block is headline:
-            return scores[best]
-        return max(scores[path] * nearness, scores[best] * unlinked[path] * (nearness == 1))
+        run, nearness = _run(block), kinship[block.element]
+        if nearness < 1:
+            return scores[run] * nearness
+        return scores[best] * (1 if block.element.tag == "h1" else unlinked[run])
 
-    unlinked = {path: _unlinked_share(members) for path, members in paths.items()}
     return [block.text for block in blocks if smoothed(block) > THRESHOLD * scores[best]]
 
 
+def _run(block: Block) -> tuple[int, Element | None]:
+    """What a block has in common with its siblings on the same path."""
+    return block.element.path, block.element.parent
+
+
+def _mass(blocks: list[Block]) -> float:
+    """The geometric mean of the length and the punctuation of some blocks, less their links."""
+    length = sum(len(block.text) for block in blocks)
+    marks = sum(len(PUNCTUATION.findall(block.text)) for block in blocks)
+    return math.sqrt(length * (1 + marks)) * _unlinked_share(blocks)
+
+
+def _unlinked_share(blocks: list[Block]) -> float:
+    return 1 - sum(block.linked for block in blocks) / sum(len(block.text) for block in blocks)
+
+
 def _furniture(page: Page) -> set[Element]:
     """The elements that are marked as not being the article, with all that lies in them.
 
@@ -118,7 +132,7 @@ def _furniture(page: Page) -> set[Element]:
         marks = element.names & FURNITURE_NAMES | {element.tag} & FURNITURE_TAGS
         is_most = 2 * (sizes[element.end] - sizes[element.first]) > sizes[-1]
         has_headline = element in holding["h1"]
-        wraps = element.tag in ("html", "body") or element in holding["main"]
+        wraps = element.tag in PAGE_TAGS or element in holding["main"]
         wraps = wraps or is_most and (has_headline or marks == {"form"} and not holding["h1"])
         is_own_header = marks == {"header"} and has_headline and element in in_article
         if element.parent in marked or marks and not (wraps or is_own_header):
@@ -126,65 +140,70 @@ def _furniture(page: Page) -> set[Element]:
     return marked
 
 
-def _bonuses(page: Page, headlines: list[Block]) -> dict[Element, float]:
+def _bonuses(page: Page, blocks: list[Block]) -> dict[Element, float]:
     """What the markup says for each element: whether an article holds it, and a headline is near."""
-    headed = {_box_around(block.element) for block in headlines}
+    headed = {block.element.parent for block in blocks if block.element.tag == "h1"}
     in_article, closeness = {None: False}, {None: 0.0}
     for element in page.elements:
         in_article[element] = element.tag in ARTICLE_TAGS or in_article[element.parent]
-        decay = LEVEL_DECAY if element.tag in BOX_TAGS else 1
-        closeness[element] = 1 if element in headed else closeness[element.parent] * decay
+        closeness[element] = 1 if element in headed else _passed_down(closeness, element)
     return {e: ARTICLE_BONUS ** (in_article[e] + closeness[e]) for e in page.elements}
 
 
-def _fused_ratios(blocks: list[Block]) -> float:
-    """The geometric mean of a path's length and punctuation, per block and per enclosing box."""
-    length = sum(len(block.text) - block.linked for block in blocks)
-    marks = sum(len(PUNCTUATION.findall(block.text)) for block in blocks)
-    punctuation = 1 + marks * _unlinked_share(blocks)
-    boxes = len({_box_around(block.element.parent or block.element) for block in blocks})
-    per_block = math.sqrt(length * punctuation) / len(blocks)
-    per_box = math.sqrt(length * punctuation) / boxes
-    return per_block**0.25 * per_box**0.75
-
-
-def _unlinked_share(blocks: list[Block]) -> float:
-    return 1 - sum(block.linked for block in blocks) / sum(len(block.text) for block in blocks)
-
-
-def _kinship(page: Page, best: list[Block]) -> dict[Element, float]:
-    """1 for the elements of the best path's article, and less for each box between them and it."""
-    own_boxes = {box for block in best for box in (block.element, _box_around(block.element))}
-    first, last = best[0].element.first, best[-1].element.end
-    lineage = [e for e in _lineage(best[0].element) if e.first <= first and e.end >= last]
-    box = _box_around(lineage[0])
-    article = next((element for element in lineage if element.tag == "article"), box)
-
-    kinship, level = {}, 0
-    for element in _lineage(article):
-        wider = element.end - element.first > article.end - article.first
-        level += wider
-        kinship[element] = LEVEL_DECAY**level
+def _kinship(page: Page, blocks: list[Block], lead: Block) -> dict[Element, float]:
+    """1 for the elements of the article around a leading block, and less for each box in between."""
+    article, headline = _article(blocks, lead)
+    body = [b for b in blocks if b.element.path == lead.element.path and _holds(article, b)]
+    # Between two paragraphs, a heading, list or table belongs to the text even in a box of its own.
+    set_in = (
+        block
+        for block in blocks
+        if body[0].place < block.place < body[-1].place
+        and block.element.tag not in BOX_TAGS | {"p"}
+    )
+    kinship = {article: 1.0}
+    for block in body:
+        for element in takewhile(lambda e: e not in kinship, _lineage(block.element)):
+            kinship[element] = 1.0
+    for inner, outer in pairwise(_lineage(article)):
+        holds_more = outer.end - outer.first > inner.end - inner.first
+        kinship[outer] = kinship[inner] * (BOX_DECAY if holds_more else 1)
+    kinship |= {block.element: 1.0 for block in (headline or lead, *set_in)}
     for element in page.elements:
         if element not in kinship:
-            inherited = kinship[element.parent]
-            is_open = article.tag == "article" and inherited == 1 and element.tag != "article"
-            decay = LEVEL_DECAY if element.tag in BOX_TAGS and not is_open else 1
-            kinship[element] = 1 if element in own_boxes else inherited * decay
+            kinship[element] = _passed_down(kinship, element)
     return kinship
 
 
-def _headline_before(
-    opening: Block, headlines: list[Block], kinship: dict[Element, float]
-) -> Block | None:
-    """The article's headline, which often stands in a box of its own just above the text."""
-    earlier = [block for block in headlines if block.element.first <= opening.element.first]
-    return earlier[-1] if earlier and kinship[earlier[-1].element] >= THRESHOLD else None
+def _article(blocks: list[Block], lead: Block) -> tuple[Element, Block | None]:
+    """The element that holds the article, and its headline, which may stand in a box of its own.
 
-
-def _box_around(element: Element) -> Element:
-    """The element itself or its nearest ancestor that is a box or a layout cell."""
-    return next(e for e in _lineage(element) if e.tag in BOX_TAGS or e.tag == "td")
+    That is the nearest box around the leading block that is an article or holds a headline before
+    it. Failing one, it is the nearest that holds another block of the same path.
+    """
+    boxes = [e for e in _lineage(lead.element) if e.tag in BOX_TAGS or e.tag == "td"]
+    headlines = [b for b in blocks if b.element.tag == "h1" and b.place <= lead.place]
+    headline = headlines[-1] if headlines else None
+    for box in boxes:
+        is_headed = headline is not None and _holds(box, headline)
+        if box.tag in PAGE_TAGS:
+            is_headed = is_headed and headline.element.parent is box
+        if is_headed or box.tag == "article":
+            return box, headline if is_headed else None
+    on_path = [block for block in blocks if block.element.path == lead.element.path]
+    position = on_path.index(lead)
+    neighbours = on_path[max(position - 1, 0) : position] + on_path[position + 1 : position + 2]
+    shared = (box for box in boxes if any(_holds(box, block) for block in neighbours))
+    box = next(shared, boxes[0])
+    return (boxes[0] if box.tag in PAGE_TAGS and box is not lead.element.parent else box), None
+
+
+def _holds(element: Element, block: Block) -> bool:
+    return element.first <= block.place < element.end
+
+
+def _passed_down(values: dict[Element, float], element: Element) -> float:
+    return values[element.parent] * (BOX_DECAY if element.tag in BOX_TAGS else 1)
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:
