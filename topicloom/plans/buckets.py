@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,40 +17,46 @@ from topicloom.sources.files import locate
 
 @dataclass(frozen=True)
 class BucketLayout:
-    """``count`` files at most, by a hash of ``key``, each sorted by it.
+    """``count`` files at most, by a hash of the ``key`` columns, each sorted by them.
 
     Spark knows bucketing only from its catalog, so a folder is listed there for a moment as an
     external table. Whoever owns the folder records the count.
     """
 
-    key: str
+    key: Sequence[str]
     count: int
 
     @classmethod
-    def of(cls, spark: SparkSession, key: str, count: int | None = None) -> BucketLayout:
+    def of(cls, spark: SparkSession, key: Sequence[str], count: int | None = None) -> BucketLayout:
         """A layout with the given count, or else with the session's shuffle partitions."""
         return cls(key, count or shuffle_width(spark))
 
     def bucket(self) -> Column:
         """The bucket of a row."""
-        return F.pmod(F.hash(self.key), F.lit(self.count))
+        return F.pmod(F.hash(*self.key), F.lit(self.count))
+
+    @staticmethod
+    def bucket_of_file() -> Column:
+        """The bucket of a row in a ``read`` folder. A filter on it leaves other files unopened."""
+        return F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
 
     def write(self, frame: DataFrame, path: str, already_grouped: bool = False) -> None:
-        """Write a new folder. Rows fresh from a grouping by the key may need no other shuffle."""
+        """Write or replace a folder. Rows fresh from a grouping by the key may need no shuffle."""
         spark = frame.sparkSession
         partitions = spark.conf.get(ADAPTIVE_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS)
         if not already_grouped or self.count % int(partitions):
-            frame = frame.repartition(self.count, self.key)
-        writer = frame.write.bucketBy(self.count, self.key).sortBy(self.key)
+            frame = frame.repartition(self.count, *self.key)
+        writer = frame.write.bucketBy(self.count, *self.key).sortBy(*self.key).mode("overwrite")
         with _catalog_name(spark) as name, freeing_shuffles(spark):
             writer.saveAsTable(name, "parquet", path=_qualified(spark, path), compression="zstd")
 
     def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         location = _qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+        key = ", ".join(f"`{column}`" for column in self.key)
         with _catalog_name(spark) as name:
             spark.sql(
-                f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({self.key}) "
-                f"SORTED BY ({self.key}) INTO {self.count} BUCKETS LOCATION '{location}'"
+                f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({key}) "
+                f"SORTED BY ({key}) INTO {self.count} BUCKETS LOCATION '{location}'"
             )
             return spark.table(name)
 
