@@ -54,7 +54,7 @@ class SnapshotIndex:
         seals = [self._snapshot(number).read_json(SEAL) for number in self._folder.versions(SEAL)]
         self._seals = [seal for seal in seals if seal]
         fixed = self._seals[0]["buckets"] if self._seals else buckets
-        self._layout = BucketLayout.of(spark, "digest", fixed)
+        self._layout = BucketLayout.of(spark, ["digest"], fixed)
 
     def add(
         self, name: str, batch: DataFrame, id_column: str = "doc_id", text_column: str = "text"
