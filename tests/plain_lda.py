@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import count
 
 import numpy as np
 
@@ -15,7 +16,9 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return np.log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4) - steps
 
 
-def infer(tokens: list[str], model: TopicModel) -> tuple[np.ndarray, np.ndarray]:
+def infer(
+    tokens: list[str], model: TopicModel, max_passes: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """A document's mixture, and its weighted responsibilities as a terms-by-topics matrix."""
     counts = Counter(tokens)
     vocabulary = model.vocabulary
@@ -30,7 +33,7 @@ def infer(tokens: list[str], model: TopicModel) -> tuple[np.ndarray, np.ndarray]
         return x[:, None] * affinity / affinity.sum(axis=1, keepdims=True)
 
     beliefs = np.ones(model.num_topics)
-    while True:
+    for passes in count(1):
         previous, beliefs = beliefs, model.doc_prior + shares(beliefs).sum(axis=0)
-        if np.abs(beliefs - previous).mean() <= 1e-3:
+        if np.abs(beliefs - previous).mean() <= 1e-3 or passes == max_passes:
             return beliefs / beliefs.sum(), shares(beliefs)

@@ -92,6 +92,23 @@ def test_broken_quoting_never_swallows_a_neighbour(spark, tmp_path):
     assert_same_rows(rows, [(None, None), (7, "good")] * len(BROKEN))
 
 
+def test_a_raw_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
+    sound = ['1,"two\n""lines"", and\r\n\nmore",x', '2,in"side', '3,"a"b', '4,""', '"5\n","\n"'] * 20
+    files = {
+        "sound.csv": sound,
+        "to_the_end.csv": ['0,"never closed', *["1,plain"] * 99],
+        "to_the_next_quote.csv": [*sound, '0,"never closed', "1,lost", '2,"quoted"', *sound],
+    }
+    for name, records in files.items():
+        (tmp_path / name).write_text("\n".join(["id,text", *records]), newline="")
+    in_splits = spark.newSession()
+    in_splits.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    assert read_csv_corpus(in_splits, str(tmp_path / "sound.csv")).count() == len(sound)
+    with pytest.raises(ValueError, match="never closed") as refusal:
+        read_csv_corpus(in_splits, str(tmp_path))
+    assert [name in str(refusal.value) for name in files] == [False, True, True]
+
+
 def test_broken_quoting_is_quarantined_and_heavy_quoting_is_not(spark):
     heavy = '1,2,,u,t,"' + 'a""' * 20_000 + '"'
     statuses = validate_records(archive(spark, [*BROKEN, heavy]), RunConfig()).select("status")

@@ -2,12 +2,15 @@
 
 from collections import defaultdict
 from dataclasses import replace
+from datetime import timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests import plain_lda
 from tests.comparing import assert_same_rows, rows_of, run_statement
+from tests.odd_tables import NEW_YEAR, to_arrow
 from topicloom import RunConfig
 from topicloom.functions.dates import utc_date
 from topicloom.jobs.daily_update import apply_daily_updates
@@ -42,6 +45,27 @@ def test_overlapping_batches_out_of_order_then_a_replay(odd, pages, tmp_path):
     assert_same_rows(assignments.compare(0, 3), run_statement("topic_scores_refresh", odd.folder))
 
 
+def test_a_small_batch_opens_only_the_bucket_of_its_page(spark, odd, tmp_path):
+    pages = PageStore(spark, str(tmp_path / "pages"), buckets=16).initialize(odd.table("articles"))
+    statistics = StoredTermStatistics(pages, odd.tokenizer, str(tmp_path / "terms"))
+    assignments = StoredAssignments(pages, odd.current, str(tmp_path / "assignments"))
+    assert statistics.refresh() == assignments.refresh() == 0
+    files = (tmp_path / "pages").glob("snapshots/*/*.parquet")
+    others = [file for file in files if 20 not in pq.read_table(file)["article_id"].to_pylist()]
+    assert len(others) == 15
+    for file in others:
+        file.write_text("Made-up damage, so that opening this file fails.")
+
+    made = NEW_YEAR + timedelta(days=9)
+    edit = to_arrow("article_edits", [(1, 20, "edit", made, made, None, "katabaru " * 20)])
+    pages.merge(spark.createDataFrame(edit))
+    assert statistics.refresh() == assignments.refresh() == 1
+    changed = statistics.compare(0, 1).where("term IN ('katabaru', 'rujukan')")
+    moves = changed.selectExpr("term", "df_after - df_before")
+    assert rows_of(moves) == [("katabaru", 1), ("rujukan", -1)]
+    assert rows_of(assignments.read().where("edit_id = 1").select("article_id")) == [(20,)]
+
+
 def test_daily_updates_equal_the_plain_recurrence_across_restarts(spark, odd, tmp_path):
     edits = odd.table("article_edits")
     days = defaultdict(dict)
@@ -58,7 +82,9 @@ def test_daily_updates_equal_the_plain_recurrence_across_restarts(spark, odd, tm
             expected = replace(expected, masses=expected.masses + moved)
 
     history = ModelHistory(spark, str(tmp_path))
-    for feed in (edits.where(utc_date("received_at") <= sorted(days)[2]), edits, edits):
+    day, third = utc_date("received_at"), sorted(days)[2]
+    part_of_third_day = edits.where((day < third) | (day == third) & (edits.edit_id % 2 == 0))
+    for feed in (part_of_third_day, edits, edits):
         updated = apply_daily_updates(feed, odd.current, 500, history)
     assert (history.latest_version(), updated.notes["steps"]) == (2, step)
     np.testing.assert_allclose(updated.model.masses, expected.masses, rtol=1e-9)

@@ -14,7 +14,7 @@ def scored_frame(spark, mixtures):
     return with_dominant_topic(frame)
 
 
-def assert_within(result, scored, tolerance):
+def assert_within(result, scored, tolerance, share=1.0):
     rows = scored.where("has_signal").select("article_id", "mixture").collect()
     place = {row.article_id: i for i, row in enumerate(rows)}
     roots = np.sqrt([row.mixture for row in rows])
@@ -25,21 +25,40 @@ def assert_within(result, scored, tolerance):
     found = result.collect()
     assert len(found) == len(rows) * min(5, len(rows) - 1)
     assert len({(row.article_id, row.related_id) for row in found}) == len(found)
+    close = []
     for key, rank, other, value in found:
-        assert value == pytest.approx(similarity[place[key], place[other]])
-        assert value >= best[place[key], rank - 1] - tolerance - 1e-9
+        assert abs(value - similarity[place[key], place[other]]) < 1e-9
+        assert value <= best[place[key], rank - 1] + 1e-9
+        close.append(value >= best[place[key], rank - 1] - tolerance - 1e-9)
+    assert np.mean(close) >= share
 
 
 @pytest.mark.parametrize("tolerance", [0.0, 0.02])
-def test_a_deep_tree_with_busy_blocks_and_a_crowd_of_copies(spark, monkeypatch, tolerance):
-    monkeypatch.setattr(neighbours, "TREE_FANOUT", 4)
-    monkeypatch.setattr(neighbours, "LANE_SIZE", 30)
+def test_tiny_blocks_and_a_crowd_of_copies_reach_the_recall_asked_for(spark, tolerance):
     varied = np.random.default_rng(3).dirichlet(np.full(6, 0.3), 300)
     scored = scored_frame(spark, [*varied, *[varied[0]] * 150, np.zeros(6)])
-    result = neighbours.nearest_documents(scored, "article_id", 6, 5, tolerance, block_size=16)
+    result = neighbours.nearest_documents(scored, "article_id", 6, 5, tolerance, 1.0, block_size=60)
     assert_within(result, scored, tolerance)
 
 
+@pytest.mark.parametrize("concentration", [0.05, 0.3])
+def test_four_times_the_documents_cost_four_times_the_comparisons(spark, monkeypatch, concentration):
+    compared, search, costs = spark.sparkContext.accumulator(0), neighbours._search, []
+
+    def counting(queries, block, *settings):
+        compared.add(len(queries) * len(block))
+        return search(queries, block, *settings)
+
+    monkeypatch.setattr(neighbours, "_search", counting)
+    for size in (1_500, 6_000):
+        mixtures = np.random.default_rng(size).dirichlet(np.full(20, concentration), size)
+        scored, compared.value = scored_frame(spark, mixtures), 0
+        result = neighbours.nearest_documents(scored, "article_id", 20, block_size=500)
+        assert_within(result, scored, 0.02, share=0.95)
+        costs.append(compared.value)
+    assert costs[1] < 4.8 * costs[0]
+
+
 def test_fewer_documents_than_neighbours(spark):
     scored = scored_frame(spark, [[1, 0], [0, 1], [0.5, 0.5]])
     assert_within(neighbours.nearest_documents(scored, "article_id", 2), scored, 0.0)
@@ -50,4 +69,4 @@ def test_no_signal_gives_no_rows(spark):
 
 
 def test_related_articles_of_the_sample(spark, sample):
-    assert_within(related_articles(spark, sample.folder), sample.scored(), 0.02)
+    assert_within(related_articles(spark, sample.folder), sample.scored(), 0.02, share=0.97)

@@ -1,7 +1,10 @@
 """The shapes of the physical plans that matter at scale."""
 
 import re
+from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +70,26 @@ def test_reading_merged_pages_does_not_shuffle_the_snapshot(spark, plan, odd, tm
     assert "BroadcastHashJoin LeftAnti" in plan(pages.pages())
 
 
+def test_without_broadcasts_the_snapshot_stays_in_place(spark, plan, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(bounds, "MAX_BROADCAST_ROWS", 0)
+    data = replace(odd, spark=spark.newSession())
+    data.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    pages = PageStore(data.spark, str(tmp_path)).initialize(data.table("articles"))
+    pages.merge(data.table("article_edits"))
+    # Spark reads a table by buckets only where no shuffle lies between the scan and its join.
+    for text in (plan(pages.pages()), plan(pages.replaced(0, 1))):
+        assert "Bucketed: true" in text and not re.search("Bucketed: false|BroadcastEx", text)
+
+
+@pytest.mark.parametrize("query", [terms.idf_weights, terms.vocabulary_max_df])
+def test_counting_the_corpus_stores_only_term_statistics(spark, odd, query):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    query(spark, odd.folder)
+    written = set(shared.rglob("part-*")) - before
+    assert {tuple(pq.read_schema(file).names) for file in written} == {("term", "tf", "df")}
+
+
 def test_a_shuffle_join_takes_over_beyond_the_broadcast_limit(spark, plan, odd, monkeypatch):
     monkeypatch.setattr(bounds, "MAX_BROADCAST_ROWS", 3)
     session = spark.newSession()

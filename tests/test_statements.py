@@ -11,11 +11,15 @@ from topicloom.queries import sql
 # Those that have rows even without texts, or that write and read back an empty result.
 ON_EMPTY_INPUT = [
     "corpus_funnel",
+    "corpus_phrases",
     "corpus_to_features",
     "csv_dump_ingest",
     "dominant_topic",
+    "edit_topic_shift",
+    "idf_weights",
     "run_summary",
     "saved_model_scores",
+    "stream_dump_tokenize",
     "stream_edit_funnel",
     "stream_topic_scoring",
     "term_stats_incremental",

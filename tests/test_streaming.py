@@ -102,11 +102,12 @@ def test_online_training_learns_each_edit_once_despite_a_crash(spark, odd, tmp_p
     model = initial_model(odd.current.model.vocabulary, config)
     start = ModelBundle(model, Tokenizer(odd.tokenizer.stop_words, config))
     landing = Landing(spark, tmp_path)
-    sink = TrainingSink(landing.stream, str(tmp_path / "sink"), start, step_edits=5, max_steps=2)
+    sink = TrainingSink(landing.stream, str(tmp_path / "sink"), start, steps_per_batch=2)
     run_with_a_crash(sink, landing, monkeypatch, ModelHistory, "publish")
 
     edits = usable_edits(distinct_edits(odd.table("article_edits")), odd.tokenizer)
     assert sink.history.latest_version() == PARTS
-    assert sink.current().notes == {"batch_id": 2, "steps": 2 * PARTS, "edits": edits.count()}
+    progress = {"batch_id": 2, "steps": 2 * PARTS, "edits": edits.count()}
+    assert sink.current().notes == progress | {"steps_per_batch": 2}
     before, after = evaluate(edits, {0: model, 1: sink.current().model}, "age").collect()
     assert after.log_perplexity < before.log_perplexity

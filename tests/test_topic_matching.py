@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from topicloom.operators.topic_matching import keep_topic_numbers, nearest_topics, topic_lineage
@@ -31,10 +32,20 @@ def test_lineage_names_each_kind_of_event(spark):
         (2022, "continuation", 3, 0),
         (2022, "birth", 4, None),
         (2022, "death", None, 4),
+        *((year, "dormant", 5, None) for year in years),
     ]
     assert_same_rows(lineage.select("year", "event", "topic_id", "previous_topic_id"), expected)
 
 
+def test_many_even_topics_all_continue_and_one_that_fades_is_only_flagged(spark):
+    letters = [chr(0x4E00 + topic) for topic in range(80)]
+    terms = term_table(spark, "year", {1: letters, 2: letters})
+    fading = F.transform("masses", lambda m, i: F.when(i == 0, m * 0.4 / F.col("year")).otherwise(m))
+    lineage = topic_lineage(terms.withColumn("masses", fading), "year", 1).where("year = 2")
+    expected = [(topic, "continuation", topic == 0) for topic in range(80)]
+    assert_same_rows(lineage.select("topic_id", "event", "is_faint"), expected)
+
+
 def test_ties_and_models_without_shared_words_match_the_first_topic(spark):
     models = {"own": ["ab", "bc"], "twins": ["z", "ab", "ab"], "foreign": ["x", "y"]}
     nearest = nearest_topics(term_table(spark, "model_name", models), "own", per_topic=2)

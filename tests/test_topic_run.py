@@ -3,14 +3,19 @@
 import json
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from topicloom import RunConfig, cli
 from topicloom.jobs import topic_run
+from topicloom.operators.corpus import number_copies
 from topicloom.queries.inputs import Encyclopedia
+from topicloom.sources.csv_corpus import DUMP_SCHEMA, restore_dump_files
 from topicloom.sources.exports import read_topics_csv
+from topicloom.sources.files import Folder
+from topicloom.sources.stop_words import count_entries, read_stop_list_files
 
 SETTINGS = {"num_topics": 3, "max_iterations": 2, "subsampling_rate": 0.8, "terms_per_topic": 4}
 
@@ -35,7 +40,8 @@ def test_training_and_scoring_from_the_command_line(spark, odd, command, tmp_pat
     metrics = json.loads((output / "metrics.json").read_text("utf-8"))
     nested = json.loads((output / "topics.json").read_text("utf-8"))
     assert nested["metadata"].pop("timestamp") and nested["metadata"] == metrics
-    assert metrics["training_time"] > 0 > metrics["log_likelihood"]
+    assert metrics["total_time"] > metrics["training_time"] > 0 > metrics["log_likelihood"]
+    assert [metrics["config"][name] for name in ("input_path", "output_dir")] == [dump, str(output)]
     loaded, right_length, kept = metrics["row_counts"].values()
     assert odd.table("dump_records").where("raw_record != ''").count() == loaded
     assert loaded > right_length > kept == metrics["num_docs"]
@@ -61,6 +67,50 @@ def test_training_and_scoring_from_the_command_line(spark, odd, command, tmp_pat
     )
 
 
+def test_stop_lists_load_by_either_name_and_a_missing_one_stops_the_run(spark, command, tmp_path):
+    files = {"indonesian": b"yang\r\ndi\r yang\n\nyang", "en.txt": b"the\n", "dutch": b"de\n", "fr": b""}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    languages = ("id", "english", "fr")
+    entries = count_entries(read_stop_list_files(spark, str(tmp_path), languages), languages)
+    expected = [("id", "yang", 2), ("id", "di", 1), ("id", " yang", 1), ("english", "the", 1)]
+    assert_same_rows(entries, expected)
+
+    (tmp_path / "config.json").write_text(json.dumps({"stop_languages": ["id", "german"]}))
+    with pytest.raises(FileNotFoundError, match="german"):
+        command("train", "in", "out", "--config", tmp_path / "config.json", "--stop-words", tmp_path)
+
+
+def test_a_csv_run_learns_the_same_model_from_any_layout(spark, quick, tmp_path):
+    records = quick.table("dump_records")
+    records = records.union(records.where("record_id < 9")).union(records.where("record_id < 4"))
+    models = []
+    for files in (1, 7):
+        source = Folder(spark, tmp_path / f"dump-{files}")
+        restore_dump_files(records.repartition(files), source.path, DUMP_SCHEMA.names)
+        run = topic_run.TopicRun.from_csv(source, quick.tokenizer, str(tmp_path / f"run-{files}"))
+        models.append(run.model.masses)
+    np.testing.assert_allclose(*models, rtol=1e-7)
+
+
+def test_copies_are_numbered_without_gaps(spark):
+    documents = spark.range(3_000).withColumn("content", F.least(F.col("id"), F.lit(10)))
+    numbered = number_copies(documents, "id", "content").select("content", "copy")
+    assert_same_rows(numbered, [(min(i, 10), max(i - 10, 0)) for i in range(3_000)])
+
+
+def test_an_edit_that_keeps_the_size_of_a_file_ends_the_reuse(spark, quick, tmp_path):
+    def tokens():
+        source, output = Folder(spark, tmp_path / "in"), str(tmp_path / "run")
+        return topic_run.TopicRun.from_csv(source, quick.tokenizer, output, resume=True).tokens
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("text\n" + "kota " * 30)
+    assert [tokens().reused, tokens().reused] == [False, True]
+    (tmp_path / "in" / "a.csv").write_text("text\n" + "desa " * 30)
+    assert tokens().rows.first().tokens == ["desa"] * 30
+
+
 def test_listing_and_running_queries_from_the_command_line(spark, odd, command, tmp_path, capsys):
     command("list")
     assert "lda_topics: The 20 topics" in capsys.readouterr().out

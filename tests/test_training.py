@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import plain_lda
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import THEMES
 from topicloom import RunConfig
@@ -60,6 +61,21 @@ def test_a_model_depends_on_neither_layout_nor_company(planted, monkeypatch):
     np.testing.assert_allclose(together.doc_prior, alone.doc_prior, rtol=1e-7)
 
 
+def test_a_step_from_the_flat_start_lets_slow_documents_settle(spark, sample):
+    documents = sample.corpus().orderBy("article_id").limit(6)
+    config = RunConfig(min_df=1, max_iterations=1, subsampling_rate=1.0)
+    corpus = PreparedCorpus.fit(documents, config, "article_id")
+    start, texts = training.initial_model(corpus.vocabulary, config), corpus.documents.collect()
+
+    def plain_step(max_passes):
+        counts = sum(plain_lda.infer(row.tokens, start, max_passes)[1] for row in texts)
+        return start.masses + config.step_size(1) * (start.term_prior + counts - start.masses)
+
+    masses = training.train(corpus, config).masses
+    np.testing.assert_allclose(masses, plain_step(None), rtol=1e-7)
+    assert not np.allclose(masses, plain_step(100), rtol=1e-3)
+
+
 def test_a_trace_scores_the_models_that_shorter_runs_give(planted):
     trace = model_selection.convergence_trace(planted, QUICK, [2, 6])
     early, late = trace.orderBy("iterations").collect()

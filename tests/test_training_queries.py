@@ -1,12 +1,22 @@
 """The ready-made queries that train: what must hold of their results, whatever topics they find."""
 
 import math
+import random
 from collections import defaultdict
+from itertools import combinations
+from statistics import median
 
 import pytest
 
 from tests.comparing import assert_same_rows, run_statement
+from tests.odd_tables import NEW_YEAR, odd_rows, write_tables
+from topicloom.operators.edits import usable_edits
+from topicloom.operators.inference import document_fit, evaluate
+from topicloom.operators.topics import top_terms
+from topicloom.operators.training import initial_model
 from topicloom.queries import maintenance, runs, streams, training
+from topicloom.queries.inputs import Encyclopedia
+from topicloom.sources.model_store import ModelHistory, load_model
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +29,29 @@ def feature_sums(odd_tables):
     return {article_id: (len(own), math.fsum(own)) for article_id, own in values.items()}
 
 
+@pytest.fixture(scope="module")
+def weights(sample_tables):
+    """The TF-IDF values of the sample according to SQL."""
+    return run_statement("tfidf", sample_tables).to_pylist()
+
+
+def masses_of(model):
+    terms = model.vocabulary.terms.to_pylist()
+    by_term = zip(terms, model.masses.tolist(), strict=True)
+    return [(topic, term, mass) for term, masses in by_term for topic, mass in enumerate(masses)]
+
+
+def fits_edits_better(data, model, other):
+    edits = usable_edits(data.texts("article_edits"), data.tokenizer)
+    fits = (document_fit(edits, one, "edit_id") for one in (model, other))
+    first, second = (fit.groupBy().sum("log_likelihood").first()[0] for fit in fits)
+    return first > second
+
+
+def assert_scores(rows, mass):
+    assert all(0 < row.log_perplexity == pytest.approx(-row.log_likelihood / mass) for row in rows)
+
+
 def assert_ranked(rows, num_topics, per_topic):
     topics = defaultdict(list)
     for row in sorted(rows, key=lambda row: row.rank):
@@ -85,17 +118,137 @@ def test_each_category_with_a_vocabulary_gets_subtopics(spark, odd_tables):
 def test_every_topic_of_the_first_year_has_a_fate_in_the_next(spark, odd_tables):
     rows = training.topic_evolution_by_year(spark, odd_tables).collect()
     first = {row.topic_id for row in rows if row.year == 2023 and row.event == "initial"}
-    fates = {row.previous_topic_id for row in rows if row.year == 2024 and row.event != "birth"}
+    fates = {row.previous_topic_id for row in rows if row.year == 2024 and row.was_faint is False}
     assert first and first == fates
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        maintenance.model_daily_update,
-        maintenance.drift_triggered_retrain,
-        streams.stream_online_training,
-    ],
-)
-def test_without_edits_a_model_stays_as_it_is(spark, empty_tables, query):
-    assert {row.topic_id for row in query(spark, empty_tables).collect()} == set(range(20))
+def test_changes_planted_in_texts_are_found(spark, tmp_path):
+    """Each letter stands for ten made-up words. M and N grow together, and PQ falls apart."""
+    generator, articles = random.Random(0), []
+    for year, themes in {2023: "s d m n pq", 2024: "s b mn p q"}.items():
+        for theme in themes.split() * 50:
+            words = [letter * 3 + ending for letter in theme for ending in "abcdefghij"]
+            text, made = " ".join(generator.choices(words, k=30)), NEW_YEAR.replace(year=year)
+            articles.append((len(articles), None, None, text, None, None, None, made, made))
+    folder = write_tables(tmp_path, odd_rows() | {"articles": articles})
+
+    def letters(terms):
+        return "".join(sorted({term[0] for term in (terms or "").split()}))
+
+    rows = training.topic_evolution_by_year(spark, folder).where("year = 2024").collect()
+    found = [(r.event, letters(r.previous_terms), letters(r.terms)) for r in rows if not r.is_faint]
+    assert sorted(found) == [
+        ("birth", "", "b"),
+        ("continuation", "s", "s"),
+        ("death", "d", ""),
+        ("merge", "m", "mn"),
+        ("merge", "n", "mn"),
+        ("split", "pq", "p"),
+        ("split", "pq", "q"),
+    ]
+
+
+def test_the_sample_has_varied_topics_whose_terms_occur_together(spark, sample_tables, weights):
+    rows = training.lda_topics(spark, sample_tables).collect()
+    assert_ranked(rows, 20, 15)
+    holders, num_docs = defaultdict(set), run_statement("min_token_filter", sample_tables).num_rows
+    for entry in weights:
+        holders[entry["term"]].add(entry["article_id"])
+    pairs = [(a.term, b.term) for a, b in combinations(rows, 2) if a.topic_id == b.topic_id]
+    above_chance = sum(
+        len(holders[a] & holders[b]) * num_docs > len(holders[a]) * len(holders[b]) for a, b in pairs
+    )
+    assert len({row.term for row in rows}) >= 120 and above_chance > 0.55 * len(pairs)
+
+
+def test_the_sweep_scores_three_sizes_on_the_held_out_fifth(spark, sample_tables):
+    rows = training.heldout_topic_count_sweep(spark, sample_tables).collect()
+    ids = run_statement("min_token_filter", sample_tables)["article_id"].to_pylist()
+    held_out = sum(article_id % 5 == 0 for article_id in ids)
+    assert sorted(row[:3] for row in rows) == [(k, len(ids) - held_out, held_out) for k in (10, 20, 40)]
+    assert len({(row.vocab_size, row.heldout_mass) for row in rows}) == 1
+    assert_scores(rows, rows[0].heldout_mass)
+    assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.log_likelihood)]
+
+
+def test_the_best_restart_is_the_model_that_is_saved(spark, sample, weights, tmp_path):
+    rows = training.lda_best_of_restarts(spark, sample.folder, str(tmp_path)).collect()
+    assert sorted(row.seed for row in rows) == [42, 43, 44]
+    assert_scores(rows, sum(entry["tfidf"] for entry in weights))
+    best = max(rows, key=lambda row: row.log_likelihood)
+    assert all(row.is_best == (row is best) == (row.stability == 1) for row in rows)
+    saved = load_model(spark, str(tmp_path / "model"))
+    rescored = evaluate(sample.corpus(), {"saved": saved.model}, "model").first()
+    assert saved.tokenizer.config.seed == best.seed
+    assert rescored.log_likelihood == pytest.approx(best.log_likelihood)
+    assert all(row.log_perplexity < math.log(len(saved.model.vocabulary)) for row in rows)
+
+
+def test_the_fit_improves_along_the_trace(spark, sample_tables, weights):
+    rows = sorted(training.lda_convergence_trace(spark, sample_tables).collect())
+    assert [row.iterations for row in rows] == [5, 10, 25, 50]
+    assert_scores(rows, sum(entry["tfidf"] for entry in weights))
+    assert rows[-1].log_perplexity < rows[0].log_perplexity
+    assert all(1 <= row.n_live_topics <= 20 for row in rows)
+
+
+def test_daily_updates_fit_the_edits_better_and_are_saved(spark, sample, tmp_path):
+    masses = maintenance.model_daily_update(spark, sample.folder, str(tmp_path))
+    updated = load_model(spark, str(tmp_path / "model")).model
+    assert_same_rows(masses, masses_of(updated))
+    assert fits_edits_better(sample, updated, sample.current.model)
+    assert updated.vocabulary.terms == sample.current.model.vocabulary.terms
+
+
+def test_a_drifted_model_is_replaced_and_all_pages_are_rescored(spark, sample_tables):
+    rows = maintenance.drift_triggered_retrain(spark, sample_tables).collect()
+    assert sorted(row[:3] for row in rows) == [(topic, "promoted", 2) for topic in range(20)]
+    assert rows[0].retrained_drift < rows[0].drift
+    assert median(row.similarity_to_previous for row in rows) > 0.8
+    after = run_statement("topic_scores_refresh", sample_tables)["new_topic"]
+    assert sum(row.n_articles for row in rows) == len(after) - after.null_count
+
+
+def test_online_training_publishes_a_model_that_has_learned(spark, sample, tmp_path):
+    rows = streams.stream_online_training(spark, sample.folder, str(tmp_path)).collect()
+    assert_ranked(rows, 20, 15)
+    usable = run_statement("stream_topic_scoring", sample.folder).num_rows
+    assert {row[:3] for row in rows} == {(1, 16, usable)}
+    learned = ModelHistory(spark, str(tmp_path / "training" / "models")).latest().model
+    assert fits_edits_better(sample, learned, initial_model(learned.vocabulary, sample.config))
+    assert_same_rows(streams.stream_online_training(spark, sample.folder, str(tmp_path)), rows)
+
+
+def test_each_config_is_run_or_logged_with_its_reason(spark, tmp_path):
+    folder = write_tables(tmp_path, odd_rows())
+    log = {row.config_name: row for row in runs.configured_runs(spark, folder, folder).collect()}
+    for summary in run_statement("run_summary", folder).to_pylist():
+        row = log[summary["config_name"]]
+        if not summary["num_terms"]:
+            assert row[1:] == ("failed" if summary["valid"] else "invalid", *[None] * 9)
+            continue
+        assert row[1:4] == ("done", summary["num_docs"], summary["num_terms"])
+        assert 0 < row.training_seconds < row.total_seconds and row.log_perplexity > 0
+        assert row.input_path == f"{folder}/articles.parquet"
+        assert load_model(spark, f"{row.output_dir}/model").model.num_topics == summary["num_topics"]
+    assert (log["standard"].n_topic_rows, log["capped"].n_topic_rows) == (300, 2)
+    (entry,) = tmp_path.glob("configs/log/crossed-*.json")
+    assert "min_text_length exceeds" in entry.read_text()
+
+    write_tables(tmp_path, {"run_configs": [("crossed", 4, 500, 1, 2, 1, 5, 1, 0.1, 9)]})
+    (mended,) = runs.configured_runs(spark, folder, folder).collect()
+    assert (mended.status, mended.n_topic_rows) == ("done", 10) and "done" in entry.read_text()
+
+
+def test_without_edits_a_model_stays_as_it_is(spark, empty_tables):
+    data = Encyclopedia(spark, empty_tables)
+    model = data.current.model
+    assert_same_rows(maintenance.model_daily_update(spark, empty_tables), masses_of(model))
+
+    report = maintenance.drift_triggered_retrain(spark, empty_tables)
+    unchanged = [(topic, "fresh", 1.0) for topic in range(20)]
+    assert_same_rows(report.select("topic_id", "action", "similarity_to_previous"), unchanged)
+
+    start = top_terms(initial_model(model.vocabulary, data.config).to_frame(spark), 15)
+    untrained = [(0, 0, 0, *row) for row in start.drop("term_id").collect()]
+    assert_same_rows(streams.stream_online_training(spark, empty_tables), untrained)

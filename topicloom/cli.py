@@ -60,7 +60,7 @@ def _train(arguments: argparse.Namespace) -> None:
     config = RunConfig.from_dict(settings)
     spark = build_session()
     stop_lists = (
-        read_stop_list_files(spark, arguments.stop_words)
+        read_stop_list_files(spark, arguments.stop_words, config.stop_languages)
         if arguments.stop_words
         else bundled_stop_lists(spark, config.stop_languages)
     )
@@ -86,7 +86,8 @@ def _score(arguments: argparse.Namespace) -> None:
 def _input_schema(spark: SparkSession, arguments: argparse.Namespace) -> StructType | None:
     if not arguments.infer_types:
         return None
-    return infer_schema(read_csv_corpus(spark, arguments.input, None, not arguments.single_line))
+    multi_line = not arguments.single_line
+    return infer_schema(read_csv_corpus(spark, arguments.input, None, multi_line, False))
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -122,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
 
     train = commands.add_parser("train", parents=[csv_job], help="run the whole topic job")
     train.add_argument("--config", type=Path, help="JSON file of RunConfig settings")
-    train.add_argument("--stop-words", help="folder of lists named like id.txt, a word per line")
+    train.add_argument("--stop-words", help="folder of lists named like id.txt or indonesian")
     train.add_argument("--resume", action="store_true", help="reuse the finished stages in output")
     train.set_defaults(command=_train)
 

@@ -17,6 +17,13 @@ SMALLEST_SETTINGS = {
     "vocab_size": 1,
 }
 OPTIONAL_SETTINGS = ("vocab_size", "max_df")
+CORPUS_SETTINGS = (
+    "min_text_length",
+    "max_text_length",
+    "min_token_length",
+    "max_token_length",
+    "min_tokens",
+)
 
 
 @dataclass(frozen=True)
@@ -36,7 +43,6 @@ class RunConfig:
         num_topics: Topics to learn. Both Dirichlet priors start at one over this number.
         max_iterations: Mini-batches to learn from.
         subsampling_rate: A document's chance of being in any one mini-batch.
-        min_batch_size: Raises that chance for small corpora, to this many documents per batch.
         learning_offset, learning_decay: Step ``t`` has the size ``(offset + t) ** -decay``.
         learn_doc_prior: Whether training also fits the prior of the document mixtures.
         seed: Fixes the starting topics and the mini-batches.
@@ -59,7 +65,6 @@ class RunConfig:
     num_topics: int = 20
     max_iterations: int = 25
     subsampling_rate: float = 0.05
-    min_batch_size: int = 0
     learning_offset: float = 1024.0
     learning_decay: float = 0.51
     learn_doc_prior: bool = True

@@ -7,13 +7,15 @@ so ``kota<br>desa`` becomes one word, and a URL inside a tag may swallow the tag
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topicloom.config import RunConfig
+from topicloom.config import CORPUS_SETTINGS, RunConfig
 
 # Spelt out because Java's \s and \w are ASCII-only, and their Unicode variants differ from these.
 WHITE_SPACE = r"\t-\r\x1c-\x1f\x{85}\p{Z}"
@@ -129,6 +131,11 @@ class Tokenizer:
                  ELSE 'kept' END"""
         return F.call_function("transform", cleaned_words, F.expr(f"word -> {outcome}"))
 
+    def digest(self) -> str:
+        """A checksum of all that decides which documents enter a corpus, and their tokens."""
+        settings = [getattr(self.config, name) for name in CORPUS_SETTINGS]
+        return hashlib.sha256(json.dumps([settings, sorted(self.stop_words)]).encode()).hexdigest()
+
     def _words_of_token_length(self, text: Column | str, condition: str) -> Column:
         longest = self.config.max_token_length
         # Counting bytes is free, and it spares nearly all words the count of their code points.

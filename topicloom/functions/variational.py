@@ -70,7 +70,7 @@ class Topics(TypedDict):
 class Posterior:
     """The fitted topic beliefs of some documents, and the quantities that follow from them."""
 
-    def __init__(self, bags: Bags, topics: Topics, max_passes: float = math.inf) -> None:
+    def __init__(self, bags: Bags, topics: Topics) -> None:
         log_affinity = digamma(topics["masses"][bags.terms]) - digamma(topics["total_masses"])
         # Dividing a term's affinities by their largest changes none of its responsibilities.
         self._log_scale = log_affinity.max(axis=1)
@@ -78,7 +78,7 @@ class Posterior:
         self._prior = topics["doc_prior"]
         self.bags = bags
         self.has_signal = bags.sum_by_document(bags.weights) > 0
-        self.concentration = _fit_concentration(bags, self._affinity, self._prior, max_passes)
+        self.concentration = _fit_concentration(bags, self._affinity, self._prior)
 
     def mixtures(self) -> np.ndarray:
         """Documents by topics; all zeros for a document without a positive feature."""
@@ -111,9 +111,7 @@ def _pull(concentration: np.ndarray) -> np.ndarray:
     return np.exp(digamma(concentration)) + SMALLEST_FACTOR
 
 
-def _fit_concentration(
-    bags: Bags, term_affinity: np.ndarray, prior: np.ndarray, max_passes: float
-) -> np.ndarray:
+def _fit_concentration(bags: Bags, term_affinity: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Iterate each document's Dirichlet parameters from 1 until they move by at most TOLERANCE.
 
     Documents are cut into tiles of equal width, so one batched matrix product serves documents of
@@ -125,17 +123,15 @@ def _fit_concentration(
     documents = np.flatnonzero(tiles)
     tiles = tiles[documents]
     current = np.ones((len(documents), len(prior)))
-    passes = 0
     while len(documents):
         first_tiles = np.cumsum(tiles) - tiles
         moving = np.ones(len(documents), dtype=bool)
         while np.count_nonzero(moving) > 0.7 * len(documents):
-            passes += 1
             pull = _pull(current)
             totals = affinity @ np.repeat(pull, tiles, axis=0)[:, :, None]
             votes = (tile_weights / totals[:, :, 0])[:, None, :] @ affinity
             updated = prior + pull * np.add.reduceat(votes[:, 0], first_tiles)
-            goes_on = (np.abs(updated - current).mean(axis=1) > TOLERANCE) & (passes < max_passes)
+            goes_on = np.abs(updated - current).mean(axis=1) > TOLERANCE
             settled = moving & ~goes_on
             result[documents[settled]] = updated[settled]
             moving &= goes_on

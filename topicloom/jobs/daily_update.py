@@ -30,12 +30,14 @@ def apply_daily_updates(
     """Learn from each UTC day of ``received_at`` that the history has not seen, in order.
 
     Only the topic masses move; vocabulary, IDF weights and priors stay. Each day's usable edits
-    with signal stand in for a corpus of ``corpus_size`` documents. The last day applied is saved
-    with the model, after every ``save_every`` days and at the end, so a restart continues from
-    there. Pass whole days: edits for a day that is already applied are ignored.
+    with signal stand in for a corpus of ``corpus_size`` documents.
+
+    A day is closed once a later one has edits. Only closed days enter the history, after every
+    ``save_every`` days and after the last. The newest day may still grow, so each call learns it
+    afresh, from the last closed day.
 
     Returns:
-        The latest model, which is ``original`` if no day was ever applied.
+        The model after the newest day, which is ``original`` if there is no day at all.
     """
     bundle = history.latest() or replace(original, notes={})
     config = replace(bundle.tokenizer.config, learn_doc_prior=False)
@@ -52,7 +54,7 @@ def apply_daily_updates(
             model = online_step(bundle.model, learned, corpus_size / learned.num_docs, config, step)
             notes = {"steps": step, "last_day": row.day.isoformat()}
             bundle = replace(bundle, model=model, notes=notes)
-            if step % save_every == 0 or row is days[-1]:
+            if row is not days[-1] and (step % save_every == 0 or row is days[-2]):
                 history.publish(bundle)
     return bundle
 

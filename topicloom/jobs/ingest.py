@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections import defaultdict
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,8 @@ from pyspark.sql import types as T
 
 from topicloom.config import RunConfig
 from topicloom.functions.csv_fields import field_count, is_single_record, parse_field
-from topicloom.plans.actions import run_concurrently
-from topicloom.plans.storage import materialize
 from topicloom.sources.csv_corpus import DUMP_SCHEMA, split_records
+from topicloom.sources.files import SUCCESS, Folder
 
 ORIGIN = T.StructType().add("record_id", T.LongType()).add("file_name", T.StringType())
 TABLE_SCHEMAS = {
@@ -46,31 +46,39 @@ def validate_records(records: DataFrame, config: RunConfig) -> DataFrame:
 class DumpLoader:
     """The ``corpus`` and ``quarantine`` tables under one folder, with a partition per file.
 
-    A load replaces the partitions of the files that it brings and leaves the others, so loading a
-    file again, also after a stop, doubles nothing. A name is taken to stand for fixed content: a
-    corrected file needs a new one.
+    Each load is one write to a numbered folder, and counts once that has finished. Both tables show
+    a file as its latest load left it. So loading it again, also corrected or after a stop, replaces
+    all of its rows at once. Superseded partitions can be left to a retention policy.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._folder = folder
+        self._folder = Folder(spark, folder)
 
     def load(self, records: DataFrame, config: RunConfig) -> None:
         """Validate the records of whole files, and write each to one of the two tables."""
         accepted = F.col("status") == "accepted"
-        judged = validate_records(records, config)
-        rejected_record = F.when(~accepted, F.col("raw_record"))
-        judged = materialize(judged.withColumn("raw_record", rejected_record))
-        run_concurrently(
-            self._spark,
-            partial(self._write, "corpus", judged.where(accepted)),
-            partial(self._write, "quarantine", judged.where(~accepted)),
-        )
+        columns = {name: F.when(accepted, F.col(name)) for name in DUMP_SCHEMA.names}
+        columns["raw_record"] = F.when(~accepted, F.col("raw_record"))
+        columns["table"] = F.when(accepted, "corpus").otherwise("quarantine")
+        # Not every file name would survive as a folder name, so partitions are named by a hash.
+        columns["file_key"] = F.md5("file_name")
+        judged = validate_records(records, config).withColumns(columns).drop("n_fields")
+        target = self._folder / f"version={max(self._folder.versions(SUCCESS), default=0) + 1}"
+        writer = judged.write.option("partitionOverwriteMode", "static")
+        writer.parquet(target.path, mode="overwrite", partitionBy=["file_key", "table"])
+        target.mark_finished()
 
     def read(self, table: str) -> DataFrame:
         """The table 'corpus' or 'quarantine'."""
-        stored = self._spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self._folder}/{table}")
-        return stored.drop("file_key")
+        latest = {}
+        for version in self._folder.versions(SUCCESS):
+            loaded = defaultdict(list)
+            for path in self._folder.glob(f"version={version}/file_key=*/table=*"):
+                loaded[path.split("/")[1]].append(f"{self._folder.path}/{path}")
+            latest |= loaded
+        paths = [path for path in chain(*latest.values()) if path.endswith(f"={table}")]
+        return self._spark.read.schema(TABLE_SCHEMAS[table]).parquet(*paths)
 
     def report(self) -> DataFrame:
         """Per ``file_name`` and ``status``, the stored ``n_records`` and ``first_record_id``."""
@@ -81,12 +89,3 @@ class DumpLoader:
             .groupBy("file_name", "status")
             .agg(F.count("*").alias("n_records"), F.min("record_id").alias("first_record_id"))
         )
-
-    def _write(self, table: str, rows: DataFrame) -> None:
-        # Not every file name would survive as a folder name, so partitions are named by a hash.
-        file_key = F.concat(F.lit("md5-"), F.md5("file_name")).alias("file_key")
-        (
-            rows.select(*TABLE_SCHEMAS[table].names, file_key)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(f"{self._folder}/{table}", mode="overwrite", partitionBy="file_key")
-        )

@@ -20,9 +20,9 @@ class PageStore:
     change the outcome.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
         self.spark = spark
-        self._table = KeyedTable(spark, path, PAGE_SCHEMA, ["article_id"])
+        self._table = KeyedTable(spark, path, PAGE_SCHEMA, ["article_id"], buckets)
 
     def initialize(self, articles: DataFrame) -> PageStore:
         """Store a snapshot as the first version, unless the table exists already."""
@@ -41,7 +41,7 @@ class PageStore:
     def merge(self, edits: DataFrame) -> None:
         """Apply each page's latest edit in a batch, if it is newer than what is stored.
 
-        Only the applied edits are written, and of the stored pages only keys and times are read.
+        Only the applied edits are written, and only the keys and times in their buckets are read.
         """
         stored = self._table.lookup(edits).select(
             "article_id", "updated_at", F.col("edit_id").alias("stored_edit_id")

@@ -1,7 +1,8 @@
 """Tables derived from the page store, brought up to date from the edited pages alone.
 
 A derived table carries the number of the page-store version that it reflects. Catching up is one
-commit under the new number, so a crash or a replay can never apply a change twice.
+commit under the new number, so a crash or a replay can never apply a change twice. Each tokenizer
+and model has a table of its own, so a change of either starts afresh instead of mixing results.
 """
 
 from __future__ import annotations
@@ -14,28 +15,36 @@ from topicloom.jobs.pages import PageStore
 from topicloom.jobs.scoring import score_documents
 from topicloom.operators.corpus import screen, select_corpus
 from topicloom.operators.inference import score
-from topicloom.operators.vocabulary import inverse_document_frequency, term_frequencies
+from topicloom.operators.vocabulary import (
+    EVERY_DOCUMENT,
+    inverse_document_frequency,
+    term_frequencies,
+    with_size_term,
+)
 from topicloom.plans.layout import distribute, spread
 from topicloom.plans.storage import materialize
 from topicloom.sources.keyed_table import KeyedTable
 from topicloom.sources.model_store import ModelBundle
 
-# No token is empty. Counting the empty term once per page keeps the corpus size as its df, so the
-# size changes in the same commit as the counts.
-EVERY_PAGE = ""
-
 
 class StoredTermStatistics:
     """``tf`` and ``df`` of every term in the corpus of a page store."""
 
+    SCHEMA = "term string, tf bigint, df bigint"
+
     def __init__(self, pages: PageStore, tokenizer: Tokenizer, path: str) -> None:
         self._pages = pages
         self._tokenizer = tokenizer
-        self._table = KeyedTable(pages.spark, path, "term string, tf bigint, df bigint", ["term"])
+        own_path = f"{path}/tokenizer-{tokenizer.digest()}"
+        self._table = KeyedTable(pages.spark, own_path, self.SCHEMA, ["term"])
 
-    def refresh(self) -> int:
-        """Count everything on the first call, later only the edited pages. Returns the version."""
-        known, current = self._table.version(), self._pages.version()
+    def refresh(self, version: int | None = None) -> int:
+        """Catch up with a version of the pages, by default the latest, and return its number.
+
+        The first call counts everything, and later ones only the edited pages.
+        """
+        known = self._table.version()
+        current = self._pages.version() if version is None else version
         if known is None:
             everything = spread(self._pages.pages(current)).withColumn("sign", F.lit(1))
             self._table.write_snapshot(current, self._count(everything))
@@ -55,14 +64,14 @@ class StoredTermStatistics:
     def read(self, version: int | None = None) -> DataFrame:
         """``term``, ``tf``, ``df`` and ``idf``, which is null for a term under ``min_df``."""
         rows = self._table.read(version)
-        size = rows.where(F.col("term") == EVERY_PAGE).first()
+        size = rows.where(F.col("term") == EVERY_DOCUMENT).first()
         idf = inverse_document_frequency(F.col("df"), size.df if size else 0)
         common = F.col("df") >= self._tokenizer.config.min_df
-        return rows.where(F.col("term") != EVERY_PAGE).withColumn("idf", F.when(common, idf))
+        return rows.where(F.col("term") != EVERY_DOCUMENT).withColumn("idf", F.when(common, idf))
 
     def compare(self, before: int, after: int) -> DataFrame:
         """The counts of two versions side by side, 0 where a term is absent, and the later idf."""
-        earlier = self._table.read(before).where(F.col("term") != EVERY_PAGE)
+        earlier = self._table.read(before).where(F.col("term") != EVERY_DOCUMENT)
         later = self.read(after).toDF("term", "tf_after", "df_after", "idf_after")
         return (
             earlier.toDF("term", "tf_before", "df_before")
@@ -72,10 +81,8 @@ class StoredTermStatistics:
 
     def _count(self, pages: DataFrame) -> DataFrame:
         """Sum the term counts of pages, each taken with its ``sign``."""
-        corpus = select_corpus(pages, self._tokenizer)
-        marked = corpus.withColumn("tokens", F.concat("tokens", F.array(F.lit(EVERY_PAGE))))
         return (
-            term_frequencies(marked, "sign")
+            term_frequencies(with_size_term(select_corpus(pages, self._tokenizer)), "sign")
             .groupBy("term")
             .agg(F.sum(F.col("sign") * F.col("tf")).alias("tf"), F.sum("sign").alias("df"))
         )
@@ -89,11 +96,16 @@ class StoredAssignments:
     def __init__(self, pages: PageStore, bundle: ModelBundle, path: str) -> None:
         self._pages = pages
         self._bundle = bundle
-        self._table = KeyedTable(pages.spark, path, self.SCHEMA, ["article_id"])
+        own_path = f"{path}/model-{bundle.model.digest()}/tokenizer-{bundle.tokenizer.digest()}"
+        self._table = KeyedTable(pages.spark, own_path, self.SCHEMA, ["article_id"])
+
+    def refresh(self, version: int | None = None) -> int:
+        """Catch up with a version of the pages, by default the latest, and return its number.
 
-    def refresh(self) -> int:
-        """Score everything on the first call, later only the edited pages. Returns the version."""
-        known, current = self._table.version(), self._pages.version()
+        The first call scores everything, and later ones only the edited pages.
+        """
+        known = self._table.version()
+        current = self._pages.version() if version is None else version
         if known is None:
             everything = spread(self._pages.pages(current))
             self._table.write_snapshot(current, score_documents(everything, self._bundle))

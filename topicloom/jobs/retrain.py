@@ -92,9 +92,8 @@ class ModelService:
         Each model version has its own table, so a promotion rescores every page, also after a
         crash, while otherwise only edited pages are scored.
         """
-        version = self.history.latest_version()
-        path = f"{self._folder}/assignments/model-{version}"
-        stored = StoredAssignments(self._pages, self.history.load(version), path)
+        path = f"{self._folder}/assignments"
+        stored = StoredAssignments(self._pages, self.history.latest(), path)
         return stored.read(stored.refresh())
 
     def report(self, outcome: DriftOutcome) -> DataFrame:

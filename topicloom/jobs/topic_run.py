@@ -14,6 +14,7 @@ import hashlib
 import json
 import time
 import uuid
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import cached_property
 from typing import Any
@@ -26,7 +27,7 @@ from topicloom.functions.text import Tokenizer
 from topicloom.jobs.reports import write_chart_tables
 from topicloom.jobs.stages import Stage, ensure_stage
 from topicloom.model import TopicModel, Vocabulary
-from topicloom.operators.corpus import funnel_counts, screen
+from topicloom.operators.corpus import funnel_counts, number_copies, screen
 from topicloom.operators.features import collect_vocabulary, encode, summarize_features
 from topicloom.operators.inference import fit_scores, infer_fit, with_dominant_topic
 from topicloom.operators.topics import nest_topics, top_terms
@@ -40,7 +41,22 @@ from topicloom.sources.files import Folder
 from topicloom.sources.model_store import ModelBundle, load_model, save_model
 
 STAGE_NAMES = ("tokens", "vocabulary", "features", "topics", "assignments")
-CSV_KEY = "record_key"
+CSV_KEY, CSV_CONTENT = "record_key", "record_hash"
+
+
+@dataclass(frozen=True)
+class RunInput:
+    """Where a run's documents come from.
+
+    Attributes:
+        path: Recorded with the results.
+        version: Changes whenever the content does.
+        content_column: A hash of each document, for inputs whose keys change with the layout.
+    """
+
+    path: str | None = None
+    version: str | None = None
+    content_column: str | None = None
 
 
 class TopicRun:
@@ -50,7 +66,6 @@ class TopicRun:
         documents: Rows with ``text`` and the unique column ``key``. Their other columns are kept
             in the stored tokens and features.
         tokenizer: The stop words and the config of the run.
-        input_version: Identifies the content of ``documents``.
         resume: Take over the stages that were completed with the same input version, config and
             stop words. Otherwise, and always without a version, earlier outputs are replaced.
     """
@@ -61,7 +76,7 @@ class TopicRun:
         key: str,
         tokenizer: Tokenizer,
         output: str,
-        input_version: str | None = None,
+        origin: RunInput = RunInput(),
         resume: bool = False,
     ) -> None:
         self.spark = documents.sparkSession
@@ -70,7 +85,8 @@ class TopicRun:
         self._documents = documents
         self._key = key
         self._tokenizer = tokenizer
-        self._input_version = input_version or uuid.uuid4().hex
+        self._origin = origin
+        self._started = time.monotonic()
         self._resume = resume
         self._trained: ModelBundle | None = None
 
@@ -83,16 +99,19 @@ class TopicRun:
         schema: T.StructType | None = None,
         multi_line: bool = True,
         resume: bool = False,
+        check_quotes: bool = True,
     ) -> TopicRun:
         """A run in which every CSV record is a document, whatever ids it may repeat or lack.
 
-        Records are keyed by their position in the scan. With ``resume``, the stages of an earlier
-        attempt are reused for as long as the files stay unchanged.
+        Mini-batches are drawn by the records' content, so the model does not depend on how they
+        are cut into files or tasks. With ``resume``, the stages of an earlier attempt are reused
+        for as long as the files stay unchanged.
         """
-        records = read_csv_corpus(source.spark, source.path, schema, multi_line)
-        documents = spread(records.withColumn(CSV_KEY, F.monotonically_increasing_id()))
-        version = f"{source.signature()}|{multi_line}"
-        return cls(documents, CSV_KEY, tokenizer, output, version, resume)
+        records = read_csv_corpus(source.spark, source.path, schema, multi_line, check_quotes)
+        hashed = records.select("*", F.xxhash64("*").alias(CSV_CONTENT))
+        documents = spread(hashed.withColumn(CSV_KEY, F.monotonically_increasing_id()))
+        origin = RunInput(source.path, f"{source.signature()}|{multi_line}", CSV_CONTENT)
+        return cls(documents, CSV_KEY, tokenizer, output, origin, resume)
 
     def complete(self) -> dict[str, Any]:
         """Run all stages, write all outputs and return the metrics."""
@@ -114,6 +133,7 @@ class TopicRun:
             nest_topics(self.topics.rows).first,
             lambda: export_topics_csv(self.topics.rows, (self.output / "topics_csv").path),
         )
+        paths = {"input_path": self._origin.path, "output_dir": self.output.path}
         metrics = {
             "num_docs": self.num_docs,
             "vocab_size": len(self.model.vocabulary),
@@ -121,11 +141,12 @@ class TopicRun:
             "num_topics": self.config.num_topics,
             "max_iterations": self.config.max_iterations,
             "training_time": self.topics.facts["training_time"],
+            "total_time": time.monotonic() - self._started,
             "feature_mass": scores.feature_mass,
             "log_likelihood": scores.log_likelihood,
             "log_perplexity": scores.log_perplexity,
             "row_counts": self.tokens.facts,
-            "config": self.config.to_dict(),
+            "config": self.config.to_dict() | paths,
         }
         metadata = {"timestamp": datetime.now(timezone.utc).isoformat(), **metrics}
         self.output.write_json("vocabulary.json", self.model.vocabulary.terms.to_pylist())
@@ -169,10 +190,9 @@ class TopicRun:
         """The top terms of each topic. Completing this stage trains and saves the model."""
 
         def build() -> DataFrame:
-            task = TrainingTask.over(self._terms, self.config, self.num_docs)
+            task = TrainingTask.over(self._terms, self.config)
             started = time.monotonic()
-            features = self.features.rows.select(self._key, "features")
-            (model,) = train_tasks(features, self._key, [task])
+            (model,) = train_tasks(self._training_features(), "draw_key", [task])
             notes = {"training_time": time.monotonic() - started}
             bundle = ModelBundle(model, self._tokenizer, notes)
             self._trained = save_model(self.spark, bundle, (self.output / "model").path)
@@ -232,9 +252,17 @@ class TopicRun:
     def _terms(self) -> Vocabulary:
         return collect_vocabulary(self.vocabulary.rows, self.config)
 
+    def _training_features(self) -> DataFrame:
+        """The stored features, with a ``draw_key`` that is the same in every run on this input."""
+        rows, content = self.features.rows, self._origin.content_column
+        if content is None:
+            return rows.select(F.col(self._key).alias("draw_key"), "features")
+        numbered = number_copies(rows.select(self._key, content, "features"), self._key, content)
+        return numbered.select(F.xxhash64(content, "copy").alias("draw_key"), "features")
+
     def _fingerprint(self) -> str:
         ingredients = [
-            self._input_version,
+            self._origin.version or uuid.uuid4().hex,
             self._key,
             self._documents.schema.simpleString(),
             self.config.to_dict(),

@@ -71,7 +71,7 @@ def near_duplicates(
         classes = scratch.store(
             sketched.where("n_shingles > 0")
             .groupBy("set_digest")
-            .agg(F.min(F.struct(*ROW_KEY, "node")).alias("first"))
+            .agg(F.min(F.struct(*ROW_KEY, "node", "n_shingles")).alias("first"))
             .select("set_digest", "first.*")
         )
         links = _links(sketched, classes, texts, similarity, tile_seats, scratch)
@@ -101,8 +101,8 @@ def _links(
     scratch: Scratch,
 ) -> DataFrame:
     """Enough confirmed links between the classes' first nodes to connect all that are similar."""
-    firsts = sketched.join(classes, "node", "semi")
-    members = scratch.store(_neighbourhoods(scratch.store(_rarest_postings(firsts, similarity))))
+    postings = scratch.store(_rarest_postings(sketched, classes, similarity, scratch))
+    members = scratch.store(_neighbourhoods(postings))
     wanted = classes.join(members, "node", "semi").select(*ROW_KEY, "node")
     contents = texts.join(wanted, ROW_KEY).select("node", "text").dropDuplicates(["node"])
     contents = scratch.store(contents)
@@ -143,11 +143,13 @@ def _sketched(texts: DataFrame, similarity: Similarity, retained: int | None) ->
 
 
 def _postings(sketched: DataFrame) -> DataFrame:
-    return sketched.select("node", "n_shingles", F.explode("sketch").alias("value"))
+    return sketched.select("node", F.explode("sketch").alias("value"))
 
 
-def _rarest_postings(sketched: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's postings on so many of its shortest lists that any partner is on one.
+def _rarest_postings(
+    sketched: DataFrame, classes: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Each class's postings on so many of its shortest lists that any partner is on one.
 
     ``typicality`` is the mean length of a document's lists. Among near copies it is highest for the
     one with the fewest changes of its own.
@@ -155,12 +157,13 @@ def _rarest_postings(sketched: DataFrame, similarity: Similarity) -> DataFrame:
     postings = _postings(sketched)
     lengths = postings.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
     shared = (
-        postings.join(for_skewed_join(lengths), "value")
-        .groupBy("node", "n_shingles")
+        postings.join(scratch.store(lengths), "value")
+        .groupBy("node")
         .agg(
             F.sort_array(F.collect_list(F.struct("length", "value"))).alias("lists"),
             F.sum("length").alias("total"),
         )
+        .join(classes, "node")
     )
     k, percent, size = similarity.sketch_size, similarity.min_percent, F.col("n_shingles")
     exact = F.ceil(size * percent / 100)

@@ -19,12 +19,16 @@ MAX_VOCABULARY_TERMS = 1 << 22
 TERMS_SCHEMA = "term_id bigint, term string, idf double, masses array<double>"
 
 
+class UnusableSize(ValueError):
+    """A vocabulary is empty, or too large for a model of so many topics."""
+
+
 def check_model_size(num_terms: int, num_topics: int) -> None:
     """Raise unless a model of this shape is non-empty and small enough to broadcast."""
     if num_terms == 0:
-        raise ValueError("The vocabulary is empty: lower min_df or loosen the text filters")
+        raise UnusableSize("The vocabulary is empty: lower min_df or loosen the text filters")
     if num_terms * num_topics > MAX_MODEL_CELLS:
-        raise ValueError(
+        raise UnusableSize(
             f"{num_terms:,} terms by {num_topics:,} topics exceed {MAX_MODEL_CELLS:,} model cells: "
             "lower vocab_size or num_topics"
         )

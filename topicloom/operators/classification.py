@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.plans.bounds import collect_bounded
-from topicloom.plans.storage import materialize
+from topicloom.plans.storage import store
 
 MAX_CLASSES = 10_000
 # A light penalty keeps the coefficients finite where a topic belongs to one class alone.
 PENALTY = 0.01
-MAX_ITERATIONS = 20
+# The fit ends when the loss has settled. MLlib demands a limit too, so it gets the largest int.
+TOLERANCE, NO_LIMIT = 1e-4, 2**31 - 1
 
 
 def predict_labels(scored: DataFrame, label: str, trains: Column) -> DataFrame:
@@ -23,7 +24,7 @@ def predict_labels(scored: DataFrame, label: str, trains: Column) -> DataFrame:
     columns are null.
     """
     # Square roots spread out the small probabilities that tell secondary topics apart.
-    rows = materialize(
+    rows = store(
         scored.withColumns(
             {
                 "known": F.when(trains, F.col(label)),
@@ -45,8 +46,8 @@ def predict_labels(scored: DataFrame, label: str, trains: Column) -> DataFrame:
             probabilityCol="chances",
             family="multinomial",
             regParam=PENALTY,
-            maxIter=MAX_ITERATIONS,
-            tol=1e-4,
+            maxIter=NO_LIMIT,
+            tol=TOLERANCE,
         )
         index = F.array_position(classes, F.col("known")) - 1
         classifier = learner.fit(training.select("roots", index.alias("class")))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicloom.config import RunConfig
 from topicloom.functions.text import Tokenizer
+from topicloom.plans.bounds import broadcast_if_small
 from topicloom.plans.layout import with_column_once
+from topicloom.plans.storage import store
+
+COPY_SALTS = 1_024
 
 
 def length_ok(config: RunConfig) -> Column:
@@ -68,6 +72,21 @@ def funnel_counts() -> list[Column]:
     ]
 
 
+def number_copies(documents: DataFrame, key: str, content: str) -> DataFrame:
+    """Number the stored documents of equal ``content`` from 0, as ``copy``. ``key`` is unique.
+
+    Copies are counted within salted parts first, so no task sorts all copies of a hot document.
+    Only the later copies are joined back, and unless they are very many, no document moves.
+    """
+    salted = documents.select(key, content, F.pmod(F.xxhash64(key), COPY_SALTS).alias("salt"))
+    so_far = F.sum(F.count("*")).over(Window.partitionBy(content).orderBy("salt"))
+    parts = salted.groupBy(content, "salt").agg(so_far.alias("end"))
+    from_end = F.row_number().over(Window.partitionBy(content, "salt").orderBy(key))
+    numbered = salted.withColumn("from_end", from_end).join(parts, [content, "salt"])
+    later = store(numbered.select(key, F.expr("end - from_end AS copy")).where("copy > 0"))
+    return documents.join(broadcast_if_small(later), key, "left").fillna(0, ["copy"])
+
+
 def _require_text(documents: DataFrame) -> None:
     schema = documents.schema
     if "text" not in schema.names or not isinstance(schema["text"].dataType, T.StringType):

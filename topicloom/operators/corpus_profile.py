@@ -15,7 +15,7 @@ from topicloom.operators.corpus import filter_by_length, funnel_counts, screen,
 from topicloom.operators.vocabulary import choose_vocabulary, term_statistics
 from topicloom.plans.bounds import broadcast_if_small, collect_bounded
 from topicloom.plans.layout import with_column_once
-from topicloom.plans.storage import materialize
+from topicloom.plans.storage import store
 
 FUNNEL_STAGES = ("loaded", "length_ok", "tokens_ok", "has_terms")
 FILTER_SETTINGS = ["min_text_length", "max_text_length", "min_tokens"]
@@ -25,7 +25,7 @@ MAX_FILTER_VARIANTS = 10_000
 def funnel(documents: DataFrame, tokenizer: Tokenizer, key: str) -> DataFrame:
     """Per stage of ``FUNNEL_STAGES``: the documents left, those dropped and the percent kept."""
     config = tokenizer.config
-    screened = materialize(screen(documents.select(key, "text"), tokenizer))
+    screened = store(screen(documents.select(key, "text"), tokenizer))
     vocabulary = choose_vocabulary(term_statistics(screened), config, _count_kept(screened))
     with_terms = (
         screened.select(key, F.explode("tokens").alias("term"))
@@ -156,7 +156,7 @@ def preview_runs(configs: DataFrame, documents: DataFrame, tokenizer: Tokenizer)
 
     texts = documents.where(F.col("text").isNotNull()).withColumn("chars", F.length("text"))
     tag = F.array_join(F.transform(listed, lambda v: F.when(passes(v), "1").otherwise("0")), "")
-    tagged = materialize(with_tokens(texts, tokenizer).select(tag.alias("tag"), "tokens"))
+    tagged = store(with_tokens(texts, tokenizer).select(tag.alias("tag"), "tokens"))
 
     sizes = (
         tagged.groupBy("tag")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from topicloom.operators.vocabulary import term_frequencies, term_statistics
 from topicloom.plans.bounds import broadcast_if_small, collect_bounded
 from topicloom.plans.layout import top_per_group
-from topicloom.plans.storage import materialize
+from topicloom.plans.storage import materialize, store
 from topicloom.sources.model_tables import MAX_MODELS
 
 # Each setting of a sweep takes one bit of a long.
@@ -29,7 +29,7 @@ def sweep_vocabulary_settings(
     settings = list(product(min_dfs, caps))
     if len(settings) > MAX_SETTINGS:
         raise ValueError(f"A sweep takes at most {MAX_SETTINGS} settings")
-    corpus = materialize(corpus.select(key, "tokens"))
+    corpus = store(corpus.select(key, "tokens"))
     num_docs, num_tokens = corpus.agg(F.count("*"), F.sum(F.size("tokens"))).first()
 
     candidates = (
@@ -87,8 +87,8 @@ def unknown_terms_by(corpus: DataFrame, vocabularies: DataFrame, key: str, group
         vocabularies.select("model_name", "term"), sum(row["count"] for row in sizes)
     )
     # As a struct, a null group joins like any other.
-    corpus = materialize(corpus.select(F.struct(group).alias("cell"), key, "tokens"))
-    counts = materialize(term_statistics(corpus, ["cell"]))
+    corpus = store(corpus.select(F.struct(group).alias("cell"), key, "tokens"))
+    counts = store(term_statistics(corpus, ["cell"]))
 
     totals = (
         corpus.groupBy("cell")

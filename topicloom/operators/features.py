@@ -15,7 +15,7 @@ from topicloom.model import MAX_VOCABULARY_TERMS, Vocabulary
 from topicloom.operators.vocabulary import fit_vocabulary, term_frequencies
 from topicloom.plans.bounds import broadcast_if_small, collect_bounded_arrow
 from topicloom.plans.layout import top_per_group
-from topicloom.plans.storage import materialize
+from topicloom.plans.storage import store
 
 
 def term_weights(
@@ -36,7 +36,7 @@ def term_weights(
 
 def fit_term_weights(corpus: DataFrame, config: RunConfig, key: str) -> DataFrame:
     """``term_weights`` over the corpus's own vocabulary, tokenizing only once."""
-    corpus = materialize(corpus.select(key, "tokens"))
+    corpus = store(corpus.select(key, "tokens"))
     vocabulary = fit_vocabulary(corpus, config, corpus.count())
     return term_weights(corpus, vocabulary, key, config.vocabulary_cap)
 
@@ -91,7 +91,7 @@ class PreparedCorpus:
     @classmethod
     def fit(cls, corpus: DataFrame, config: RunConfig, key: str) -> PreparedCorpus:
         """Store the ``tokens`` of a corpus with the unique column ``key``, and fit a vocabulary."""
-        documents = materialize(corpus.select(key, "tokens"))
+        documents = store(corpus.select(key, "tokens"))
         return cls.fit_stored(documents, config, key)
 
     @classmethod

@@ -66,8 +66,8 @@ def train_by_group(
         slots = broadcast_if_small(numbered, len(wave))
         terms = vocabularies.join(slots.select(group, "slot"), group).drop("num_docs")
         tasks = [
-            TrainingTask.over(vocabulary, config, row.num_docs, base)
-            for vocabulary, row in zip(_collect_by_slot(terms, len(wave)), wave, strict=True)
+            TrainingTask.over(vocabulary, config, base)
+            for vocabulary in _collect_by_slot(terms, len(wave))
         ]
         lookup = broadcast_if_small(terms, sum(row.vocab_size for row in wave))
         features = _group_features(documents.join(slots, group, "left_semi"), lookup, key, group)

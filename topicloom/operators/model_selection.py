@@ -18,7 +18,7 @@ from topicloom.operators.features import PreparedCorpus
 from topicloom.operators.inference import evaluate
 from topicloom.operators.topics import term_lists, top_terms
 from topicloom.operators.training import TrainingTask, train_snapshots, train_variants
-from topicloom.plans.storage import materialize
+from topicloom.plans.storage import materialize, store
 
 
 def sweep_topic_counts(
@@ -28,7 +28,7 @@ def sweep_topic_counts(
 
     Those documents play no part in the vocabulary, the IDF weights or the training.
     """
-    stored = materialize(corpus.select(key, "tokens", held_out.alias("held_out")))
+    stored = store(corpus.select(key, "tokens", held_out.alias("held_out")))
     training = PreparedCorpus.fit_stored(stored.where(~F.col("held_out")), config, key)
     testing = stored.where("held_out")
     models = train_variants(training, [replace(config, num_topics=k) for k in topic_counts])
@@ -74,7 +74,7 @@ def best_of_restarts(
 def convergence_trace(corpus: PreparedCorpus, config: RunConfig, steps: Sequence[int]) -> DataFrame:
     """Train once, and score the model as it stood after each of the ``iterations`` in ``steps``."""
     longest = replace(config, max_iterations=max(steps))
-    task = TrainingTask.over(corpus.vocabulary, longest, corpus.num_docs)
+    task = TrainingTask.over(corpus.vocabulary, longest)
     snapshots = train_snapshots(corpus.features(), corpus.key, [task], steps)
     models = {step: model for step, (model,) in snapshots.items()}
     return evaluate(corpus.documents, models, "iterations").drop("n_docs")

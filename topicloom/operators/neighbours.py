@@ -1,41 +1,38 @@
-"""For every document, the others with the most similar topic mixtures, without comparing all pairs.
+"""For every document, the others with the most similar topic mixtures, in time linear in the corpus.
 
 Similarity is the Bhattacharyya coefficient: the dot product of the square roots of two mixtures,
-which are points on the unit sphere. The search has three parts.
+which are points on the unit sphere. Points are sorted by the sides of random planes that they lie on
+(Charikar, 2002) and cut into blocks of a fixed size, and each searches only its own block. A dense
+region, or a crowd of equal documents, simply fills more blocks.
 
-1. Points are sorted by their leading topics and cut into blocks of bounded size, so a crowd of
-   equal documents simply fills many blocks. Each point first searches its own block.
-2. A point goes on only to blocks whose bounding box could hold a neighbour that beats its current
-   last one by more than the tolerance. It finds them by descending a tree of boxes, one equi-join
-   per level. The denser the corpus, the more points stop after their own block.
-3. The candidates from all visits are merged.
-
-Nothing is capped: at every rank, the reported similarity is within the tolerance of the true one,
-and a tolerance of 0 makes the search exact.
+One ordering finds about half of the neighbours, so several are searched. Recall is then measured on
+a sample of documents against all others, and further orderings are added until it suffices.
 """
 
 from __future__ import annotations
 
-import math
+import logging
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.bags import lists_to_matrix, nest
-from topicloom.plans.bounds import broadcast_if_small
-from topicloom.plans.layout import distribute, row_in_partition, top_per_group
-from topicloom.plans.storage import materialize
+from topicloom.plans.layout import shuffle_width, top_per_group
+from topicloom.plans.storage import Scratch, store
+
+Batches = Iterator[pa.RecordBatch]
+
+BLOCK_SIZE = 1_000
+ORDERINGS_PER_PASS = 8
+MAX_ORDERINGS = 256
+PLANES = 62
+SAMPLE_SIZE = 500
+FOUND_SCHEMA = "id bigint, found array<struct<similarity:double,related_id:bigint>>"
 
-BLOCK_SIZE = 1024
-TREE_FANOUT = 64
-# About the most visitors that are searched in a block at once; a busier one gets more lanes.
-LANE_SIZE = 4096
-LEADING_TOPICS = 4
-# Topics below this probability are noise from the prior, and do not steer the sort order.
-MIN_LEADING_PROBABILITY = 0.02
-FOUND_SCHEMA = "id bigint, found array<struct<related_id:bigint,similarity:double>>"
+logger = logging.getLogger(__name__)
 
 
 def nearest_documents(
@@ -44,125 +41,113 @@ def nearest_documents(
     num_topics: int,
     count: int = 5,
     tolerance: float = 0.02,
+    min_recall: float = 0.97,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Each document's ``count`` nearest others: ``key``, ``rank``, ``related_id``, ``similarity``.
 
-    ``key`` is a unique integer column. Documents without signal are left out.
-    """
-
-    def search_home(block: pa.Table) -> pa.Table:
-        found = _search(block, block, num_topics, count)
-        return found.append_column("point", block["point"]).append_column("block", block["block"])
+    ``key`` is a unique integer column. Documents without signal are left out. Recall is the share
+    of rows whose similarity is within ``tolerance`` of the true one at their rank.
 
-    def search_away(visitors: pa.Table, block: pa.Table) -> pa.Table:
-        return _search(visitors, block, num_topics, count)
-
-    blocks, num_blocks = _cut_blocks(scored, key, block_size)
-    points = materialize(
-        distribute(blocks, "block")
-        .groupBy("block")
-        .applyInArrow(search_home, f"{FOUND_SCHEMA}, point array<double>, block bigint")
-    )
-    to_beat = F.coalesce(F.get("found", count - 1)["similarity"] + tolerance, F.lit(-1.0))
-    unsettled = points.select("id", "point", F.col("block").alias("home"), to_beat.alias("to_beat"))
-    visits = materialize(
-        _route(unsettled.where(F.col("to_beat") < 1), points, num_blocks, num_topics)
-    )
-
-    visitors, hosts = _assign_lanes(visits, points)
-    found_away = (
-        visitors.groupBy("block", "lane")
-        .cogroup(hosts.groupBy("block", "lane"))
-        .applyInArrow(search_away, FOUND_SCHEMA)
-    )
-    candidates = points.select("id", "found").union(found_away).select("id", F.inline("found"))
-    ranked = top_per_group(candidates, ["id"], [F.desc("similarity"), "related_id"], count)
-    return ranked.select(F.col("id").alias(key), "rank", "related_id", "similarity")
-
-
-def _cut_blocks(scored: DataFrame, key: str, block_size: int) -> tuple[DataFrame, int]:
-    """Points with a ``block`` number that follows their sort order, and a bound on that number."""
-    shares = F.transform("mixture", lambda p, topic: F.struct(p.alias("p"), topic.alias("topic")))
-    present = F.filter(shares, lambda share: share["p"] >= MIN_LEADING_PROBABILITY)
-    # Stored first, because range partitioning would otherwise score everything a second time.
-    points = materialize(
-        scored.where("has_signal").select(
-            F.col(key).cast("long").alias("id"),
-            F.transform("mixture", F.sqrt).alias("point"),
-            F.slice(F.sort_array(present, asc=False)["topic"], 1, LEADING_TOPICS).alias("leading"),
-            "probability",
-        )
-    )
-    placed = materialize(
-        points.orderBy("leading", "probability", "id").select(
-            "id",
-            "point",
-            F.spark_partition_id().cast("long").alias("range"),
-            F.floor(row_in_partition() / block_size).alias("offset"),
-        )
-    )
-    last_range, last_offset = placed.agg(F.max("range"), F.max("offset")).first()
-    ranges, stride = (last_range or 0) + 1, (last_offset or 0) + 1
-    block = F.col("range") * stride + F.col("offset")
-    return placed.select("id", "point", block.alias("block")), ranges * stride
-
-
-def _route(queries: DataFrame, points: DataFrame, num_blocks: int, num_topics: int) -> DataFrame:
-    """One row per query and ``block``, other than its own, that may hold a better neighbour."""
-    corners = points.select(
-        F.col("block").alias("node"), F.col("point").alias("low"), F.col("point").alias("high")
-    )
-    leaves = materialize(_enclose(corners, F.col("node"), num_topics))
-    gaps = (
-        f"greatest(low[{t}] - point[{t}], point[{t}] - high[{t}], 0D)" for t in range(num_topics)
-    )
-    # For unit vectors, similarity is 1 less half the squared distance.
-    best_possible = F.expr(f"1 - ({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) / 2")
-
-    frontier = queries.withColumn("parent", F.lit(0))
-    for level in reversed(range(max(1, math.ceil(math.log(num_blocks, TREE_FANOUT))))):
-        span = TREE_FANOUT**level
-        last_node = (num_blocks - 1) // span
-        boxes = _enclose(leaves, F.floor(F.col("node") / span), num_topics)
-        # A box is about as large as one narrow row per topic.
-        boxes = broadcast_if_small(boxes, (last_node + 1) * num_topics)
-        first_child = F.col("parent") * TREE_FANOUT
-        last_child = F.least(first_child + TREE_FANOUT - 1, F.lit(last_node))
-        frontier = (
-            frontier.withColumn("node", F.explode(F.sequence(first_child, last_child)))
-            .join(boxes, "node")
-            .where(best_possible > F.col("to_beat"))
-            .select(*queries.columns, F.col("node").alias("parent"))
-        )
-    away = frontier.where(F.col("parent") != F.col("home"))
-    return away.select("id", "point", F.col("parent").cast("long").alias("block"))
-
-
-def _assign_lanes(visits: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Salt each block's visitors into lanes of bounded size, and copy the block to every lane."""
-    lanes = visits.groupBy("block").agg(F.ceil(F.count("*") / LANE_SIZE).alias("lanes"))
-
-    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
-        placed = rows.join(lanes, "block").select("block", lane, "id", "point")
-        return distribute(placed.toDF("block", "lane", "id", "point"), "block", "lane")
-
-    return (
-        in_lanes(visits, F.pmod(F.xxhash64("id"), "lanes")),
-        in_lanes(points, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))),
+    Raises:
+        RuntimeError: ``MAX_ORDERINGS`` did not reach ``min_recall``.
+    """
+    columns = F.col(key).cast("long").alias("id"), F.transform("mixture", F.sqrt).alias("point")
+    with Scratch(scored.sparkSession) as scratch:
+        points = scratch.store(scored.where("has_signal").select(*columns))
+        sample = points.orderBy(F.xxhash64("id")).limit(SAMPLE_SIZE).toArrow()
+        truth = _true_similarities(points, sample, num_topics, count)
+        complete = F.size("found") >= min(count, sample.num_rows - 1)
+        sampled = F.col("id").isin(sample["id"].to_pylist())
+        best = None
+        for first in range(0, MAX_ORDERINGS, ORDERINGS_PER_PASS):
+            orderings = range(first, first + ORDERINGS_PER_PASS)
+            found = search_orderings(points, sample, orderings, num_topics, count, block_size)
+            best = store(_merge(found if best is None else found.union(best), count))
+            if best.where(~complete).isEmpty():
+                recall = _recall(best.where(sampled), truth, tolerance)
+                logger.info("Recall after %d orderings: %.3f", orderings.stop, recall)
+                if recall >= min_recall:
+                    return _ranked(best).withColumnRenamed("id", key)
+    raise RuntimeError(f"{MAX_ORDERINGS} orderings did not reach a recall of {min_recall}")
+
+
+def search_orderings(
+    points: DataFrame,
+    sample: pa.Table,
+    orderings: range,
+    num_topics: int,
+    count: int,
+    block_size: int,
+) -> DataFrame:
+    """A row per point and ordering, with the best of the at most ``block_size`` that it met."""
+    known = lists_to_matrix(sample["point"], num_topics)
+    centre = known.sum(axis=0) / max(len(known), 1)
+
+    def sign(batches: Batches) -> Batches:
+        for batch in batches:
+            centred = lists_to_matrix(batch["point"], num_topics) - centre
+            for ordering in orderings:
+                planes = np.random.default_rng(ordering).normal(size=(num_topics, PLANES))
+                # Planes at right angles split the points more evenly than independent ones.
+                planes[:, :num_topics] = np.linalg.qr(planes)[0]
+                sides = (centred @ planes > 0) @ (1 << np.arange(PLANES)[::-1])
+                numbered = batch.append_column("ordering", pa.array(np.full(len(batch), ordering)))
+                yield numbered.append_column("sides", pa.array(sides))
+
+    def search(batches: Batches) -> Batches:
+        for batch in batches:
+            _, starts, sizes = np.unique(batch["ordering"], return_index=True, return_counts=True)
+            for start, size in zip(starts, sizes, strict=True):
+                for rows in np.array_split(np.arange(start, start + size), -(-size // block_size)):
+                    block = batch.slice(rows[0], len(rows))
+                    yield _search(block, block, num_topics, count)
+
+    signed = points.mapInArrow(sign, "id bigint, point array<double>, ordering bigint, sides bigint")
+    order = "ordering", "sides", F.xxhash64("ordering", "id")
+    # A partition per ordering at least; tiny partitions would make blocks too small to search.
+    wanted = len(orderings) * max(1, points.count() // block_size)
+    ranges = signed.repartitionByRange(min(shuffle_width(points.sparkSession), wanted), *order)
+    return ranges.sortWithinPartitions(*order).mapInArrow(search, FOUND_SCHEMA)
+
+
+def _true_similarities(
+    points: DataFrame, sample: pa.Table, num_topics: int, count: int
+) -> dict[tuple[int, int], float]:
+    """By id and rank, the exact answer for the sampled points."""
+    shipped = points.sparkSession.sparkContext.broadcast(sample)
+
+    def search(batches: Batches) -> Batches:
+        return (_search(shipped.value, batch, num_topics, count) for batch in batches)
+
+    candidates = points.mapInArrow(search, FOUND_SCHEMA).select("id", F.inline("found"))
+    best = top_per_group(candidates, ["id"], [F.desc("similarity")], count).collect()
+    return {(row.id, row.rank): row.similarity for row in best}
+
+
+def _recall(found: DataFrame, truth: dict[tuple[int, int], float], tolerance: float) -> float:
+    rows = _ranked(found).collect()
+    misses = sum(row.similarity < truth[row.id, row.rank] - tolerance - 1e-12 for row in rows)
+    return 1 - misses / max(len(truth), 1)
+
+
+def _merge(found: DataFrame, count: int) -> DataFrame:
+    """Each point's best distinct neighbours. It has only as many rows as there are orderings."""
+    gathered = F.sort_array(F.flatten(F.collect_list("found")), asc=False).alias("found")
+    firsts = F.filter(
+        "found", lambda one, i: F.array_position("found.related_id", one["related_id"]) == i + 1
     )
+    return found.groupBy("id").agg(gathered).withColumn("found", F.slice(firsts, 1, count))
 
 
-def _enclose(boxes: DataFrame, node: Column, num_topics: int) -> DataFrame:
-    """The bounding box, ``low`` to ``high``, of the boxes that share a value of ``node``."""
-    corners = [
-        F.array(*(F.expr(f"{extreme}({name}[{t}])") for t in range(num_topics))).alias(name)
-        for extreme, name in (("min", "low"), ("max", "high"))
-    ]
-    return boxes.groupBy(node.alias("node")).agg(*corners)
+def _ranked(found: DataFrame) -> DataFrame:
+    pairs = found.select("id", F.posexplode("found").alias("place", "pair"))
+    return pairs.select("id", F.expr("place + 1 AS rank"), "pair.related_id", "pair.similarity")
 
 
-def _search(queries: pa.Table, block: pa.Table, num_topics: int, count: int) -> pa.Table:
+def _search(
+    queries: pa.Table | pa.RecordBatch, block: pa.RecordBatch, num_topics: int, count: int
+) -> pa.RecordBatch:
     """The best ``count`` points of one block for each query, in falling similarity."""
     own_ids, block_ids = queries["id"].to_numpy(), block["id"].to_numpy()
     similarity = (
@@ -178,6 +163,6 @@ def _search(queries: pa.Table, block: pa.Table, num_topics: int, count: int) ->
         similarity[rows, best] = -1.0
     real = values >= 0
     pairs = pa.StructArray.from_arrays(
-        [ids[real], np.minimum(values[real], 1.0)], ["related_id", "similarity"]
+        [np.minimum(values[real], 1.0), ids[real]], ["similarity", "related_id"]
     )
-    return pa.table({"id": own_ids, "found": nest(real.sum(axis=1), pairs)})
+    return pa.record_batch({"id": own_ids, "found": nest(real.sum(axis=1), pairs)})

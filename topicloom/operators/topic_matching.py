@@ -96,45 +96,55 @@ def topic_lineage(
     terms: DataFrame,
     period: str,
     per_topic: int,
-    min_share: float = 0.015,
+    faintness: float = 0.25,
     min_similarity: float = 0.4,
 ) -> DataFrame:
     """Link the topics of models trained on consecutive values of the integer column ``period``.
 
-    A topic is alive in a period if its ``share`` of that model's mass reaches ``min_share``. It is
-    linked to the most similar live topic of the period before and of the period after, if that
+    A topic is linked to the most similar one of the period before and of the period after, if that
     reaches ``min_similarity``. Each link is a row whose ``event`` is 'continuation', 'split' (the
     earlier topic has several links), 'merge' (the later one has) or 'reshuffle' (both have).
     A topic without a predecessor is a 'birth', or 'initial' in the first period. One without a
     successor is a 'death' in the period that follows it.
+
+    Every topic is listed. It ``is_faint`` if its ``share`` of the model's mass is under
+    ``faintness`` times an even share. Then it links only to a topic that is not faint and of whose
+    share it still has that part, and is 'dormant' where it has no predecessor.
     """
-    share = F.col("total") / F.sum("total").over(Window.partitionBy(period))
+    model = Window.partitionBy(period)
     later = materialize(
         topic_totals(terms, [period])
-        .withColumn("share", share)
-        .where(F.col("share") >= min_share)
+        .withColumn("share", F.col("total") / F.sum("total").over(model))
+        .withColumn("is_faint", F.col("total") < faintness * F.avg("total").over(model))
         .join(term_lists(top_terms(terms, per_topic, [period]), [period]), [period, "topic_id"])
-        .select(period, "topic_id", "share", F.array_join("terms", " ").alias("terms"))
+        .select(period, "topic_id", "share", "is_faint", F.array_join("terms", " ").alias("terms"))
     )
     first, last = later.agg(F.min(period), F.max(period)).first()
     following = F.col(period) + 1
     earlier = (
         later.withColumn(period, following)
         .where(F.col(period) <= F.lit(last))
-        .toDF(period, "previous_topic_id", "previous_share", "previous_terms")
+        .toDF(period, "previous_topic_id", "previous_share", "was_faint", "previous_terms")
     )
+    shares = "share", "previous_share"
+    may_link = F.when(
+        F.col("is_faint") != F.col("was_faint"), F.least(*shares) >= faintness * F.greatest(*shares)
+    ).otherwise(~F.col("is_faint"))
     sides = [Window.partitionBy(period, topic) for topic in ("topic_id", "previous_topic_id")]
     links = (
         topic_similarity(terms, terms.withColumn(period, following), [period])
         .withColumnRenamed("other_topic_id", "previous_topic_id")
-        .join(later, [period, "topic_id"], "left_semi")
-        .join(earlier, [period, "previous_topic_id"], "left_semi")
+        .join(later, [period, "topic_id"])
+        .join(earlier, [period, "previous_topic_id"])
+        .where(may_link)
         .withColumn("needed", F.least(*(F.max("similarity").over(side) for side in sides)))
         .where(F.col("similarity") >= F.greatest("needed", F.lit(min_similarity)))
+        .select(period, "topic_id", "previous_topic_id", "similarity")
     )
     merges, splits = (F.count("*").over(side) > 1 for side in sides)
     event = (
-        F.when(F.col(period) == F.lit(first), "initial")
+        F.when(F.col("is_faint") & F.col("previous_topic_id").isNull(), "dormant")
+        .when(F.col(period) == F.lit(first), "initial")
         .when(F.col("previous_topic_id").isNull(), "birth")
         .when(F.col("topic_id").isNull(), "death")
         .when(merges & splits, "reshuffle")
@@ -145,6 +155,7 @@ def topic_lineage(
     return (
         later.join(links, [period, "topic_id"], "left")
         .join(earlier, [period, "previous_topic_id"], "full")
+        .where("topic_id IS NOT NULL OR NOT was_faint")
         .withColumn("event", event)
         .select(period, "event", "similarity", *later.columns[1:], *earlier.columns[1:])
     )

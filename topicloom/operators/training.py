@@ -9,7 +9,6 @@ not change with the partitioning.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -29,9 +28,6 @@ from topicloom.operators.features import PreparedCorpus
 from topicloom.plans.layout import partitions_per_slice
 from topicloom.plans.storage import temporary_table
 
-# Under the nearly flat topics of the first steps, a document takes hundreds of passes to settle.
-# Training moves on after this many, with all of the document's terms; scoring has no such limit.
-MAX_TRAINING_PASSES = 100
 # Starting masses are drawn from a gamma distribution with mean 1 and this shape.
 INITIAL_SHAPE = 100.0
 # Partial sums are fetched as they are up to this many cells, and added up on the cluster beyond it.
@@ -44,30 +40,19 @@ SUMS_SCHEMA = "slot int, row int, sums array<double>"
 
 @dataclass(frozen=True)
 class TrainingTask:
-    """One model to train: where it starts, its settings, and the size of its corpus."""
+    """One model to train: where it starts, and its settings."""
 
     start: TopicModel
     config: RunConfig
-    num_docs: int
 
     @classmethod
     def over(
-        cls,
-        vocabulary: Vocabulary,
-        config: RunConfig,
-        num_docs: int,
-        base: TopicModel | None = None,
+        cls, vocabulary: Vocabulary, config: RunConfig, base: TopicModel | None = None
     ) -> TrainingTask:
         """A task that starts from the topics of ``base``, or else from random ones."""
         if base is None:
-            return cls(initial_model(vocabulary, config), config, num_docs)
-        return cls(warm_start(base, vocabulary, config), config, num_docs)
-
-    @property
-    def batch_rate(self) -> float:
-        """A document's chance of being in any one mini-batch."""
-        floor = self.config.min_batch_size / max(self.num_docs, 1)
-        return min(1.0, max(self.config.subsampling_rate, floor))
+            return cls(initial_model(vocabulary, config), config)
+        return cls(warm_start(base, vocabulary, config), config)
 
 
 @dataclass(frozen=True)
@@ -98,13 +83,13 @@ def warm_start(old: TopicModel, vocabulary: Vocabulary, config: RunConfig) -> To
 
 def train(corpus: PreparedCorpus, config: RunConfig, base: TopicModel | None = None) -> TopicModel:
     """Learn a corpus's topics, starting from ``base`` if given. An empty vocabulary is an error."""
-    task = TrainingTask.over(corpus.vocabulary, config, corpus.num_docs, base)
+    task = TrainingTask.over(corpus.vocabulary, config, base)
     return train_tasks(corpus.features(), corpus.key, [task])[0]
 
 
 def train_variants(corpus: PreparedCorpus, configs: Sequence[RunConfig]) -> list[TopicModel]:
     """Learn one model per config from the same features, sharing each step's Spark job."""
-    tasks = [TrainingTask.over(corpus.vocabulary, c, corpus.num_docs) for c in configs]
+    tasks = [TrainingTask.over(corpus.vocabulary, config) for config in configs]
     return train_tasks(corpus.features(), corpus.key, tasks)
 
 
@@ -132,10 +117,10 @@ def train_snapshots(
     with temporary_table(_draw_batches(features, key, tasks)) as batches:
         partitions = partitions_per_slice(batches, max(steps))
         for step in range(1, max(steps) + 1):
-            batch = batches.where(F.col("step") == step)
-            statistics = batch_statistics(batch, models, partitions, MAX_TRAINING_PASSES)
+            batch = batches.where(F.col("step") == step).withColumn("slot", F.explode("slots"))
+            statistics = batch_statistics(batch, models, partitions)
             models = [
-                online_step(model, learned, 1 / task.batch_rate, task.config, step)
+                online_step(model, learned, 1 / task.config.subsampling_rate, task.config, step)
                 for model, learned, task in zip(models, statistics, tasks, strict=True)
             ]
             if step in steps:
@@ -144,7 +129,7 @@ def train_snapshots(
 
 
 def batch_statistics(
-    batch: DataFrame, models: Sequence[TopicModel], partitions: int, max_passes: float = math.inf
+    batch: DataFrame, models: Sequence[TopicModel], partitions: int
 ) -> list[BatchStatistics]:
     """Infer a batch of ``slot`` and ``features`` under ``models[slot]`` and sum the results.
 
@@ -158,7 +143,7 @@ def batch_statistics(
     width = max(model.num_topics for model in models)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _partial_sums(batches, topics.value, max_passes, width)
+        return _partial_sums(batches, topics.value, width)
 
     documents = batch.select("slot", "features").coalesce(partitions)
     sums = documents.mapInArrow(sum_partition, SUMS_SCHEMA)
@@ -197,25 +182,32 @@ def _newton_direction(prior: np.ndarray, learned: BatchStatistics) -> np.ndarray
 
 
 def _draw_batches(features: DataFrame, key: str, tasks: Sequence[TrainingTask]) -> DataFrame:
-    """A row per document, ``slot`` and ``step`` that draws it, by a hash of key, seed and step."""
+    """A row per document and ``step``, with the ``slots`` that draw it by key, seed and step.
+
+    Tasks of one seed draw the same documents, which are thus stored only once.
+    """
 
     def by_slot(literals: Iterator[str]) -> Column:
-        return F.expr(f"array({', '.join(literals)})[slot]")
+        return F.expr(f"array({', '.join(literals)})")
+
+    seeds = by_slot(f"{task.config.seed}L" for task in tasks)
+    last_steps = by_slot(f"{task.config.max_iterations}" for task in tasks)
+    chances = by_slot(f"{task.config.subsampling_rate}D" for task in tasks)
+    slots = F.array("slot") if "slot" in features.columns else F.lit(list(range(len(tasks))))
+
+    def draw(step: Column) -> Column:
+        def takes(slot: Column) -> Column:
+            return is_drawn(chances[slot], key, seeds[slot], step) & (step <= last_steps[slot])
+
+        return F.struct(step.alias("step"), F.filter(slots, takes).alias("slots"))
 
-    if "slot" not in features.columns:
-        features = features.withColumn("slot", F.explode(F.lit(list(range(len(tasks))))))
-    seed = by_slot(f"{task.config.seed}L" for task in tasks)
-    last_step = by_slot(f"{task.config.max_iterations}" for task in tasks)
-    chance = by_slot(f"{task.batch_rate}D" for task in tasks)
-    steps = F.filter(
-        F.sequence(F.lit(1), last_step), lambda step: is_drawn(chance, key, seed, step)
-    )
-    drawn = features.select(F.explode(steps).alias("step"), "slot", "features")
-    return drawn.sortWithinPartitions("step", "slot")
+    steps = F.sequence(F.lit(1), F.array_max(last_steps))
+    draws = F.filter(F.transform(steps, draw), lambda one: F.size(one["slots"]) > 0)
+    return features.select(F.inline(draws), "features").sortWithinPartitions("step", "slots")
 
 
 def _partial_sums(
-    batches: Iterator[pa.RecordBatch], topics: Sequence[Topics], max_passes: float, width: int
+    batches: Iterator[pa.RecordBatch], topics: Sequence[Topics], width: int
 ) -> Iterator[pa.RecordBatch]:
     """The non-zero rows of one partition's sums for each slot, padded to ``width`` topics."""
     sums: dict[int, np.ndarray] = {}
@@ -224,7 +216,7 @@ def _partial_sums(
             if slot not in sums:
                 sums[slot] = np.zeros((len(topics[slot]["masses"]) + EXTRA_ROWS, width))
             for bags in bag_slices(batch["features"].filter(pc.equal(batch["slot"], slot))):
-                _accumulate(sums[slot], Posterior(bags, topics[slot], max_passes))
+                _accumulate(sums[slot], Posterior(bags, topics[slot]))
     for slot, matrix in sums.items():
         rows = np.flatnonzero(matrix.any(axis=1)).astype(np.int32)
         yield pa.record_batch(

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from topicloom.config import RunConfig
 from topicloom.plans.layout import top_per_group
+from topicloom.plans.storage import store
+
+# No token is empty. Counted once per document, the empty term has the corpus size as its df.
+EVERY_DOCUMENT = ""
 
 
 def term_frequencies(corpus: DataFrame, *keep: str) -> DataFrame:
@@ -50,6 +54,18 @@ def term_statistics(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def with_size_term(corpus: DataFrame) -> DataFrame:
+    """Add ``EVERY_DOCUMENT`` to all ``tokens``, so that counting terms also counts documents."""
+    return corpus.withColumn("tokens", F.concat("tokens", F.array(F.lit(EVERY_DOCUMENT))))
+
+
+def counted_term_statistics(corpus: DataFrame, min_df: int) -> tuple[DataFrame, int]:
+    """The ``term_statistics`` from ``min_df`` up and the number of documents, in one pass."""
+    is_size = F.col("term") == EVERY_DOCUMENT
+    counts = store(term_statistics(with_size_term(corpus)).where(is_size | (F.col("df") >= min_df)))
+    return counts.where(~is_size), sum(row.df for row in counts.where(is_size).collect())
+
+
 def choose_vocabulary(
     statistics: DataFrame,
     config: RunConfig,

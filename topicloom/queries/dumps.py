@@ -12,7 +12,8 @@ from topicloom.sources.csv_types import profile_types
 
 def csv_corpus_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The dump's CSV files as typed rows, keeping multi-line texts and malformed records."""
-    return read_csv_corpus(spark, Encyclopedia(spark, folder).dump_files(), DUMP_SCHEMA)
+    files = Encyclopedia(spark, folder).dump_files()
+    return read_csv_corpus(spark, files, DUMP_SCHEMA, check_quotes=False)
 
 
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from topicloom.config import RunConfig
 from topicloom.functions.text import Tokenizer
-from topicloom.jobs.topic_run import TopicRun
+from topicloom.jobs.topic_run import RunInput, TopicRun
 from topicloom.operators.corpus import select_corpus
 from topicloom.operators.features import PreparedCorpus
 from topicloom.operators.inference import score
@@ -18,7 +18,7 @@ from topicloom.operators.topics import top_terms
 from topicloom.plans.layout import spread
 from topicloom.plans.storage import fresh_folder
 from topicloom.sources.csv_corpus import DUMP_SCHEMA, restore_dump_files
-from topicloom.sources.files import SUCCESS, Folder
+from topicloom.sources.files import Folder
 from topicloom.sources.model_store import ModelBundle
 from topicloom.sources.model_tables import ModelTables
 from topicloom.sources.stop_words import load_tokenizer
@@ -57,11 +57,10 @@ class Encyclopedia:
         """The change feed as a stream."""
         return stream_table(self.spark, self.folder, "article_edits")
 
-    def dump_files(self, folder: str | None = None) -> str:
-        """A folder with the archived dump as CSV files, restored unless they are there already."""
-        folder = folder or fresh_folder(self.spark, "dump")
-        if not Folder(self.spark, folder).contains(SUCCESS):
-            restore_dump_files(self.texts("dump_records"), folder, DUMP_SCHEMA.names)
+    def dump_files(self) -> str:
+        """A new folder with the archived dump as CSV files, all of them soundly quoted."""
+        folder = fresh_folder(self.spark, "dump")
+        restore_dump_files(self.texts("dump_records"), folder, DUMP_SCHEMA.names)
         return folder
 
     @cached_property
@@ -84,6 +83,17 @@ class Encyclopedia:
         """The articles that pass both filters, with ``tokens``."""
         return select_corpus(self.texts(), self.tokenizer)
 
+    def corpus_size(self) -> int:
+        """The articles in the corpus, counted again only if they or the tokenizer have changed."""
+        articles = Folder(self.spark, table_path(self.folder, "articles"))
+        made_from = [articles.signature(), self.tokenizer.digest()]
+        notes = Folder(self.spark, self.output_path("corpus"))
+        known = notes.read_json("size.json")
+        if known is None or known["made_from"] != made_from:
+            known = {"made_from": made_from, "size": self.corpus().count()}
+            notes.write_json("size.json", known)
+        return known["size"]
+
     def prepared_corpus(self) -> PreparedCorpus:
         return PreparedCorpus.fit(self.corpus(), self.config, ARTICLE_KEY)
 
@@ -93,6 +103,7 @@ class Encyclopedia:
 
     def article_run(self, output: str, resume: bool = True) -> TopicRun:
         """An attempt at a run on the articles; by default it takes over stages in ``output``."""
-        version = Folder(self.spark, table_path(self.folder, "articles")).signature()
+        source = Folder(self.spark, table_path(self.folder, "articles"))
         articles = self.texts().select(ARTICLE_KEY, "text")
-        return TopicRun(articles, ARTICLE_KEY, self.tokenizer, output, version, resume)
+        origin = RunInput(source.path, source.signature())
+        return TopicRun(articles, ARTICLE_KEY, self.tokenizer, output, origin, resume)

@@ -11,7 +11,7 @@ from topicloom.jobs.retrain import DriftPolicy, ModelService
 from topicloom.operators.edits import split_by_arrival
 from topicloom.operators.topics import topic_masses
 from topicloom.queries.inputs import Encyclopedia
-from topicloom.sources.model_store import ModelHistory
+from topicloom.sources.model_store import ModelHistory, save_model
 
 
 def edits_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def term_stats_incremental(
     data = Encyclopedia(spark, folder, output=output)
     pages = _store_articles(data)
     statistics = StoredTermStatistics(pages, data.tokenizer, data.output_path("terms"))
-    statistics.refresh()
+    statistics.refresh(SNAPSHOT_VERSION)
     pages.merge(data.table("article_edits"))
     return statistics.compare(SNAPSHOT_VERSION, statistics.refresh())
 
@@ -40,7 +40,7 @@ def topic_scores_refresh(spark: SparkSession, folder: str, output: str | None =
     data = Encyclopedia(spark, folder, output=output)
     pages = _store_articles(data)
     assignments = StoredAssignments(pages, data.current, data.output_path("assignments"))
-    assignments.refresh()
+    assignments.refresh(SNAPSHOT_VERSION)
     pages.merge(data.table("article_edits"))
     return assignments.compare(SNAPSHOT_VERSION, assignments.refresh())
 
@@ -50,7 +50,8 @@ def model_daily_update(spark: SparkSession, folder: str, output: str | None = No
     data = Encyclopedia(spark, folder, output=output)
     history = ModelHistory(spark, data.output_path("models"))
     edits = data.texts("article_edits")
-    updated = apply_daily_updates(edits, data.current, data.corpus().count(), history)
+    updated = apply_daily_updates(edits, data.current, data.corpus_size(), history)
+    save_model(spark, updated, data.output_path("model"))
     return topic_masses(updated.model.to_frame(spark)).select("topic_id", "term", "mass")
 
 

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from topicloom.jobs.scoring import store_by_topic
 from topicloom.operators import charts, inference, topic_usage
 from topicloom.operators.classification import predict_labels
+from topicloom.operators.corpus import select_corpus
+from topicloom.operators.edits import usable_edits
 from topicloom.operators.neighbours import nearest_documents
 from topicloom.operators.topic_quality import label_agreement
+from topicloom.operators.topic_shift import topic_shifts
+from topicloom.plans.bounds import broadcast_if_small
 from topicloom.queries.inputs import ARTICLE_KEY, Encyclopedia, is_held_out
 
 
@@ -114,6 +118,15 @@ def model_topic_migration(spark: SparkSession, folder: str) -> DataFrame:
     return topic_usage.migration(data.corpus(), data.models.load("previous"), data.current.model)
 
 
+def edit_topic_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each edit's topics against its page's version before, to flag edits that change the subject."""
+    data = Encyclopedia(spark, folder)
+    edited = broadcast_if_small(data.table("article_edits").select(ARTICLE_KEY).distinct())
+    pages = select_corpus(data.texts().join(edited, ARTICLE_KEY, "left_semi"), data.tokenizer)
+    edits = usable_edits(data.texts("article_edits"), data.tokenizer)
+    return topic_shifts(*(inference.score(side, data.current.model) for side in (pages, edits)))
+
+
 def category_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """A category for every article, learned from the mixtures of labelled ones not held out."""
     role = (
@@ -128,6 +141,6 @@ def category_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def related_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """For every article, five others whose topic mixtures are within 0.02 of the most similar."""
+    """For every article, five others with the most similar topic mixtures, or nearly so."""
     data = Encyclopedia(spark, folder)
     return nearest_documents(data.scored(), ARTICLE_KEY, data.current.model.num_topics)

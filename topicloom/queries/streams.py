@@ -11,7 +11,8 @@ from topicloom.operators.features import collect_vocabulary
 from topicloom.operators.topics import top_terms
 from topicloom.operators.training import initial_model
 from topicloom.queries.inputs import ARTICLE_KEY, CURRENT_MODEL, Encyclopedia
-from topicloom.sources.csv_corpus import DUMP_SCHEMA, stream_csv_corpus
+from topicloom.sources.csv_corpus import DUMP_SCHEMA, land_dump_files, stream_csv_corpus
+from topicloom.sources.files import Folder
 from topicloom.sources.model_store import ModelBundle
 from topicloom.streaming import feed
 from topicloom.streaming.sinks import AppendSink, UpsertSink
@@ -21,7 +22,9 @@ from topicloom.streaming.training import TrainingSink
 def stream_dump_tokenize(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clean and tokenize CSV dump files as they land, appending to a token table."""
     data = Encyclopedia(spark, folder, output=output)
-    records = stream_csv_corpus(spark, data.dump_files(data.output_path("landing")), DUMP_SCHEMA)
+    landing = Folder(spark, data.output_path("landing"))
+    files = land_dump_files(data.texts("dump_records"), landing, DUMP_SCHEMA.names)
+    records = stream_csv_corpus(spark, files, DUMP_SCHEMA)
     tokens = select_corpus(records, data.tokenizer).select(
         "id",
         "revision",

@@ -9,8 +9,13 @@ from topicloom.config import RunConfig
 from topicloom.functions.dates import month_label, utc_month_number
 from topicloom.operators import coverage, sketches
 from topicloom.operators.features import fit_term_weights, keywords, term_weights
-from topicloom.operators.vocabulary import choose_vocabulary, fit_vocabulary, term_statistics
-from topicloom.plans.storage import materialize
+from topicloom.operators.phrases import frequent_phrases
+from topicloom.operators.vocabulary import (
+    choose_vocabulary,
+    counted_term_statistics,
+    inverse_document_frequency,
+    term_statistics,
+)
 from topicloom.queries.inputs import ARTICLE_KEY, CURRENT_MODEL, Encyclopedia
 from topicloom.sources.exports import export_vocabulary
 
@@ -28,9 +33,8 @@ def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def vocabulary_max_df(spark: SparkSession, folder: str) -> DataFrame:
     """The vocabulary with the upper bound on document frequency applied, dropping boilerplate."""
     data = Encyclopedia(spark, folder, RunConfig(apply_max_df=True))
-    corpus = materialize(data.corpus().select("tokens"))
-    num_docs = corpus.count()
-    chosen = choose_vocabulary(term_statistics(corpus), data.config, num_docs)
+    statistics, num_docs = counted_term_statistics(data.corpus(), data.config.min_df)
+    chosen = choose_vocabulary(statistics, data.config, num_docs)
     return chosen.withColumn("df_share", F.col("df") / num_docs)
 
 
@@ -44,8 +48,9 @@ def vocabulary_export(spark: SparkSession, folder: str, output: str | None = Non
 def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The inverse document frequency of every vocabulary term."""
     data = Encyclopedia(spark, folder)
-    corpus = materialize(data.corpus().select("tokens"))
-    return fit_vocabulary(corpus, data.config, corpus.count()).drop("tf")
+    statistics, num_docs = counted_term_statistics(data.corpus(), data.config.min_df)
+    chosen = choose_vocabulary(statistics, data.config).drop("tf")
+    return chosen.withColumn("idf", inverse_document_frequency(F.col("df"), num_docs))
 
 
 def term_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +68,12 @@ def article_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return keywords(_term_weights(spark, folder), ARTICLE_KEY, per_document=5)
 
 
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The two-word phrases that tokenizing splits apart, as candidates for single terms."""
+    data = Encyclopedia(spark, folder)
+    return frequent_phrases(data.texts(), data.tokenizer)
+
+
 def saved_model_features(spark: SparkSession, folder: str) -> DataFrame:
     """Features from the current model's own vocabulary and IDF weights, fitting nothing."""
     data = Encyclopedia(spark, folder)

@@ -14,17 +14,16 @@ from topicloom.operators import model_selection
 from topicloom.operators.features import PreparedCorpus
 from topicloom.operators.grouped_training import train_by_group
 from topicloom.operators.inference import score
+from topicloom.operators.themes import as_themes
 from topicloom.operators.topic_matching import topic_lineage
 from topicloom.operators.topics import top_terms
 from topicloom.operators.training import train
-from topicloom.plans.storage import materialize
+from topicloom.plans.storage import store
 from topicloom.queries.inputs import ARTICLE_KEY, Encyclopedia, is_held_out
 from topicloom.sources.model_store import ModelBundle, save_model
 
-# A slice of the corpus may be small, so it takes fewer, longer steps on batches of a minimum size.
-SLICE_CONFIG = RunConfig(
-    max_iterations=12, min_batch_size=500, learning_offset=1.0, terms_per_topic=10
-)
+# A slice of the corpus may be small, so slices of all sizes take larger batches and longer steps.
+SLICE_CONFIG = RunConfig(subsampling_rate=0.2, learning_offset=1.0, terms_per_topic=10)
 
 
 def lda_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +88,7 @@ def lda_subtopics_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Four subtopics for each category, learned from that category's articles alone."""
     config = replace(SLICE_CONFIG, num_topics=4)
     corpus = Encyclopedia(spark, folder).corpus().where(F.col("category").isNotNull())
-    stored = materialize(corpus.select(ARTICLE_KEY, "category", "tokens"))
+    stored = store(corpus.select(ARTICLE_KEY, "category", "tokens"))
     terms = train_by_group(stored, config, ARTICLE_KEY, "category")
     top = top_terms(terms, config.terms_per_topic, ["category", "num_docs", "vocab_size"])
     return top.select("category", "topic_id", "rank", "term", "weight", "num_docs", "vocab_size")
@@ -101,11 +100,11 @@ def topic_evolution_by_year(spark: SparkSession, folder: str) -> DataFrame:
     Every year starts from a model of all years, so a change of topics reflects a change of texts.
     """
     year = F.year(utc_date("created_at")).alias("year")
-    stored = materialize(Encyclopedia(spark, folder).corpus().select(ARTICLE_KEY, year, "tokens"))
+    stored = store(Encyclopedia(spark, folder).corpus().select(ARTICLE_KEY, year, "tokens"))
     pooled = train(PreparedCorpus.fit_stored(stored, SLICE_CONFIG, ARTICLE_KEY), SLICE_CONFIG)
-    yearly = replace(SLICE_CONFIG, max_iterations=6)
-    terms = train_by_group(stored, yearly, ARTICLE_KEY, "year", base=pooled)
-    return topic_lineage(terms, "year", yearly.terms_per_topic)
+    terms = train_by_group(stored, SLICE_CONFIG, ARTICLE_KEY, "year", base=pooled)
+    themes = as_themes(terms, score(stored, pooled), "year", pooled.num_topics)
+    return topic_lineage(themes, "year", SLICE_CONFIG.terms_per_topic)
 
 
 def _learn_topics(data: Encyclopedia) -> DataFrame:

@@ -5,6 +5,7 @@ Such files cannot be split, so each is read by one task: a large corpus should c
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicloom.functions.csv_fields import is_single_record, quote_field
+from topicloom.plans.bounds import broadcast_if_small
 from topicloom.plans.layout import row_in_partition
+from topicloom.plans.storage import store
+from topicloom.sources.csv_quoting import files_with_open_quotes
 from topicloom.sources.csv_types import apply_schema
+from topicloom.sources.files import Folder
 from topicloom.sources.tables import MAX_BYTES_PER_TRIGGER
 
 DUMP_SCHEMA = (
@@ -48,7 +53,11 @@ WRITE_OPTIONS = {
 
 
 def read_csv_corpus(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    multi_line: bool = True,
+    check_quotes: bool = True,
 ) -> DataFrame:
     """Read CSV files that have a ``text`` column, keeping malformed records.
 
@@ -58,9 +67,11 @@ def read_csv_corpus(
     Args:
         schema: The columns of the header and their types. Without one, all are strings.
         multi_line: Turn off for files with one record per line, which Spark can then split.
+        check_quotes: Turn off to save a pass over files whose quoting is known to be sound.
 
     Raises:
-        ValueError: The header has no ``text`` column.
+        ValueError: The header has no ``text`` column, or a quote that is never closed would
+            swallow the records after it.
     """
     options = {**READ_OPTIONS, "multiLine": multi_line}
     header = spark.read.options(**options).csv(path).schema
@@ -68,6 +79,9 @@ def read_csv_corpus(
     found = header.names or schema.names
     if "text" not in found:
         raise ValueError(f"The CSV header at {path} has no 'text' column, only {found}")
+    if multi_line and check_quotes and (broken := files_with_open_quotes(spark, path).take(10)):
+        files = ", ".join(row.file for row in broken)
+        raise ValueError(f"Records would be lost to a quote that is never closed in {files}")
     return apply_schema(spark.read.options(**options).schema(_as_text(schema)).csv(path), schema)
 
 
@@ -103,5 +117,26 @@ def restore_dump_files(records: DataFrame, folder: str, names: Sequence[str]) ->
     records.where(raw != "").select(F.concat(header, record)).write.text(folder)
 
 
+def land_dump_files(records: DataFrame, landing: Folder, names: Sequence[str]) -> str:
+    """Restore the records that no earlier call has, and return the pattern of all landed files.
+
+    A delivery is prepared out of sight, with the list of its records, and appears in one rename. So
+    a stream never sees half of one, and a stop at any point neither loses nor repeats a record.
+    """
+    origin, delivered = ["file_name", "record_id"], landing.versions("records")
+    new = records.select(*origin)
+    if delivered:
+        lists = [f"{landing.path}/version={number}/records" for number in delivered]
+        new = new.join(landing.spark.read.schema(new.schema).parquet(*lists), origin, "left_anti")
+    if not delivered or not new.isEmpty():
+        draft = f"_draft-{uuid.uuid4().hex}"
+        new = store(new, f"{landing.path}/{draft}/records")
+        if delivered:
+            records = records.join(broadcast_if_small(new), origin, "left_semi")
+        restore_dump_files(records, f"{landing.path}/{draft}/files", names)
+        landing.rename(draft, f"version={max(delivered, default=0) + 1}")
+    return f"{landing.path}/version=*/files"
+
+
 def _as_text(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in schema.names])

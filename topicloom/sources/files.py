@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,16 +33,18 @@ class Folder:
         system, path = locate(self.spark, f"{self.path}/{name}")
         return system.exists(path)
 
-    def write_json(self, name: str, document: Any) -> None:
-        """Write or replace a UTF-8 JSON file."""
+    def write_text(self, name: str, text: str) -> None:
+        """Write or replace a UTF-8 file."""
         system, path = locate(self.spark, f"{self.path}/{name}")
-        content = json.dumps(document, ensure_ascii=False, indent=2, allow_nan=False).encode()
         stream = system.create(path, True)
         try:
-            stream.write(content)
+            stream.write(text.encode())
         finally:
             stream.close()
 
+    def write_json(self, name: str, document: Any) -> None:
+        self.write_text(name, json.dumps(document, ensure_ascii=False, indent=2, allow_nan=False))
+
     def read_json(self, name: str) -> Any:
         """Parse a JSON file; None if it is missing or was cut short by a crash."""
         system, path = locate(self.spark, f"{self.path}/{name}")
@@ -54,15 +58,43 @@ class Folder:
         finally:
             stream.close()
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths, relative to the folder, that match a pattern."""
+        escaped = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        system, path = locate(self.spark, f"{escaped}/{pattern}")
+        found = (file.getPath().toString().split("/") for file in system.globStatus(path) or [])
+        return ["/".join(parts[-1 - pattern.count("/") :]) for parts in found]
+
     def versions(self, marker: str) -> list[int]:
         """The numbers of the subfolders ``version=<n>`` that hold a marker file, rising."""
-        system, pattern = locate(self.spark, f"{self.path}/version=*/{marker}")
-        names = (file.getPath().getParent().getName() for file in system.globStatus(pattern) or [])
+        names = (path.split("/")[0] for path in self.glob(f"version=*/{marker}"))
         return sorted(int(name.removeprefix("version=")) for name in names)
 
+    def mark_finished(self) -> None:
+        """Spark leaves this marker itself after a write, unless the cluster has turned that off."""
+        if not self.contains(SUCCESS):
+            self.write_text(SUCCESS, "")
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Publish a finished subfolder in one step, under a name that is not yet taken."""
+        system, path = locate(self.spark, f"{self.path}/{name}")
+        target = locate(self.spark, f"{self.path}/{new_name}")[1]
+        if system.exists(target) or not system.rename(path, target):
+            raise OSError(f"Could not publish {self.path}/{new_name}")
+
+    def size(self) -> int:
+        """The bytes of all files under the path."""
+        system, path = locate(self.spark, self.path)
+        return system.getContentSummary(path).getLength()
+
     def signature(self) -> str:
-        """A string that changes when files under the path are added, removed or resized."""
+        """A checksum of the path, size and time of change of every file under the path."""
         system, path = locate(self.spark, self.path)
-        summary = system.getContentSummary(path)
-        modified = system.getFileStatus(path).getModificationTime()
-        return f"{self.path}|{summary.getFileCount()}|{summary.getLength()}|{modified}"
+        entries, pending = [], [system.getFileStatus(path)]
+        while pending:
+            entry = pending.pop()
+            if entry.isDirectory():
+                pending.extend(system.listStatus(entry.getPath()))
+            else:
+                entries.append((str(entry.getPath()), entry.getLen(), entry.getModificationTime()))
+        return hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()

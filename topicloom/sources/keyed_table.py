@@ -1,7 +1,8 @@
 """Upserts and deletes on plain Parquet, at a cost that follows the change and not the table.
 
-A table is a snapshot plus numbered change sets, each an ordinary Parquet folder that counts once
-its ``_SUCCESS`` file exists. A read overlays the change sets on the snapshot with an anti-join.
+A table is a snapshot plus numbered change sets, each a Parquet folder that counts once its
+``_SUCCESS`` file exists. Both are laid out by the same buckets of the key, so a lookup reads only
+the buckets of its keys, and a read overlays the changes without ever shuffling the snapshot.
 Finished folders are never rewritten or removed, so readers and restarts see whole versions; those
 older than the latest snapshot can be left to a retention policy.
 """
@@ -9,21 +10,31 @@ older than the latest snapshot can be left to a retention policy.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicloom.plans.bounds import broadcast_if_small
+from topicloom.plans.buckets import BucketLayout
+from topicloom.plans.storage import PAGE_ROWS
 from topicloom.sources.files import SUCCESS, Folder
 
+BUCKET_COUNT = "buckets.json"
+# Change sets are folded into a new snapshot once they outweigh this share of the old one.
+COMPACTION_SHARE = 0.25
+# Below this size they are not worth it, unless there are many of them.
+MIN_COMPACTION_BYTES = 32 << 20
+
 
 class KeyedTable:
     """A stored table with one row per key. Key columns are never null.
 
     Args:
         schema: The columns, as a DDL string or a StructType.
-        compact_every: Change sets that may pile up before they are folded into a new snapshot.
+        buckets: By default the session's shuffle partitions. The first use fixes it for good.
+        compact_every: Change sets of any size that may pile up before a new snapshot is written.
     """
 
     def __init__(
@@ -32,14 +43,17 @@ class KeyedTable:
         path: str,
         schema: str | T.StructType,
         key: Sequence[str],
+        buckets: int | None = None,
         compact_every: int = 100,
     ) -> None:
         self.spark = spark
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self._buckets = buckets
         self._compact_every = compact_every
-        self._snapshots = Folder(spark, path) / "snapshots"
-        self._changes = Folder(spark, path) / "changes"
+        self._folder = Folder(spark, path)
+        self._snapshots = self._folder / "snapshots"
+        self._changes = self._folder / "changes"
 
     def version(self) -> int | None:
         """The latest finished version; None for a table that was never written."""
@@ -47,8 +61,10 @@ class KeyedTable:
         return max(finished, default=None)
 
     def write_snapshot(self, version: int, rows: DataFrame) -> None:
-        """Store the whole content of the table as of a version."""
-        _write(rows.select(*self.schema.names), self._snapshots, version)
+        """Store the whole table as of a version, over what an interrupted attempt left behind."""
+        folder = self._snapshots / f"version={version}"
+        self._layout.write(rows.select(*self.schema.names), folder.path)
+        folder.mark_finished()
 
     def commit(self, version: int, rows: DataFrame, removed: Column | bool = False) -> bool:
         """Store a change set, unless the table already has this version or a later one.
@@ -61,29 +77,25 @@ class KeyedTable:
         latest = self.version()
         if latest is not None and version <= latest:
             return False
-        is_removed = F.lit(removed).eqNullSafe(True).alias("_removed")
-        _write(rows.select(*self.schema.names, is_removed), self._changes, version)
-        if len(self._parts(version)[1]) >= self._compact_every:
+        folder = self._changes / f"version={version}"
+        marks = {"_removed": F.lit(removed).eqNullSafe(True), "_bucket": self._layout.bucket()}
+        in_order = rows.withColumns(marks).select(*self.schema.names, *marks)
+        writer = in_order.sortWithinPartitions("_bucket").write.mode("overwrite")
+        writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder.path)
+        folder.mark_finished()
+        if self._needs_compaction(version):
             self.write_snapshot(version, self.read(version))
         return True
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the latest."""
-        snapshot, pending = self._parts(version)
-        if not pending:
-            return self._scan(self._snapshots, snapshot).select(*self.schema.names)
-        changes = self._scan(self._changes, pending)
-        if not snapshot:
-            return self._latest_upserts(changes)
-        unchanged = self._scan(self._snapshots, snapshot).join(
-            broadcast_if_small(changes.select(*self.key)), self.key, "left_anti"
-        )
-        return unchanged.select(*self.schema.names).unionByName(self._latest_upserts(changes))
+        return self._overlay(version, None)
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows for some keys. Unless the keys are very many, the snapshot is not shuffled."""
-        wanted = broadcast_if_small(keys.select(*self.key).distinct(), keys.count())
-        return self.read(version).join(wanted, self.key, "left_semi")
+        """The rows for some keys, read from the buckets of those keys alone."""
+        counts = dict(keys.groupBy(self._layout.bucket()).count().collect())
+        wanted = broadcast_if_small(keys.select(*self.key).distinct(), sum(counts.values()))
+        return self._overlay(version, list(counts)).join(wanted, self.key, "left_semi")
 
     def changed_keys(self, after: int, until: int) -> DataFrame:
         """The keys written or deleted by the versions in ``(after, until]``, possibly repeated."""
@@ -93,9 +105,39 @@ class KeyedTable:
         """The rows that the versions in ``(after, until]`` wrote and left standing."""
         return self._latest_upserts(self._changes_between(after, until))
 
+    @cached_property
+    def _layout(self) -> BucketLayout:
+        recorded = self._folder.read_json(BUCKET_COUNT)
+        layout = BucketLayout.of(self.spark, self.key, recorded or self._buckets)
+        if recorded is None:
+            self._folder.write_json(BUCKET_COUNT, layout.count)
+        return layout
+
+    def _overlay(self, version: int | None, buckets: list[int] | None) -> DataFrame:
+        """A version's rows in some buckets, or in all."""
+
+        def is_wanted(bucket: Column) -> Column:
+            return F.lit(True) if buckets is None else bucket.isin(buckets)
+
+        snapshot, pending = self._parts(version)
+        changes = self._scan_changes(pending).where(is_wanted(F.col("_bucket")))
+        if snapshot is None:
+            return self._latest_upserts(changes)
+        stored = self._layout.read(self.spark, snapshot.path, self.schema.toNullable().toDDL())
+        stored = stored.where(is_wanted(BucketLayout.bucket_of_file()))
+        if not pending:
+            return stored
+        unchanged = stored.join(broadcast_if_small(changes.select(*self.key)), self.key, "left_anti")
+        return unchanged.select(*self.schema.names).unionByName(self._latest_upserts(changes))
+
+    def _needs_compaction(self, version: int) -> bool:
+        snapshot, pending = self._parts(version)
+        changed = sum((self._changes / f"version={number}").size() for number in pending)
+        allowed = max(MIN_COMPACTION_BYTES, COMPACTION_SHARE * snapshot.size() if snapshot else 0)
+        return changed > allowed or len(pending) >= self._compact_every
+
     def _changes_between(self, after: int, until: int) -> DataFrame:
-        versions = [v for v in self._changes.versions(SUCCESS) if after < v <= until]
-        return self._scan(self._changes, versions)
+        return self._scan_changes([v for v in self._changes.versions(SUCCESS) if after < v <= until])
 
     def _latest_upserts(self, changes: DataFrame) -> DataFrame:
         values = F.struct("_removed", *(name for name in self.schema.names if name not in self.key))
@@ -107,23 +149,21 @@ class KeyedTable:
             .select(*self.schema.names)
         )
 
-    def _parts(self, version: int | None) -> tuple[list[int], list[int]]:
+    def _parts(self, version: int | None) -> tuple[Folder | None, list[int]]:
         """The snapshot, if any, and the change sets after it that make up a version."""
         snapshots, changes = (
             [v for v in folder.versions(SUCCESS) if version is None or v <= version]
             for folder in (self._snapshots, self._changes)
         )
-        return snapshots[-1:], [v for v in changes if not snapshots or v > snapshots[-1]]
-
-    def _scan(self, folder: Folder, versions: list[int]) -> DataFrame:
-        schema = T.StructType(list(self.schema)).add("_removed", "boolean").add("version", "long")
-        paths = [(folder / f"version={version}").path for version in versions]
+        if not snapshots:
+            return None, changes
+        latest = snapshots[-1]
+        return self._snapshots / f"version={latest}", [v for v in changes if v > latest]
+
+    def _scan_changes(self, versions: list[int]) -> DataFrame:
+        marks = T.StructType.fromDDL("_removed boolean, _bucket int, version long")
+        schema = T.StructType([*self.schema, *marks])
+        paths = [(self._changes / f"version={version}").path for version in versions]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", folder.path).parquet(*paths)
-
-
-def _write(rows: DataFrame, folder: Folder, version: int) -> None:
-    """Write one version, over whatever an interrupted attempt at it left behind."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet((folder / f"version={version}").path)
+        return self.spark.read.schema(schema).option("basePath", self._changes.path).parquet(*paths)

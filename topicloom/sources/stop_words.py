@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from topicloom.config import RunConfig
 from topicloom.functions.text import Tokenizer
 from topicloom.plans.bounds import collect_bounded
+from topicloom.sources.files import Folder
 from topicloom.sources.tables import SCHEMAS
 
 MAX_STOP_LIST_LINES = 200_000
@@ -53,11 +54,24 @@ def bundled_stop_lists(spark: SparkSession, languages: Sequence[str]) -> DataFra
     return spark.createDataFrame(rows, SCHEMAS["stop_words"])
 
 
-def read_stop_list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read text files of one word per line. A file's name up to its first dot is its language."""
-    return spark.read.text(folder).select(
-        F.substring_index("_metadata.file_name", ".", 1).alias("lang"), F.col("value").alias("word")
-    )
+def read_stop_list_files(spark: SparkSession, folder: str, languages: Sequence[str]) -> DataFrame:
+    """Read the lists of some languages from text files of one word per line, and no other file.
+
+    Up to its first dot, a file is named by the language's code or full name, as in ``id.txt`` or
+    ``indonesian``. Either form may be asked for, and is returned as ``lang``.
+
+    Raises:
+        FileNotFoundError: One of the languages has no file.
+    """
+    names = Folder(spark, folder).glob("*")
+    lists = spark.createDataFrame([], SCHEMAS["stop_words"]).limit(0)
+    for language in languages:
+        own = [name for name in names if _full_name(name.split(".")[0]) == _full_name(language)]
+        if not own:
+            raise FileNotFoundError(f"There is no file for the stop list {language!r} in {folder}")
+        lines = spark.read.text([f"{folder}/{name}" for name in own])
+        lists = lists.union(lines.select(F.lit(language), "value"))
+    return lists
 
 
 def configured_entries(stop_lists: DataFrame, languages: Sequence[str]) -> DataFrame:
@@ -71,6 +85,12 @@ def merge_stop_lists(stop_lists: DataFrame, languages: Sequence[str]) -> DataFra
     return configured_entries(stop_lists, languages).groupBy("word").agg(*lines)
 
 
+def count_entries(stop_lists: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """One row per ``list_name`` and distinct ``word``, with its ``n_lines`` in that list."""
+    entries = configured_entries(stop_lists, languages).withColumnRenamed("lang", "list_name")
+    return entries.groupBy("list_name", "word").agg(F.count("*").alias("n_lines"))
+
+
 def load_tokenizer(stop_lists: DataFrame, config: RunConfig) -> Tokenizer:
     """The tokenizer of a config, holding the union of the stop lists that it names."""
     entries = configured_entries(stop_lists, config.stop_languages).select("word")
@@ -78,9 +98,14 @@ def load_tokenizer(stop_lists: DataFrame, config: RunConfig) -> Tokenizer:
     return Tokenizer(frozenset(row.word for row in rows), config)
 
 
+def _full_name(language: str) -> str:
+    return {"id": "indonesian", **SPARK_LISTS}.get(language, language)
+
+
 def _bundled_list(language: str) -> list[str]:
-    if language == "id":
+    name = _full_name(language)
+    if name == "indonesian":
         return INDONESIAN
-    if language not in SPARK_LISTS:
+    if name not in SPARK_LISTS.values():
         raise ValueError(f"No bundled stop list for {language!r}: supply one as a file")
-    return StopWordsRemover.loadDefaultStopWords(SPARK_LISTS[language])
+    return StopWordsRemover.loadDefaultStopWords(name)

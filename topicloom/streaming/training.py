@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from topicloom.operators.edits import distinct_edits, usable_edits
 from topicloom.operators.features import encode
-from topicloom.operators.training import MAX_TRAINING_PASSES, batch_statistics, online_step
+from topicloom.operators.training import batch_statistics, online_step
 from topicloom.plans.layout import partitions_per_slice
 from topicloom.plans.storage import temporary_table
 from topicloom.sources.model_store import ModelBundle, ModelHistory
@@ -29,17 +28,11 @@ class TrainingSink(Sink):
 
     Args:
         start: The model to begin with while no version is published.
-        step_edits: A micro-batch is cut into learning steps of about this many edits.
-        max_steps: Beyond this many steps in a micro-batch, the steps grow instead.
+        steps_per_batch: The learning steps into which every micro-batch is cut, whatever its size.
     """
 
     def __init__(
-        self,
-        deliveries: DataFrame,
-        folder: str,
-        start: ModelBundle,
-        step_edits: int = 128,
-        max_steps: int = 16,
+        self, deliveries: DataFrame, folder: str, start: ModelBundle, steps_per_batch: int = 16
     ) -> None:
         edits = usable_edits(distinct_edits(deliveries), start.tokenizer)
         features = edits.select(
@@ -50,8 +43,7 @@ class TrainingSink(Sink):
         super().__init__(features, folder)
         self.history = ModelHistory(self.spark, f"{folder}/models")
         self._first = replace(start, notes={"batch_id": -1, "steps": 0, "edits": 0})
-        self._step_edits = step_edits
-        self._max_steps = max_steps
+        self._steps_per_batch = steps_per_batch
 
     def writer(self) -> DataStreamWriter:
         return self.stream.writeStream.foreachBatch(self._learn)
@@ -65,19 +57,17 @@ class TrainingSink(Sink):
         if batch_id <= bundle.notes["batch_id"]:
             drain(batch)
             return
-        model, config = bundle.model, bundle.tokenizer.config
+        model, config, steps = bundle.model, bundle.tokenizer.config, self._steps_per_batch
         with temporary_table(batch.sortWithinPartitions("lot")) as features:
             arrived = features.count()
+            if not arrived:
+                return
             seen = bundle.notes["edits"] + arrived
-            steps = min(math.ceil(arrived / self._step_edits), self._max_steps)
             partitions = partitions_per_slice(features, steps)
             for part in range(steps):
                 lots = F.col("lot").between(part * LOTS // steps, (part + 1) * LOTS // steps - 1)
-                (learned,) = batch_statistics(
-                    features.where(lots), [model], partitions, MAX_TRAINING_PASSES
-                )
+                (learned,) = batch_statistics(features.where(lots), [model], partitions)
                 step = bundle.notes["steps"] + part + 1
                 model = online_step(model, learned, seen * steps / arrived, config, step)
-        if steps:
-            notes = {"batch_id": batch_id, "steps": bundle.notes["steps"] + steps, "edits": seen}
-            self.history.publish(replace(bundle, model=model, notes=notes))
+        notes = {"batch_id": batch_id, "steps": step, "edits": seen, "steps_per_batch": steps}
+        self.history.publish(replace(bundle, model=model, notes=notes))
