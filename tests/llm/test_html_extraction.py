@@ -85,6 +85,11 @@ def test_markup_entities_and_white_space():
     assert blocks_of(html) == ["Café &lt; 🌋 unbroken line 1 < 2", "Last."]
 
 
+def test_boxes_without_end_tags_are_one_text_wherever_the_longest_stands():
+    texts = ["One.", "Two.", "Three.", sentences(5), "Four.", "Five.", "Six."]
+    assert blocks_of("".join(f"<div><p>{text}" for text in texts)) == texts
+
+
 def test_odd_pages(spark):
     long, only_furniture = sentences(20_000), f"<nav>{NOTE}</nav><article></article><ul>{LINKS}</ul>"
     cases = [(None, ""), ("", ""), (only_furniture, ""), ("bare text", "bare text"), ("</div><p", "")]

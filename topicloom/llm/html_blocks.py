@@ -51,6 +51,7 @@ class Element:
         path: A number that it shares with the elements reached by the same tags and named boxes.
         names: The words of its class, id and role.
         first, end: The range of the page's blocks that lie in it.
+        has_end_tag: Whether the page ends it by a tag of its own.
     """
 
     tag: str
@@ -60,6 +61,15 @@ class Element:
     is_unseen: bool = False
     first: int = 0
     end: int = 0
+    has_end_tag: bool = False
+
+    @property
+    def continues_parent(self) -> bool:
+        """Whether it lies in its like only because the end tags of both were left out."""
+        parent = self.parent
+        if parent is None or self.has_end_tag or parent.has_end_tag:
+            return False
+        return (self.tag, self.names) == (parent.tag, parent.names)
 
 
 @dataclass
@@ -118,8 +128,9 @@ class _Reader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
-            while self._close_element().tag != tag:
+            while (closed := self._close_element()).tag != tag:
                 pass
+            closed.has_end_tag = True
         elif tag == "a":
             self._link_opened_in = None
         elif tag in ("p", "br"):

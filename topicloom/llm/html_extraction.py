@@ -167,7 +167,8 @@ def _kinship(page: Page, blocks: list[Block], lead: Block) -> dict[Element, floa
             kinship[element] = 1.0
     for inner, outer in pairwise(_lineage(article)):
         holds_more = outer.end - outer.first > inner.end - inner.first
-        kinship[outer] = kinship[inner] * (BOX_DECAY if holds_more else 1)
+        is_apart = holds_more and not inner.continues_parent
+        kinship[outer] = kinship[inner] * (BOX_DECAY if is_apart else 1)
     kinship |= {block.element: 1.0 for block in (headline or lead, *set_in)}
     for element in page.elements:
         if element not in kinship:
@@ -203,7 +204,8 @@ def _holds(element: Element, block: Block) -> bool:
 
 
 def _passed_down(values: dict[Element, float], element: Element) -> float:
-    return values[element.parent] * (BOX_DECAY if element.tag in BOX_TAGS else 1)
+    opens_part = element.tag in BOX_TAGS and not element.continues_parent
+    return values[element.parent] * (BOX_DECAY if opens_part else 1)
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:
