@@ -99,7 +99,8 @@ def test_text_must_be_a_string_column(spark):
 def test_stop_lists_come_from_files_or_are_bundled(spark, tmp_path):
     (tmp_path / "id.txt").write_text("yang\n\ndan\n")
     (tmp_path / "nl.txt").write_text("het\n")
-    from_files = load_tokenizer(read_stop_list_files(spark, str(tmp_path)), RunConfig())
+    lists = read_stop_list_files(spark, str(tmp_path), RunConfig().stop_languages)
+    from_files = load_tokenizer(lists, RunConfig())
     assert from_files.stop_words == {"yang", "dan"}
     bundled = load_tokenizer(bundled_stop_lists(spark, ("id", "en")), RunConfig())
     assert {"yang", "the"} < bundled.stop_words
