@@ -98,10 +98,11 @@ def test_text_must_be_a_string_column(spark):
 
 def test_stop_lists_come_from_files_or_are_bundled(spark, tmp_path):
     (tmp_path / "id.txt").write_text("yang\n\ndan\n")
+    (tmp_path / "en.txt").write_text("the\n")
     (tmp_path / "nl.txt").write_text("het\n")
     lists = read_stop_list_files(spark, str(tmp_path), RunConfig().stop_languages)
     from_files = load_tokenizer(lists, RunConfig())
-    assert from_files.stop_words == {"yang", "dan"}
+    assert from_files.stop_words == {"yang", "dan", "the"}
     bundled = load_tokenizer(bundled_stop_lists(spark, ("id", "en")), RunConfig())
     assert {"yang", "the"} < bundled.stop_words
     with pytest.raises(ValueError, match="jv"):
