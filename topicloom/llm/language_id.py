@@ -7,8 +7,10 @@ text in one pass, with a broadcast model and no shuffle.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ MAX_LANGUAGES = 256
 SLICE_CELLS = 1 << 24
 PASSAGES_PER_SEQUENCE = 4
 SEQUENCES_PER_STEP = 64
+# How many times more documents than wanted a draw lets through, and by how much a short one widens.
+OVERDRAW = 3
 
 
 @dataclass(frozen=True)
@@ -62,7 +66,7 @@ def fit_language_model(
 
     Without such rows, the model knows no language. More than ``MAX_LANGUAGES`` are an error.
     """
-    sample = _draw_sample(labelled, training, text_column, label_column)
+    sample = draw_sample(labelled, training, text_column, label_column)
     words = Words.of(sample["text"].combine_chunks())
     usable = np.flatnonzero(words.per_text)
     languages, labels = np.unique(sample["lang"].to_numpy()[usable], return_inverse=True)
@@ -147,24 +151,42 @@ def _from_marginals(
     return lambda text: run_field(F.make_valid_utf8(text))
 
 
-def _draw_sample(
+def draw_sample(
     labelled: DataFrame, training: Training, text_column: str, label_column: str
 ) -> pa.Table:
-    """The ``lang`` and a stretch of the ``text`` of the documents to learn from, in a fixed order."""
+    """The ``lang`` and a stretch of the ``text`` of the documents to learn from, in a fixed order.
+
+    They are each language's distinct texts with the smallest hashes. Only hashes under a bound leave
+    the scan, so the shuffle does not grow with the corpus. The bound rises for a language that copies
+    or texts without letters leave short.
+    """
     rows = labelled.select(
         F.col(label_column).cast("string").alias("lang"),
         F.make_valid_utf8(F.col(text_column).cast("string")).alias("text"),
     ).where(F.col("lang").isNotNull())
-    languages = collect_bounded(rows.select("lang").distinct(), MAX_LANGUAGES, "languages")
-    each = max(1, training.sample_size // max(len(languages), 1))
+    counts = collect_bounded(rows.groupBy("lang").count(), MAX_LANGUAGES, "languages")
+    each = max(1, training.sample_size // max(len(counts), 1))
+    shares = {language: OVERDRAW * each / count for language, count in counts}
 
     draw = F.xxhash64(F.lit(training.seed), "text")
     room = F.greatest(F.length("text") - training.sample_characters, F.lit(0)) + 1
     stretch = F.substr("text", F.pmod(draw, room) + 1, F.lit(training.sample_characters))
     stretches = rows.select("lang", draw.alias("draw"), stretch.alias("text"))
-    drawn = top_per_group(stretches.where(F.col("text").rlike(r"\p{L}")), ["lang"], ["draw"], each)
-    sample = collect_bounded_arrow(drawn, each * len(languages), "sampled documents")
-    return sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
+    while True:
+        passed = stretches.where(_is_drawn(shares) & F.col("text").rlike(r"\p{L}")).distinct()
+        drawn = top_per_group(passed, ["lang"], ["draw"], each)
+        sample = collect_bounded_arrow(drawn, each * len(counts), "sampled documents")
+        found = Counter(sample["lang"].to_pylist())
+        short = [name for name, share in shares.items() if found[name] < each and share < 1]
+        if not short:
+            return sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
+        shares |= {name: OVERDRAW * shares[name] for name in short}
+
+
+def _is_drawn(shares: dict[str, float]) -> Column:
+    """Whether a row's ``draw`` lies in the lowest share of all hashes that its ``lang`` is given."""
+    by_language = F.create_map(*map(F.lit, chain(*shares.items()))).cast("map<string, double>")
+    return F.col("draw") / 2.0**64 + 0.5 <= by_language[F.col("lang")]
 
 
 def _spliced_batches(
