@@ -25,7 +25,7 @@ from topicloom.plans.layout import top_per_group
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 # Bytes of text times languages in one forward-backward pass.
-SLICE_CELLS = 1 << 24
+SLICE_CELLS = 1 << 23
 PASSAGES_PER_SEQUENCE = 4
 SEQUENCES_PER_STEP = 64
 # How many times more documents than wanted a draw lets through, and by how much a short one widens.
