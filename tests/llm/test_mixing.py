@@ -92,3 +92,14 @@ def test_the_sample_table_is_scheduled_without_python(spark, tiny_tables, python
     assert sorted(row.doc_id for row in rows) == list(range(200))
     assert len({row.slot for row in rows}) == len({(row.source, row.block) for row in rows})
     assert all(abs((row.slot + 1) * row.target_weight - row.block - 1) < 1 for row in rows)
+
+
+def test_the_carried_columns_do_not_change_the_schedule(spark):
+    rows = [(n, "x" * (5 + n % 17), ["a", "a", "b", None][n % 4]) for n in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixture = Mixture(block_size=20, resolution=12)
+    whole = schedule_sources(table, mixture)
+    narrow = schedule_sources(table, mixture, carried=["doc_id"])
+    places = "document.doc_id", "offset", "slot", "selected"
+    assert narrow.select("document.*").columns == ["doc_id"]
+    assert sorted(narrow.select(*places).collect()) == sorted(whole.select(*places).collect())

@@ -12,7 +12,7 @@ arithmetic and a small join. Only built-in Spark functions are used.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -66,6 +66,7 @@ def schedule_sources(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    carried: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Give every document its place in a stream that holds the sources at their target weights.
 
@@ -73,9 +74,12 @@ def schedule_sources(
     text fills several blocks but is listed once. Repeated rows each get a place, and equal
     deadlines go to the source whose name sorts first. Over ``MAX_SOURCES`` sources are an error.
 
+    Args:
+        carried: The input columns to return. The texts are shuffled only if they are among them.
+
     Returns:
-        A row per input row, and one more for each later ``epoch`` that selects it again. The whole
-        input row is in ``document``. Beside it are ``size``, the rounded ``target_weight``, the
+        A row per input row, and one more for each later ``epoch`` that selects it again. Its carried
+        columns are in ``document``. Beside it are ``size``, the rounded ``target_weight``, the
         ``offset`` and ``block`` within the source, the block's ``release``, ``deadline`` and
         ``slot``, and ``selected``: whether the slot comes before the end of the mixture.
     """
@@ -83,7 +87,7 @@ def schedule_sources(
     lot_bits = (LOTS_PER_PARTITION * shuffle_width(documents.sparkSession)).bit_length()
     rows = (
         documents.select(
-            F.struct("*").alias("document"),
+            F.struct(*carried).alias("document"),
             *row_key(id_column, text_column),
             _source_key(F.col(source_column)).alias("source"),
             F.greatest(F.length(text_or_empty(text_column)), F.lit(1)).cast("long").alias("size"),

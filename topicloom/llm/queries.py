@@ -40,8 +40,8 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in a stream that damps the large sources and keeps all in step."""
-    schedule = schedule_sources(_table(spark, folder, "documents"))
-    return schedule.select("document.doc_id", "document.source", "*").drop("document", "epoch")
+    schedule = schedule_sources(_table(spark, folder, "documents"), carried=["doc_id", "source"])
+    return schedule.select("document.*", "*").drop("document", "epoch")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
