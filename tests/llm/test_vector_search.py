@@ -45,6 +45,12 @@ def test_a_group_receives_only_the_rows_that_it_needs(spark):
     assert data_tiles.count() <= 1_600
 
 
+def test_few_rows_are_not_cut_up_to_occupy_the_cores(spark):
+    table = spark.createDataFrame(list(clustered(100, 4).items()), "id long, vector array<long>")
+    query_tiles, _ = replicate(table, table, 5, JoinLayout(min_groups=1))
+    assert query_tiles.count() == 100
+
+
 def test_odd_vectors_and_fewer_rows_than_asked_for(spark):
     large = 2**30
     usable = {1: [1, 2], 2: [], 3: [-4, 0, 7], 4: [large, large + 1], 5: [large + 1, large - 1]}

@@ -23,12 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.batches import ragged_places
-from topicloom.plans.layout import shuffle_width, top_per_group
+from topicloom.plans.layout import top_per_group
 from topicloom.plans.storage import store
 
 MAX_PIVOTS = 1_024
 SAMPLE_PER_PIVOT = 16
 LLOYD_PASSES = 8
+# To occupy idle cores, a tile's data may shrink to this share of its full size.
+MIN_TILE_SHARE = 0.25
 # Cells of any one matrix of scores or distances in a task.
 MATRIX_CELLS = 1 << 21
 # Bounds are widened by this share, so that floating-point error can never drop a row.
@@ -189,11 +191,16 @@ def _group_bounds(queries: DataFrame, data: DataFrame, voronoi: Broadcast, k: in
 def _tile_counts(
     queries: DataFrame, data: DataFrame, bounds: DataFrame, groups: int, layout: JoinLayout
 ) -> DataFrame:
-    """Into how many parts each group's two sides are cut: enough for memory and for all tasks."""
+    """Into how many parts each group's two sides are cut: enough for memory and for all cores.
+
+    Every part of the data gives each query ``k`` more candidates, so parts are never made tiny.
+    """
     cells = data.groupBy("cell").agg(F.count("*").alias("rows"), F.max("distance").alias("radius"))
     reached = bounds.join(cells, "cell").where("radius >= min_distance")
-    fewest = F.lit(math.ceil(shuffle_width(data.sparkSession) / groups))
-    data_parts = F.greatest(F.ceil(F.sum("rows") / layout.tile_rows), fewest).alias("data_parts")
+    full_tiles = F.sum("rows") / layout.tile_rows
+    cores = F.lit(data.sparkSession.sparkContext.defaultParallelism / groups)
+    for_cores = F.least(cores, full_tiles / MIN_TILE_SHARE)
+    data_parts = F.ceil(F.greatest(full_tiles, for_cores)).alias("data_parts")
     query_parts = F.ceil(F.count("*") / layout.tile_queries).alias("query_parts")
     asked = queries.groupBy("group").agg(query_parts)
     return asked.join(reached.groupBy("group").agg(data_parts), "group")
