@@ -77,6 +77,55 @@ def test_by_default_large_sources_are_damped_and_a_tiny_one_ends_nothing(spark):
     assert kept.pop("tiny") == 1 and min(kept.values()) >= 196
 
 
+def test_thousands_of_small_sources_beside_a_hot_one_meet_their_targets(spark):
+    generator = random.Random(6)
+    counts = {f"s{n}": generator.randint(4, 12) for n in range(2_000)}
+    counts["hot"] = sum(counts.values()) // 2
+    sources = list(Counter(counts).elements())
+    table = documents(spark, [(i, "ten chars.", None, source) for i, source in enumerate(sources)])
+    stream = mixed_stream(schedule_sources(table, Mixture(block_size=10), carried=["source"]))
+    kept = Counter(row.source for row in stream.collect())
+
+    mean = len(sources) / len(counts)
+    weights = {source: min(count, math.sqrt(count * mean)) for source, count in counts.items()}
+    scale = kept.total() / sum(weights.values())
+    assert max(abs(kept[source] - weight * scale) for source, weight in weights.items()) < 1
+    assert all(kept[source] == count for source, count in counts.items() if count <= mean)
+
+
+def test_uneven_weights_give_one_schedule_however_the_slots_are_divided(spark):
+    generator = random.Random(7)
+    parts = {f"s{n:02}": round(1.9**n * generator.uniform(50, 100)) for n in range(12)}
+    weights = {source: Fraction(part, sum(parts.values())) for source, part in parts.items()}
+    counts = {s: 2 + int(weight * generator.randint(900, 2_000)) for s, weight in weights.items()}
+    sources = Counter(counts).elements()
+    table = documents(spark, [(i, "ten chars.", None, source) for i, source in enumerate(sources)])
+    short, long = (
+        schedule_sources(table, Mixture(parts, block_size=10, resolution=n)).sort("slot").collect()
+        for n in (1, 3_600)
+    )
+    assert [row.document.source for row in short if row.selected] == slot_by_slot(weights, counts)
+    assert short == long and len({row.slot for row in short}) == sum(counts.values())
+    for row in short:
+        weight = weights[row.document.source]
+        assert math.floor(row.block / weight) == row.release <= row.slot
+        assert row.slot < row.deadline == math.ceil((row.block + 1) / weight)
+
+
+def test_a_light_source_that_runs_out_ends_the_mixture(spark):
+    sources = ["heavy"] * 12_000 + ["light"]
+    table = documents(spark, [(i, "ten chars.", None, source) for i, source in enumerate(sources)])
+    schedule = schedule_sources(table, Mixture({"heavy": 0.9998, "light": 0.0002}, block_size=10))
+    kept = Counter(row.source for row in mixed_stream(schedule).select("source").collect())
+    assert kept == {"heavy": 9_998, "light": 1}
+
+
+def test_weights_too_far_apart_are_an_error(spark):
+    table = documents(spark, [(1, "x", None, "a"), (2, "x", None, "b")])
+    with pytest.raises(ValueError):
+        schedule_sources(table, Mixture({"a": 1, "b": 1e-30}))
+
+
 def test_an_empty_table(spark):
     assert schedule_sources(documents(spark, [])).isEmpty()
 

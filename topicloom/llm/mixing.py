@@ -5,13 +5,14 @@ Block ``b`` of a source of weight ``w`` is released at slot ``floor(b / w)`` and
 ``ceil((b + 1) / w)``. Every slot goes to the released block with the earliest deadline. After any
 ``t`` slots, each source has then had ``w * t`` blocks to within less than one.
 
-Weights are whole quotas of a period, after which the schedule repeats. So the one sequential step
-is a fold over a single period, whatever the size of the corpus, and a block finds its slot by
-arithmetic and a small join. Only built-in Spark functions are used.
+The slots are cut into stretches that are scheduled side by side. How many blocks wait at any time
+follows from the releases alone, and those counts decide which blocks a stretch inherits. The result
+is that of going through all slots one by one. Only built-in Spark functions are used.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -21,11 +22,14 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.rows import ROW_KEY, row_key, text_or_empty
 from topicloom.plans.bounds import TooManyRows
-from topicloom.plans.layout import shuffle_width
-from topicloom.plans.storage import store
+from topicloom.plans.layout import distribute, shuffle_width
+from topicloom.plans.storage import Scratch, store
 
 MAX_SOURCES = 10_000
 LOTS_PER_PARTITION = 4
+# Digits of the largest weight as a whole number: more than a double has.
+QUOTA_DIGITS = 21
+MAX_SLOT = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -39,8 +43,8 @@ class Mixture:
         exponent: 1 keeps the natural shares, and 0 cuts large sources down to the mean.
         epochs: How often a source may be gone through. The mixture ends when one has run out.
         block_size: Characters in a block. A document belongs to the block in which it starts.
-        resolution: Weights are rounded down to multiples of one over this. A source too light for
-            one multiple gets one, and when it runs out only leaves its slots empty.
+        resolution: Slots in a stretch, raised to the number of sources if that is more. It only
+            divides the work, and does not change the schedule.
         seed: Fixes the order within each source.
     """
 
@@ -72,16 +76,18 @@ def schedule_sources(
 
     A null source is a source of its own. Null and empty texts count as one character, and a long
     text fills several blocks but is listed once. Repeated rows each get a place, and equal
-    deadlines go to the source whose name sorts first. Over ``MAX_SOURCES`` sources are an error.
+    deadlines go to the source whose name sorts first. Over ``MAX_SOURCES`` sources are an error,
+    and so is a weight so small that a deadline lies beyond ``MAX_SLOT``.
 
     Args:
         carried: The input columns to return. The texts are shuffled only if they are among them.
 
     Returns:
         A row per input row, and one more for each later ``epoch`` that selects it again. Its carried
-        columns are in ``document``. Beside it are ``size``, the rounded ``target_weight``, the
+        columns are in ``document``. Beside it are ``size``, the source's ``target_weight``, the
         ``offset`` and ``block`` within the source, the block's ``release``, ``deadline`` and
-        ``slot``, and ``selected``: whether the slot comes before the end of the mixture.
+        ``slot``, and ``selected``: whether the slot comes before the end of the mixture. A source
+        whose share of the mixture covers all its text keeps its short last block in any case.
     """
     # Running totals are taken within ranges of the hash, so no task sorts a whole source.
     lot_bits = (LOTS_PER_PARTITION * shuffle_width(documents.sparkSession)).bit_length()
@@ -97,9 +103,13 @@ def schedule_sources(
     )
     lots = store(rows.groupBy("source", "lot").agg(F.sum("size").alias("size")))
     sources = store(_quotas(lots.groupBy("source").agg(F.sum("size").alias("total")), mixture))
-    if sources.count() > MAX_SOURCES:
+    last_deadline = F.max(F.try_divide(F.col("blocks") + 1, "target_weight"))
+    count, horizon = sources.agg(F.count("*"), last_deadline).first()
+    if count > MAX_SOURCES:
         raise TooManyRows(f"Expected at most {MAX_SOURCES:,} sources with a weight")
-    turns = store(_earliest_deadline_first(sources))
+    if count and horizon > MAX_SLOT:
+        raise ValueError("The weights lie too far apart for the slots to be numbered")
+    slots = _earliest_deadline_first(sources, max(mixture.resolution, count))
 
     lot_starts = lots.select("source", "lot", _size_before(["source"], ["lot"]).alias("lot_start"))
     placed = (
@@ -110,20 +120,22 @@ def schedule_sources(
         .withColumn("offset", F.expr("epoch * total + lot_start + in_lot"))
         .withColumn("block", F.expr(f"`offset` div {mixture.block_size}"))
     )
-    end = _end_of_mixture(sources, turns, mixture)
+    end = _end_of_mixture(sources, slots)
+    slots_needed = F.col("total") * mixture.epochs / mixture.block_size / F.col("target_weight")
+    selected = (F.col("slot") < end) | (F.round(slots_needed, 6) <= end + 1)
     return (
-        _with_slots(placed, turns)
+        placed.join(slots, ["source", "block"], "left")
         .select(
             "document",
             "epoch",
             "size",
-            F.expr("quota / period").alias("target_weight"),
+            "target_weight",
             "offset",
             "block",
-            _release(F.col("block"), F.col("quota")).alias("release"),
-            _deadline(F.col("block"), F.col("quota")).alias("deadline"),
+            "release",
+            "deadline",
             "slot",
-            F.coalesce(F.col("slot") < end, F.lit(False)).alias("selected"),
+            F.coalesce(selected, F.lit(False)).alias("selected"),
         )
         .where("selected OR epoch = 0")
     )
@@ -145,76 +157,161 @@ def _size_before(group: list[str], order: list[str]) -> Column:
 
 
 def _quotas(totals: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each weighted source's slots per period, and whether its running out ends the mixture."""
+    """Each weighted source's ``blocks``, and its share as the fraction ``quota / all_quotas``."""
     if mixture.weights is None:
-        relative = F.col("total") / totals.agg(F.avg("total")).scalar()
-        weight = F.least(relative, relative**mixture.exponent)
+        total, mean = F.col("total"), totals.agg(F.avg("total")).scalar()
+        damped = total**mixture.exponent * mean ** (1 - mixture.exponent)
+        weight = F.when(total > mean, damped).otherwise(total)
     else:
         entries = ((_source_key(F.lit(s)), F.lit(float(w))) for s, w in mixture.weights.items())
         weight = F.create_map(*chain(*entries)).cast("map<string, double>")[F.col("source")]
     weighted = totals.withColumn("weight", weight).where("weight > 0")
-    share = F.col("weight") / weighted.agg(F.sum("weight")).scalar()
-    slots = F.floor(F.round(share * mixture.resolution, 6))
-    return weighted.select(
-        "source", "total", F.greatest(slots, F.lit(1)).alias("quota"), (slots > 0).alias("binds")
+    heaviest, together = weighted.agg(F.max("weight"), F.sum("weight")).first()
+
+    # Moving the decimal point makes whole numbers, so releases and deadlines are divided exactly.
+    shift = QUOTA_DIGITS - 1 - math.floor(math.log10(heaviest or 1))
+    written = F.split(F.format_string("%.16e", "weight"), "e")
+    quota = F.concat_ws("e", written[0], written[1].cast("int") + shift)
+    quotas = weighted.withColumn("quota", quota.cast(f"decimal({QUOTA_DIGITS + 1}, 0)"))
+    size = mixture.block_size
+    return quotas.select(
+        "source",
+        "total",
+        F.expr(f"(total * {mixture.epochs} + {size - 1}) div {size}").alias("blocks"),
+        (F.col("weight") / (together or 1)).alias("target_weight"),
+        "quota",
+        quotas.agg(F.sum("quota")).scalar().alias("all_quotas"),
     )
 
 
-def _release(block: Column, quota: Column) -> Column:
-    return F.call_function("div", block * F.col("period"), quota)
+def _earliest_deadline_first(sources: DataFrame, length: int) -> DataFrame:
+    """Every block's ``release``, ``deadline`` and ``slot``, in stretches of ``length`` slots."""
+    with Scratch(sources.sparkSession) as scratch:
+        blocks = scratch.store(_with_queue_lengths(_blocks(sources, length), length))
+        own = blocks.select("stretch", "source", "block", "release", "deadline")
+        inherited = _inherited(blocks, sources, length)
+        urgency = Window.partitionBy("stretch").orderBy("deadline", "source")
+        rivals = own.unionByName(inherited, allowMissingColumns=True)
+        rivals = scratch.store(rivals.withColumn("rank", F.row_number().over(urgency)))
+        busy = blocks.select(F.expr(f"turn div {length} AS stretch"), F.col("turn").alias("slot"))
+        served = rivals.join(_winners(rivals, busy), ["stretch", "rank"])
+        return store(served.select("source", "block", "release", "deadline", "slot"))
 
 
-def _deadline(block: Column, quota: Column) -> Column:
-    return F.call_function("div", (block + 1) * F.col("period") + quota - 1, quota)
+def _blocks(sources: DataFrame, length: int) -> DataFrame:
+    """Each source's blocks and the first that it lacks, with the ``stretch`` of their release."""
+    runs = sources.withColumn("run", F.explode(F.expr(f"sequence(0, blocks, {length})")))
+    return (
+        distribute(runs, "source", "run")
+        .withColumn("block", F.explode(F.expr(f"sequence(run, least(run + {length - 1}, blocks))")))
+        .select(
+            "source",
+            "block",
+            F.expr("(block * all_quotas) div quota").alias("release"),
+            F.expr("((block + 1) * all_quotas + quota - 1) div quota").alias("deadline"),
+        )
+        .withColumn("stretch", F.expr(f"release div {length}"))
+    )
 
 
-def _earliest_deadline_first(sources: DataFrame) -> DataFrame:
-    """One period of the schedule: the ``phase``, or slot in the period, of each source's turns."""
+def _with_queue_lengths(blocks: DataFrame, length: int) -> DataFrame:
+    """Add what is the same in whatever order the waiting blocks are served.
 
-    def fill(state: Column, slot: Column) -> Column:
-        deadlines = F.zip_with(
-            state["served"],
-            "sources.quota",
-            lambda block, quota: F.when(_release(block, quota) <= slot, _deadline(block, quota)),
-        )
-        winner = (F.array_position(deadlines, F.array_min(deadlines)) - 1).cast("int")
+    ``turn`` is a block's slot if they went by release, so the turns are the slots in use. ``room``
+    is the least number of blocks that wait at any time from its release to the end of its stretch.
+    """
+    stretch = Window.partitionBy("stretch")
+    arrival = stretch.orderBy("release", "source")
+    numbered = blocks.withColumn("nth", F.row_number().over(arrival) - 1)
+    delay = F.max(F.col("release") - F.col("nth"))
+
+    # Only one row per stretch passes through this window.
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    idle = F.max(F.col("delay") - F.col("before")).over(earlier)
+    first_free = (
+        numbered.groupBy("stretch")
+        .agg(F.count("*").alias("released"), delay.alias("delay"))
+        .withColumn("before", F.coalesce(F.sum("released").over(earlier), F.lit(0)))
+        .select("stretch", (F.col("before") + idle).alias("free"))
+    )
+    until = F.coalesce(F.lead("release").over(arrival), (F.col("stretch") + 1) * length)
+    return (
+        numbered.join(first_free, "stretch")
+        .withColumn("turn", F.col("nth") + F.greatest("free", delay.over(arrival)))
+        .withColumn("waiting", F.greatest(F.col("turn") + 1 - until, F.lit(0)))
+        .withColumn("room", F.min("waiting").over(stretch.orderBy(F.desc("nth"))))
+        .select(*blocks.columns, "turn", "room")
+    )
 
-        def serve(source: Column) -> Column:
-            served = F.transform(state["served"], lambda n, i: n + (i == source).cast("int"))
-            order = F.array_append(state["order"], source)
-            return F.struct(served.alias("served"), order.alias("order"))
 
-        # Passing the winner through a list of one evaluates it once instead of once per source.
-        return F.transform(F.array(winner), serve)[0]
+def _inherited(blocks: DataFrame, sources: DataFrame, length: int) -> DataFrame:
+    """The blocks that may still wait as a ``stretch`` begins, with their ``room`` until then.
 
-    start = F.struct(
-        F.array_repeat(F.lit(0), F.size("sources")).alias("served"),
-        F.array().cast("array<int>").alias("order"),
-    )
-    order = F.aggregate(F.sequence(F.lit(0), F.col("period") - 1), start, fill)["order"]
-    gathered = sources.agg(
-        F.sort_array(F.collect_list(F.struct("source", "quota"))).alias("sources"),
-        F.sum("quota").alias("period"),
+    No deadline is missed, so there is at most one per source, and a stretch that releases nothing
+    is long enough to serve them all.
+    """
+    overrun = (
+        blocks.groupBy((F.col("stretch") + 1).alias("heir"))
+        .agg(F.expr("min(least(turn - release, room)) AS fewest"), F.max("turn").alias("last"))
+        .where(f"last >= heir * {length}")
     )
+    current = F.expr(f"(heir * {length} * quota) div all_quotas").alias("block")
+    room = F.when(F.col("heir") == F.col("stretch") + 1, F.col("room")).otherwise(F.col("fewest"))
+    since_release = Window.partitionBy("source", "block").orderBy("heir")
     return (
-        gathered.select("*", F.posexplode(order).alias("phase", "winner"))
-        .select(F.expr("sources[winner].source").alias("source"), "phase", "period")
-        .withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("phase")) - 1)
+        distribute(overrun, "heir")
+        .crossJoin(F.broadcast(sources))
+        .select("heir", "fewest", "source", current)
+        .join(blocks, ["source", "block"])
+        .where("stretch < heir")
+        .withColumn("room", F.min(room).over(since_release))
+        .select(F.col("heir").alias("stretch"), "source", "block", "release", "deadline", "room")
     )
 
 
-def _with_slots(blocks: DataFrame, turns: DataFrame) -> DataFrame:
-    """``turns`` has at most ``resolution + MAX_SOURCES`` rows, so it is safe to broadcast."""
-    return (
-        blocks.withColumn("turn", (F.col("block") % F.col("quota")).cast("int"))
-        .join(F.broadcast(turns), ["source", "turn"], "left")
-        .withColumn("slot", F.expr("(block div quota) * period + phase"))
+def _winners(rivals: DataFrame, busy: DataFrame) -> DataFrame:
+    """The ``rank``, among the rivals of its stretch, of the block that takes each busy ``slot``."""
+
+    def without_first(queue: Column) -> Column:
+        return F.array_remove(queue, F.array_min(queue))
+
+    def inherit(queue: Column, block: Column) -> Column:
+        # Of more blocks than there was room for, the most urgent has been served.
+        longer = F.array_append(queue, block["rank"])
+        return F.when(F.size(queue) < block["room"], longer).otherwise(without_first(longer))
+
+    def fill(state: Column, released: Column) -> Column:
+        def serve(queue: Column) -> Column:
+            order = F.array_append(state["order"], F.array_min(queue))
+            return F.struct(without_first(queue).alias("queue"), order.alias("order"))
+
+        # Passing the queue through a list of one evaluates it once instead of once per use.
+        return F.transform(F.array(F.concat(state["queue"], released)), serve)[0]
+
+    releases = rivals.where("room IS NULL").selectExpr("stretch", "release AS slot", "rank")
+    steps = (
+        distribute(releases.unionByName(busy, allowMissingColumns=True), "stretch")
+        .groupBy("stretch", "slot")
+        .agg(F.collect_list("rank").alias("released"))
+        .groupBy("stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "released"))).alias("steps"))
+    )
+    inherited = (
+        rivals.where("room > 0")
+        .groupBy("stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("room", "rank"))).alias("inherited"))
     )
+    nothing = F.array().cast("array<int>")
+    queue = F.coalesce(F.aggregate("inherited", nothing, inherit), nothing)
+    start = F.struct(queue.alias("queue"), nothing.alias("order"))
+    order = F.aggregate("steps.released", start, fill)["order"]
+    winners = F.zip_with(
+        "steps.slot", order, lambda slot, rank: F.struct(slot.alias("slot"), rank.alias("rank"))
+    )
+    return steps.join(inherited, "stretch", "left").select("stretch", F.inline(winners))
 
 
-def _end_of_mixture(sources: DataFrame, turns: DataFrame, mixture: Mixture) -> int:
+def _end_of_mixture(sources: DataFrame, slots: DataFrame) -> int:
     """The first slot whose source has no block left for it."""
-    size = mixture.block_size
-    missing = F.expr(f"(total * {mixture.epochs} + {size - 1}) div {size}")
-    end = F.coalesce(F.min(F.when(F.col("binds"), F.col("slot"))), F.max("slot"), F.lit(0))
-    return _with_slots(sources.withColumn("block", missing), turns).agg(end).first()[0]
+    missing = slots.join(F.broadcast(sources), "source").where("block = blocks")
+    return missing.agg(F.min("slot")).first()[0] or 0
