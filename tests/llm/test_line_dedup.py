@@ -4,6 +4,8 @@ import random
 from collections import defaultdict
 from os.path import commonprefix
 
+import pytest
+
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, id_order, prose, stored_rows
 from topicloom.llm import queries
@@ -16,13 +18,22 @@ def one_edit_apart(first, second):
     return first[1:] == second[1:] or first[1:] == second or first == second[1:]
 
 
+def edit_distance(first, second):
+    costs = list(range(len(second) + 1))
+    for i, one in enumerate(first, start=1):
+        above, costs = costs, [i]
+        for j, other in enumerate(second):
+            costs.append(min(above[j] + (one != other), above[j + 1] + 1, costs[j] + 1))
+    return costs[-1]
+
+
 def brute_force(rows, min_length):
     """Per row: its id, what remains, its number of lines, and the exact and the near repeats."""
     seen, results = defaultdict(set), {}
     for doc_id, text in sorted(set(rows), key=lambda row: id_order(row[0])):
         lines, exact, near = (text or "").split("\n"), [], []
         for number, line in enumerate(line.strip(" \t\r") for line in lines):
-            sizes = [n for n in range(len(line) - 1, len(line) + 2) if min(n, len(line)) >= min_length]
+            sizes = range(len(line) - 1, len(line) + 2) if len(line) >= min_length else []
             if line and line in seen[len(line)]:
                 exact.append(number)
             elif line and any(one_edit_apart(line, other) for n in sizes for other in seen[n]):
@@ -75,6 +86,26 @@ def test_odd_rows_and_very_long_lines(spark):
     assert_exact(spark, rows)
 
 
+def test_a_line_of_the_least_length_matches_a_shorter_earlier_one(spark):
+    lines = ["a" * 19, "a" * 9 + "#" + "a" * 10, "a" * 18 + "#", "b" * 20, "b" * 19]
+    found = remove_repeated_lines(documents(spark, [(1, "\n".join(lines))])).first()
+    assert (found.exact_repeats, found.near_repeats) == ([], [1])
+
+
+@pytest.mark.parametrize("max_edits", [2, 3])
+def test_larger_edit_bounds(spark, max_edits):
+    generator = random.Random(6)
+    drawn = ("".join(generator.choices("abé🌋", k=generator.randint(1, 13))) for _ in range(200))
+    lines = list(dict.fromkeys(drawn))
+    expected = [
+        n
+        for n, line in enumerate(lines)
+        if len(line) >= 4 and any(edit_distance(line, other) <= max_edits for other in lines[:n])
+    ]
+    found = remove_repeated_lines(documents(spark, [(1, "\n".join(lines))]), 4, max_edits=max_edits)
+    assert found.first().near_repeats == expected and len(expected) > 30
+
+
 def test_an_empty_table(spark):
     assert_exact(spark, [])
 

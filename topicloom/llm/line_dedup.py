@@ -8,6 +8,9 @@ All lines of one key are within an edit of each other, so each is compared with
 A line has two variants per character, nearly all of which meet no other. So keys first stand for
 whole ranges of positions, by hashing what all the range's variants have in common. Only ranges
 whose key recurs are split, down to single variants. That skips no variant that has a partner.
+
+Variants multiply with each further edit. For a bound of ``k`` above one, a line is instead cut into
+``k + 1`` pieces, of which the edits leave one whole (Li, Deng, Wang and Feng, 2011).
 Only built-in Spark functions are used.
 """
 
@@ -33,8 +36,9 @@ def remove_repeated_lines(
     min_near_length: int = 20,
     id_column: str = "doc_id",
     text_column: str = "text",
+    max_edits: int = 1,
 ) -> DataFrame:
-    """Remove every line that equals an earlier one, or lies one character edit from it.
+    """Remove every line that equals an earlier one, or lies within ``max_edits`` edits of it.
 
     Lines end at line feeds and are compared without the spaces, tabs and carriage returns around
     them. Earlier means by document id, then by position; that line need not itself stay. Blank
@@ -43,15 +47,21 @@ def remove_repeated_lines(
     ignored.
 
     Args:
-        min_near_length: Shorter lines match only exactly, as one edit changes what they say.
+        min_near_length: Shorter lines are removed only as exact repeats, as one edit changes what
+            they say. A line of this length or more is also compared with shorter earlier ones.
+        max_edits: Characters that may be inserted, deleted or replaced. Above one, all pairs of
+            distinct lines that share a piece are compared, which is quadratic in their number.
 
     Returns:
         A row per input row: its id, the remaining ``text``, ``n_lines``, and the numbers, from 0,
         of the lines removed as ``exact_repeats`` and as ``near_repeats``.
     """
+    if max_edits < 1:
+        raise ValueError("max_edits must be at least 1")
     texts = keyed_texts(documents, id_column, text_column)
     with Scratch(documents.sparkSession) as scratch:
-        removed = _removed_lines(texts, min_near_length, scratch).select("place.*", "is_exact")
+        removed = _removed_lines(texts, min_near_length, max_edits, scratch)
+        removed = removed.select("place.*", "is_exact")
         by_document = store(
             removed.groupBy(*ROW_KEY).agg(
                 F.collect_set(F.when(F.col("is_exact"), F.col("number"))).alias("exact"),
@@ -73,7 +83,9 @@ def remove_repeated_lines(
     )
 
 
-def _removed_lines(texts: DataFrame, min_near_length: int, scratch: Scratch) -> DataFrame:
+def _removed_lines(
+    texts: DataFrame, min_near_length: int, max_edits: int, scratch: Scratch
+) -> DataFrame:
     """The ``place`` of every line to remove. Copies are merged first, so no key is hot by them."""
     lines = (
         texts.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("number", "raw"))
@@ -82,7 +94,8 @@ def _removed_lines(texts: DataFrame, min_near_length: int, scratch: Scratch) ->
         .withColumn("length", F.length("line"))
     )
     keys = F.array(*(_variant_key(positions) for positions in _first_ranges()))
-    keys = F.when(F.col("length") >= min_near_length, keys).alias("keys")
+    within_reach = F.col("length") >= min_near_length - max_edits
+    keys = F.when(within_reach, keys).alias("keys")
     digest = F.unhex(F.md5("line")).alias("digest")
     occurrences = scratch.store(lines.select("place", digest, "length", keys))
     distinct = scratch.store(
@@ -92,15 +105,22 @@ def _removed_lines(texts: DataFrame, min_near_length: int, scratch: Scratch) ->
     )
     firsts = distinct.where("copies > 1").select("digest", F.col("place").alias("first"))
     exact = occurrences.join(firsts, "digest").where("place != first").select("place")
-    near = _near_repeats(distinct, texts, scratch)
+    if max_edits == 1:
+        near = _near_repeats(distinct, texts, min_near_length, scratch)
+    else:
+        candidates = scratch.store(_with_lines(distinct.where(within_reach), texts))
+        near = _repeats_by_pieces(candidates, min_near_length, max_edits)
     return exact.withColumn("is_exact", F.lit(True)).union(near.withColumn("is_exact", F.lit(False)))
 
 
-def _near_repeats(distinct: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+def _near_repeats(
+    distinct: DataFrame, texts: DataFrame, min_near_length: int, scratch: Scratch
+) -> DataFrame:
     """The first ``place`` of each distinct line that is one edit from an earlier one."""
     halves = distinct.select("line_id", "length", F.posexplode("keys").alias("which", "key"))
     positions = F.array(*_first_ranges())[F.col("which")]
     halves = halves.withColumn("deletes", positions["remains"] < F.col("length"))
+    halves = halves.where((F.col("length") >= min_near_length) | ~F.col("deletes"))
     ranges = scratch.store(_recurring(halves).select("line_id", "key", positions.alias("positions")))
     candidates = scratch.store(_with_lines(distinct.join(ranges, "line_id", "semi"), texts))
 
@@ -121,9 +141,38 @@ def _near_repeats(distinct: DataFrame, texts: DataFrame, scratch: Scratch) -> Da
     variants = scratch.store(variants)
     earliest = variants.groupBy("key").agg(F.min(F.struct("place", "line")).alias("earliest"))
     later = variants.join(scratch.store(earliest), "key").where("place > earliest.place")
+    later = later.where(F.length("line") >= min_near_length)
     return later.where(_one_edit_apart(F.col("line"), F.col("earliest.line"))).select("place")
 
 
+def _repeats_by_pieces(lines: DataFrame, min_near_length: int, max_edits: int) -> DataFrame:
+    """The ``place`` of each of some distinct lines that is within the bound of an earlier one."""
+    pieces = max_edits + 1
+    start = F.expr(f"piece * cut_length div {pieces}")
+    size = F.expr(f"(piece + 1) * cut_length div {pieces}") - start
+    key = F.xxhash64("cut_length", "piece", F.substr("line", start + F.col("shift") + 1, size))
+
+    cut = lines.withColumn("piece", F.explode(F.expr(f"sequence(0L, {max_edits})")))
+    held = cut.withColumns({"cut_length": F.col("length"), "shift": F.lit(0)})
+    held = held.select(key.alias("key"), F.col("place").alias("earlier"))
+    # Some whole piece has no more edits before it than it has pieces before it.
+    lengths = F.expr(f"sequence(greatest(length - {max_edits}, 1), length + {max_edits})")
+    sought = (
+        cut.where(F.col("length") >= min_near_length)
+        .withColumn("cut_length", F.explode(lengths))
+        .withColumn("shift", F.explode(F.expr("sequence(-piece, piece)")))
+        .where((start + F.col("shift")).between(0, F.col("length") - size))
+        .select(key.alias("key"), "place")
+    )
+    pairs = sought.join(held, "key").where("place > earlier").select("place", "earlier").distinct()
+    return (
+        pairs.join(lines, "place")
+        .join(lines.selectExpr("place AS earlier", "line AS other"), "earlier")
+        .where(F.levenshtein("line", "other", threshold=max_edits) >= 0)
+        .select("place")
+    )
+
+
 def _with_lines(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the text of some distinct lines from the documents in which they first occur."""
     wanted = F.collect_list(F.struct("line_id", "place", "length")).alias("wanted")
