@@ -13,9 +13,9 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?(
 BASE = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
 
 
-def base_spans(text):
+def base_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in BASE
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -73,6 +73,15 @@ def test_named_repositories_count_once_and_overlaps_share_a_mask(spark):
     assert dict(redact(table, scan, "#").collect())[4] == "token=# 4"
 
 
+def test_a_listed_assignment_begins_at_its_keyword(spark, tmp_path):
+    rows = [(1, "🌋 Token = 'AKIA" + "Z" * 12 + "'"), (2, "0" * 31 + "api_key:" + "f" * 32)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = ["assign:2:27,access:11:27", "hex:0:32,assign:31:71,hex:39:71"]
+    assert [row.spans for row in found] == expected
+    assert [row.base_sha256 for row in found] == [sha256(s.encode()).hexdigest() for s in expected]
+
+
 def test_an_empty_table(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()
 
@@ -80,7 +89,7 @@ def test_an_empty_table(spark):
 def test_the_sample_table_without_python(spark, sample_tables, python_free):
     found = {row.doc_id: row for row in queries.secret_spans(spark, sample_tables).collect()}
     for doc_id, text in stored_rows(sample_tables, "documents", "doc_id", "text"):
-        row, spans = found.pop(doc_id), base_spans(text)
+        row, spans = found.pop(doc_id), base_spans(text, whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple(sum(span[0] == rule[0] for span in spans) for rule in BASE)
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()

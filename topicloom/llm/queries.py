@@ -84,14 +84,24 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in each document, and how many look live or are widely copied examples."""
+    """The secrets in each document, and how many look live or are widely copied examples.
+
+    A base span is the whole match of its pattern, so that of an assignment begins at its keyword.
+    An added span is the secret alone.
+    """
 
     def number(field: str, value: str) -> Column:
         matching = F.filter("findings", lambda finding: finding[field] == value)
         return F.size(matching).cast("long").alias(f"n_{value}")
 
+    def span(finding: Column) -> Column:
+        start = F.when(finding["is_base"], finding["match_start"]).otherwise(finding["start"])
+        rule = F.array_position(F.lit([rule.kind for rule in RULES]), finding["kind"])
+        label = F.concat_ws(":", finding["kind"], start, finding["end"])
+        return F.struct(start.alias("start"), rule.alias("rule"), label.alias("label"))
+
     def listed(findings: Column | str) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        spans = F.sort_array(F.transform(findings, span))["label"]
         return F.array_join(spans, ",")
 
     return scan_secrets(_texts(spark, folder)).select(
