@@ -1,6 +1,7 @@
 """Scoring documents with a model."""
 
 import math
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -68,6 +69,28 @@ def test_tiny_masses_and_priors_do_not_underflow():
     assert np.isfinite(posterior.bounds()).all()
 
 
+def test_documents_of_all_lengths_are_fitted_without_an_array_of_entries_by_topics():
+    generator = np.random.default_rng(0)
+    terms = [f"term{number}" for number in range(400)]
+    vocabulary = Vocabulary(pa.array(terms), generator.uniform(0.5, 2.0, 400))
+    model = TopicModel(vocabulary, generator.gamma(0.1, 50.0, (400, 40)) + 0.1, np.full(40, 0.1), 0.1)
+    texts = [generator.choice(terms, size % 500).tolist() for size in range(1_500)]
+    documents = bags.Bags(bags.encode_tokens(pa.array(texts), vocabulary.terms, vocabulary.idf))
+    tracemalloc.start()
+    posterior = Posterior(documents, model.for_tasks())
+    posterior.bounds()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < documents.weights.nbytes * model.num_topics / 4
+
+    for size in (0, 1, 8, 9, 33, 130, 499):
+        expected = plain_lda.infer(texts[size], model)[0]
+        np.testing.assert_allclose(posterior.mixtures()[size], expected, rtol=1e-7)
+    counts = np.zeros((len(documents.terms), model.num_topics))
+    np.add.at(counts, documents.places, posterior.responsibilities() * documents.weights[:, None])
+    np.testing.assert_allclose(posterior.term_counts(), counts, rtol=1e-10)
+
+
 def test_malformed_models_are_rejected(odd):
     model = odd.current.model
     with pytest.raises(ValueError, match="one mass per"):
