@@ -38,6 +38,29 @@ def trained_sample(sample):
     return corpus, training.train(corpus, sample.config)
 
 
+@pytest.fixture(scope="module")
+def wide(spark):
+    """64 documents in eight partitions, each of which holds all 10,000 terms."""
+    tokens = "transform(sequence(0, 1249), i -> string(id % 8 * 1250 + i)) AS tokens"
+    documents = spark.range(64, numPartitions=8).selectExpr("id", tokens)
+    return PreparedCorpus.fit_stored(documents, QUICK, "id")
+
+
+@pytest.fixture
+def fetched_bytes(spark, monkeypatch):
+    """The sizes of all tables that are fetched from the cluster during a test."""
+    frame_type, sizes = type(spark.range(0)), []
+    fetch = frame_type.toArrow
+
+    def measured(frame):
+        table = fetch(frame)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame_type, "toArrow", measured)
+    return sizes
+
+
 def topic_terms(spark, model, count):
     return [row.terms for row in term_lists(top_terms(model.to_frame(spark), count)).collect()]
 
@@ -61,6 +84,17 @@ def test_a_model_depends_on_neither_layout_nor_company(planted, monkeypatch):
     np.testing.assert_allclose(together.doc_prior, alone.doc_prior, rtol=1e-7)
 
 
+def test_a_step_fetches_one_sum_however_many_partitions_there_are(wide, fetched_bytes, monkeypatch):
+    config = RunConfig(num_topics=40, max_iterations=2, subsampling_rate=1.0)
+    model = training.train(wide, config)
+    assert sum(fetched_bytes) < 1.1 * config.max_iterations * model.masses.nbytes
+
+    monkeypatch.setattr(training, "MAX_FETCHED_CELLS", 1 << 30)
+    added_locally = training.train(wide, config)
+    np.testing.assert_allclose(model.masses, added_locally.masses, rtol=1e-7)
+    np.testing.assert_allclose(model.doc_prior, added_locally.doc_prior, rtol=1e-7)
+
+
 def test_a_step_from_the_flat_start_lets_slow_documents_settle(spark, sample):
     documents = sample.corpus().orderBy("article_id").limit(6)
     config = RunConfig(min_df=1, max_iterations=1, subsampling_rate=1.0)
