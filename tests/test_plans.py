@@ -13,6 +13,7 @@ from topicloom.jobs.pages import PageStore
 from topicloom.operators.corpus import select_corpus
 from topicloom.operators.features import term_weights
 from topicloom.operators.inference import score
+from topicloom.operators.model_blocks import with_models
 from topicloom.operators.topic_usage import exemplars
 from topicloom.operators.vocabulary import choose_vocabulary, term_statistics
 from topicloom.plans import bounds
@@ -59,6 +60,14 @@ def test_long_form_features_do_not_shuffle_the_corpus(plan, odd, corpus):
     assert operators(text, "BroadcastHashJoin") == 1 and operators(text, "Exchange") == 0
 
 
+def test_stored_models_reach_tasks_without_a_broadcast_or_a_shuffle(spark, plan):
+    packs = spark.range(9, numPartitions=3).selectExpr("binary(string(id)) AS pack")
+    stored = spark.range(4).selectExpr("id AS block", "binary(string(id)) AS masses")
+    joined = with_models(packs, stored)
+    assert "Exchange" not in plan(joined)
+    assert rows_of(joined.agg(F.count("pack"), F.count("masses"))) == [(9, 3 * 4)]
+
+
 def test_exemplars_are_trimmed_before_the_shuffle(plan, odd, corpus):
     text = plan(exemplars(score(corpus, odd.current.model), "article_id", 10))
     assert "10, Partial" in text

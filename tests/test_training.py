@@ -95,6 +95,25 @@ def test_a_step_fetches_one_sum_however_many_partitions_there_are(wide, fetched_
     np.testing.assert_allclose(model.doc_prior, added_locally.doc_prior, rtol=1e-7)
 
 
+def test_large_models_are_fetched_only_for_their_snapshots(wide, fetched_bytes, monkeypatch):
+    configs = [replace(QUICK, num_topics=70), replace(QUICK, num_topics=40, max_iterations=3, seed=1)]
+    tasks = [training.TrainingTask.over(wide.vocabulary, config) for config in configs]
+    snapshots = training.train_snapshots(wide.features(), wide.key, tasks, [2, 4])
+    assert sum(fetched_bytes) < 2.1 * sum(task.start.masses.nbytes for task in tasks)
+
+    monkeypatch.setattr(training, "MAX_FETCHED_CELLS", 1 << 30)
+    for step, models in training.train_snapshots(wide.features(), wide.key, tasks, [2, 4]).items():
+        for stored, broadcast in zip(snapshots[step], models, strict=True):
+            np.testing.assert_allclose(stored.masses, broadcast.masses, rtol=1e-7)
+            np.testing.assert_allclose(stored.doc_prior, broadcast.doc_prior, rtol=1e-7)
+
+
+def test_empty_mini_batches_leave_a_large_model_as_it_is(wide):
+    config = replace(QUICK, num_topics=110, subsampling_rate=1e-12, max_iterations=2)
+    start = training.initial_model(wide.vocabulary, config)
+    assert training.train(wide, config).digest() == start.digest()
+
+
 def test_a_step_from_the_flat_start_lets_slow_documents_settle(spark, sample):
     documents = sample.corpus().orderBy("article_id").limit(6)
     config = RunConfig(min_df=1, max_iterations=1, subsampling_rate=1.0)
