@@ -226,6 +226,20 @@ def test_a_group_gets_the_model_that_it_would_get_alone(spark, planted, monkeypa
     assert_same_rows(models.where("part = 'hot'").select(*alone.columns), alone, 1e-7)
 
 
+def test_the_features_of_groups_are_made_without_shuffling_documents(planted, monkeypatch, capsys):
+    def explain_and_train(features, key, tasks):
+        features.explain()
+        return training.train_tasks(features, key, tasks)
+
+    monkeypatch.setattr(grouped_training, "train_tasks", explain_and_train)
+    documents = planted.documents.withColumn("part", F.col("doc_id") % 3)
+    config = replace(QUICK, max_iterations=1)
+    models = grouped_training.train_by_group(documents, config, "doc_id", "part")
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "hashpartitioning" not in plan and "Generate" not in plan
+    assert all(row.term in list(THEMES.values())[row.part] for row in models.collect())
+
+
 def test_no_groups_give_no_models(planted):
     documents = planted.documents.withColumn("part", F.lit(None).cast("string"))
     assert grouped_training.train_by_group(documents, QUICK, "doc_id", "part").isEmpty()

@@ -24,16 +24,14 @@ from topicloom.model import (
     Vocabulary,
     stack_models,
 )
-from topicloom.operators.features import term_factor
+from topicloom.operators.features import encode_by_slot, term_factor
 from topicloom.operators.training import TrainingTask, train_tasks
 from topicloom.operators.vocabulary import (
     choose_vocabulary,
     inverse_document_frequency,
-    term_frequencies,
     term_statistics,
 )
 from topicloom.plans.bounds import MAX_BROADCAST_ROWS, broadcast_if_small, collect_bounded_arrow
-from topicloom.plans.layout import distribute
 from topicloom.plans.storage import fresh_folder, materialize
 
 MAX_GROUPS_PER_WAVE = 1_000
@@ -65,12 +63,10 @@ def train_by_group(
         )
         slots = broadcast_if_small(numbered, len(wave))
         terms = vocabularies.join(slots.select(group, "slot"), group).drop("num_docs")
-        tasks = [
-            TrainingTask.over(vocabulary, config, base)
-            for vocabulary in _collect_by_slot(terms, len(wave))
-        ]
-        lookup = broadcast_if_small(terms, sum(row.vocab_size for row in wave))
-        features = _group_features(documents.join(slots, group, "left_semi"), lookup, key, group)
+        by_slot = _collect_by_slot(terms, len(wave))
+        tasks = [TrainingTask.over(vocabulary, config, base) for vocabulary in by_slot]
+        encoded = encode_by_slot(spark, by_slot).alias("features")
+        features = documents.join(slots.select(group, "slot"), group).select("slot", key, encoded)
         models = stack_models(spark, dict(enumerate(train_tasks(features, key, tasks))), "slot")
         folders.append(fresh_folder(spark, "group-models"))
         models.join(slots, "slot").select(*schema.names).write.parquet(folders[-1])
@@ -104,25 +100,3 @@ def _collect_by_slot(terms: DataFrame, slots: int) -> list[Vocabulary]:
         terms.select("slot", "term_id", "term", "idf"), MAX_VOCABULARY_TERMS, "terms in a wave"
     )
     return [Vocabulary.from_arrow(table.filter(pc.field("slot") == slot)) for slot in range(slots)]
-
-
-def _group_features(members: DataFrame, terms: DataFrame, key: str, group: str) -> DataFrame:
-    """Each document's ``features`` over the vocabulary of its own group.
-
-    Whole documents are partitioned by key first, so gathering their terms again needs no shuffle.
-    """
-    entry = F.struct(
-        "term_id", F.col("tf").cast("int").alias("tf"), (F.col("tf") * F.col("idf")).alias("weight")
-    )
-    features = F.struct(
-        F.col("entries.term_id").alias("term_ids"),
-        F.col("entries.tf").alias("counts"),
-        F.col("entries.weight").alias("weights"),
-    )
-    return (
-        term_frequencies(distribute(members, key), group, key)
-        .join(terms, [group, "term"])
-        .groupBy("slot", key)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select("slot", key, features.alias("features"))
-    )
