@@ -13,7 +13,13 @@ from tests import plain_lda
 from tests.comparing import assert_same_rows, rows_of
 from topicloom import TopicModel, Vocabulary
 from topicloom.functions import bags
-from topicloom.functions.variational import Posterior, digamma, dirichlet_divergence, trigamma
+from topicloom.functions.variational import (
+    Posterior,
+    digamma,
+    dirichlet_divergence,
+    exp_digamma,
+    trigamma,
+)
 from topicloom.operators.inference import score
 
 
@@ -25,6 +31,12 @@ def test_special_functions_at_known_points():
     assert divergences == pytest.approx([0.0, math.log(2) - 0.5])
 
 
+def test_the_series_for_exp_digamma_agrees_with_its_definition():
+    values = np.geomspace(1e-2, 1e12, 500)
+    np.testing.assert_allclose(exp_digamma(values), np.exp(plain_lda.digamma(values)), rtol=1e-12)
+    assert exp_digamma(np.array([1e-300, 1e-5])).tolist() == [0.0, 0.0]
+
+
 def test_mixtures_equal_the_plain_iteration(odd):
     model = odd.current.model
     expected = [

@@ -17,6 +17,7 @@ from topicloom.operators import grouped_training, mllib, model_selection, traini
 from topicloom.operators.features import PreparedCorpus
 from topicloom.operators.inference import evaluate, score
 from topicloom.operators.topics import term_lists, top_terms
+from topicloom.operators.vocabulary import pooled_statistics, term_statistics
 
 QUICK = RunConfig(
     num_topics=3, max_iterations=4, subsampling_rate=0.5, learning_offset=1.0, terms_per_topic=8
@@ -240,6 +241,19 @@ def test_the_features_of_groups_are_made_without_shuffling_documents(planted, mo
     assert all(row.term in list(THEMES.values())[row.part] for row in models.collect())
 
 
+def test_statistics_by_group_serve_the_groups_and_the_whole_corpus(planted):
+    documents = planted.documents.withColumn("part", F.expr("nullif(doc_id % 4, 0)"))
+    config, counted = replace(QUICK, max_iterations=1), term_statistics(documents, ["part"])
+    whole = PreparedCorpus.fit_stored(documents, config, "doc_id", pooled_statistics(counted))
+    assert whole.vocabulary.terms == planted.vocabulary.terms
+    assert whole.vocabulary.idf.tolist() == planted.vocabulary.idf.tolist()
+    assert_same_rows(
+        grouped_training.train_by_group(documents, config, "doc_id", "part", statistics=counted),
+        grouped_training.train_by_group(documents, config, "doc_id", "part"),
+        1e-7,
+    )
+
+
 def test_no_groups_give_no_models(planted):
     documents = planted.documents.withColumn("part", F.lit(None).cast("string"))
     assert grouped_training.train_by_group(documents, QUICK, "doc_id", "part").isEmpty()

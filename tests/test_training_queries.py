@@ -3,13 +3,16 @@
 import math
 import random
 from collections import defaultdict
+from dataclasses import replace
 from itertools import combinations
 from statistics import median
+from unittest.mock import Mock
 
 import pytest
 
 from tests.comparing import assert_same_rows, run_statement
 from tests.odd_tables import NEW_YEAR, odd_rows, write_tables
+from topicloom.operators import vocabulary
 from topicloom.operators.edits import usable_edits
 from topicloom.operators.inference import document_fit, evaluate
 from topicloom.operators.topics import top_terms
@@ -122,6 +125,14 @@ def test_every_topic_of_the_first_year_has_a_fate_in_the_next(spark, odd_tables)
     assert first and first == fates
 
 
+def test_the_yearly_and_the_pooled_models_share_one_count_of_terms(spark, odd_tables, monkeypatch):
+    counting = Mock(wraps=vocabulary.term_frequencies)
+    monkeypatch.setattr(vocabulary, "term_frequencies", counting)
+    monkeypatch.setattr(training, "SLICE_CONFIG", replace(training.SLICE_CONFIG, max_iterations=1))
+    assert not training.topic_evolution_by_year(spark, odd_tables).isEmpty()
+    assert counting.call_count == 1
+
+
 def test_changes_planted_in_texts_are_found(spark, tmp_path):
     """Each letter stands for ten made-up words. M and N grow together, and PQ falls apart."""
     generator, articles = random.Random(0), []

@@ -38,12 +38,18 @@ MAX_GROUPS_PER_WAVE = 1_000
 
 
 def train_by_group(
-    corpus: DataFrame, config: RunConfig, key: str, group: str, base: TopicModel | None = None
+    corpus: DataFrame,
+    config: RunConfig,
+    key: str,
+    group: str,
+    base: TopicModel | None = None,
+    statistics: DataFrame | None = None,
 ) -> DataFrame:
     """Train one model per non-null value of ``group``, each on its own documents alone.
 
     ``corpus`` is read several times, so pass a stored one. With ``base``, all groups start from
     its topics, so that their models differ by their texts and not by their random starts.
+    ``statistics`` are the corpus's ``term_statistics`` by group, if they have been counted already.
 
     Returns:
         One row per group and term of its model: the group, its ``num_docs`` and ``vocab_size``,
@@ -51,7 +57,8 @@ def train_by_group(
     """
     spark = corpus.sparkSession
     documents = corpus.where(F.col(group).isNotNull()).select(group, key, "tokens")
-    vocabularies = materialize(_group_vocabularies(documents, config, group))
+    statistics = term_statistics(documents, [group]) if statistics is None else statistics
+    vocabularies = materialize(_group_vocabularies(documents, statistics, config, group))
     groups = vocabularies.groupBy(group, "num_docs").agg(F.count("*").alias("vocab_size"))
     schema = T.StructType([*groups.schema, *T.StructType.fromDDL(TERMS_SCHEMA)])
 
@@ -73,9 +80,11 @@ def train_by_group(
     return spark.read.schema(schema).parquet(*folders)
 
 
-def _group_vocabularies(documents: DataFrame, config: RunConfig, group: str) -> DataFrame:
+def _group_vocabularies(
+    documents: DataFrame, statistics: DataFrame, config: RunConfig, group: str
+) -> DataFrame:
     sizes = materialize(documents.groupBy(group).agg(F.count("*").alias("num_docs")))
-    statistics = term_statistics(documents, [group]).join(broadcast_if_small(sizes), group)
+    statistics = statistics.join(broadcast_if_small(sizes), group)
     vocabularies = choose_vocabulary(statistics, config, F.col("num_docs"), [group])
     factor = term_factor(inverse_document_frequency(F.col("df"), F.col("num_docs")), config)
     return vocabularies.select(group, "num_docs", "term_id", "term", factor.alias("idf"))

@@ -18,6 +18,7 @@ from topicloom.operators.themes import as_themes
 from topicloom.operators.topic_matching import topic_lineage
 from topicloom.operators.topics import top_terms
 from topicloom.operators.training import train
+from topicloom.operators.vocabulary import pooled_statistics, term_statistics
 from topicloom.plans.storage import store
 from topicloom.queries.inputs import ARTICLE_KEY, Encyclopedia, is_held_out
 from topicloom.sources.model_store import ModelBundle, save_model
@@ -101,8 +102,10 @@ def topic_evolution_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """
     year = F.year(utc_date("created_at")).alias("year")
     stored = store(Encyclopedia(spark, folder).corpus().select(ARTICLE_KEY, year, "tokens"))
-    pooled = train(PreparedCorpus.fit_stored(stored, SLICE_CONFIG, ARTICLE_KEY), SLICE_CONFIG)
-    terms = train_by_group(stored, SLICE_CONFIG, ARTICLE_KEY, "year", base=pooled)
+    yearly = store(term_statistics(stored, ["year"]))
+    corpus = PreparedCorpus.fit_stored(stored, SLICE_CONFIG, ARTICLE_KEY, pooled_statistics(yearly))
+    pooled = train(corpus, SLICE_CONFIG)
+    terms = train_by_group(stored, SLICE_CONFIG, ARTICLE_KEY, "year", base=pooled, statistics=yearly)
     themes = as_themes(terms, score(stored, pooled), "year", pooled.num_topics)
     return topic_lineage(themes, "year", SLICE_CONFIG.terms_per_topic)
 
