@@ -6,12 +6,13 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import documents, prose, stored_rows
+from tests.llm.corpora import documents, prose, stored_rows, to_arrow
 from topicloom.llm import prefix_free, queries, substring_dedup
 
 
@@ -29,6 +30,19 @@ def brute_force(rows, length):
         yield doc_id, len(text), spans, bytes(b for b, mark in zip(text, marks) if not mark)
 
 
+def repeated_passages(rows, length):
+    """Per row: the maximal runs of words that repeated passages cover."""
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    windows = [[text[i : i + length] for i in range(len(text) - length + 1)] for text in texts]
+    counts = Counter(window for own in windows for window in own)
+    for text, own in zip(texts, windows):
+        marks = bytearray(len(text))
+        for i, window in enumerate(own):
+            if counts[window] > 1:
+                marks[i : i + length] = b"x" * length
+        yield [match.span() for match in re.finditer(b"x+", marks)]
+
+
 def assert_exact(spark, rows, length):
     result = substring_dedup.remove_repeats(documents(spark, rows), length).collect()
     found = [(r.doc_id, r.n_bytes, [tuple(s) for s in r.spans], bytes(r.kept)) for r in result]
@@ -81,15 +95,48 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_table(spark, tiny_tables):
+    rows = stored_rows(tiny_tables, "documents", "doc_id", "text")
+    in_passages = [sum(b - a for a, b in runs) for runs in repeated_passages(rows, 51)]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(
-            stored_rows(tiny_tables, "documents", "doc_id", "text"), 400
-        )
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest(), words)
+        for (doc_id, size, spans, kept), words in zip(brute_force(rows, 400), in_passages)
     ]
     assert_same_rows(queries.repeated_substrings(spark, tiny_tables), expected)
 
 
+def test_passages_too_short_to_remove_are_counted(spark, tmp_path):
+    over, under = [f"a{i}" for i in range(51)], [f"b{i}" for i in range(50)]
+    cases = [
+        (1, " ".join(["before", *over, "after"]), 51),
+        (2, "\r\n".join(over), 51),
+        (3, " ".join(["one", *under, "two"]), 0),
+        (4, " ".join(["three", *under, "four"]), 0),
+    ]
+    pq.write_table(to_arrow(case[:2] for case in cases), tmp_path / "documents.parquet")
+    expected = [
+        (doc_id, len(text), 0, 0, sha256(text.encode()).hexdigest(), words)
+        for doc_id, text, words in cases
+    ]
+    assert_same_rows(queries.repeated_substrings(spark, str(tmp_path)), expected)
+
+
+def test_passages_are_whole_words_and_change_no_removal(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 1_000)
+    generator = random.Random(2)
+    hot, almost = prose(generator, 6), prose(generator, 5, "dd")
+    rows = [(i, f"a{i} {hot} b{i}\t{hot} c{i} {almost} d{i}") for i in range(300)]
+    rows += [(None, hot), (1, "x " * 7), (2, "y " * 6), (3, None), (4, " \n")]
+    rows += [(5, prose(generator, 40))] * 2
+    result = substring_dedup.remove_repeats(documents(spark, rows), 50, passage_words=6).collect()
+    found = [
+        (r.doc_id, r.n_bytes, [*map(tuple, r.spans)], bytes(r.kept), [*map(tuple, r.passages)])
+        for r in result
+    ]
+    passages = repeated_passages(rows, 6)
+    expected = [(*cut, runs) for cut, runs in zip(brute_force(rows, 50), passages)]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
 @settings(deadline=None)
 @given(st.text("ab\0", min_size=30, max_size=200), st.integers(24, 30))
 def test_phrases_are_short_and_cover_every_start(text, length):

@@ -24,17 +24,26 @@ from topicloom.plans.layout import spread
 from topicloom.sources.tables import table_path
 
 NEIGHBOURS = 20
+PASSAGE_WORDS = 51
 QUERY_STRIDE = 20
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document once every repeated string of 400 bytes is removed."""
-    return remove_repeats(_texts(spark, folder)).select(
+    """What is left of each document once every repeated string of 400 bytes is removed.
+
+    A repeated passage of over 50 words can be shorter than that, and then stays in the text.
+    ``n_passage_words`` counts the words in all such passages, removed or not.
+    """
+    passage_words = F.aggregate(
+        "passages", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"]
+    )
+    return remove_repeats(_texts(spark, folder), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        passage_words.alias("n_passage_words"),
     )
 
 

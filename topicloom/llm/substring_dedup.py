@@ -11,18 +11,20 @@
 Both sorts are by range and all decisions need only neighbours, so a passage that a third of the
 corpus shares spreads over as many tasks as its rows fill. Suffixes are ordered only to the depth of
 the minimum length, and those that are proven unique or wholly copied never move as bytes.
+
+Repeated passages of words are found by the same steps, with each word spelled as a 64-bit hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
 
 from topicloom.llm import prefix_free
 from topicloom.llm.batches import offsets_of, run_starts, slices, utf8_bytes
@@ -31,16 +33,20 @@ from topicloom.plans.layout import shuffle_width
 from topicloom.plans.storage import Scratch, store
 
 Batches = Iterator[pa.RecordBatch]
+Spelling = Callable[[pa.Array], list[bytes]]
 
 BLOCK_BYTES = 1 << 20
 MAX_STRINGS_PER_SHARD = 1 << 20
+WORD_BYTES = 8
+SHORTEST_PASSAGE = prefix_free.SHORTEST_REPEAT // WORD_BYTES
 SPAN_COLUMNS = [*ROW_KEY, "start", "end"]
 SPAN_SCHEMA = f"{ROW_KEY_SCHEMA}, start long, end long"
 PARSE_SCHEMA = f"{SPAN_SCHEMA}, trigger long, core long, context long"
 SETTLED_SCHEMA = f"{SPAN_SCHEMA}, trigger long, is_open boolean"
 EXCERPT_SCHEMA = f"{ROW_KEY_SCHEMA}, start long, phrase binary, parse_suffix binary"
 BLOCK_SCHEMA = f"repeat struct<{SPAN_SCHEMA}>, shard long, strings binary"
-CUT_SCHEMA = "id long, n_bytes long, kept binary, spans array<struct<start long, end long>>"
+RUNS_TYPE = "array<struct<start long, end long>>"
+CUT_SCHEMA = f"id long, n_bytes long, spans {RUNS_TYPE}, kept binary"
 EDGE_STRING = np.dtype([("digest", "S16"), ("id", "i8"), ("text_hash", "i8"), ("start", "i8")])
 
 
@@ -49,6 +55,7 @@ def remove_repeats(
     min_length: int = 400,
     id_column: str = "doc_id",
     text_column: str = "text",
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove every UTF-8 byte that lies in a string of ``min_length`` bytes which occurs twice.
 
@@ -56,22 +63,45 @@ def remove_repeats(
     documents. A null text is empty, and a text of any length is searched whole. Repeated rows are
     copies of each other, and a null id is returned as null. Other columns are ignored.
 
+    Args:
+        passage_words: Also report, without removing them, the runs of this many words that occur
+            twice, however few bytes they have. Any ASCII white space parts words. This takes a
+            second search of the corpus.
+
     Returns:
         A row per input row: its id, ``n_bytes``, ``spans`` (the maximal removed runs as byte
         offsets, end exclusive) and ``kept``. That is binary, since a run may end in a character.
+        With ``passage_words``, also ``passages``: the maximal repeated runs of the input text as
+        word offsets, end exclusive.
     """
     if min_length < prefix_free.SHORTEST_REPEAT:
         raise ValueError(f"min_length must be at least {prefix_free.SHORTEST_REPEAT}")
+    if passage_words is not None and passage_words < SHORTEST_PASSAGE:
+        raise ValueError(f"passage_words must be at least {SHORTEST_PASSAGE}")
     texts = keyed_texts(documents, id_column, text_column)
-    with Scratch(documents.sparkSession) as scratch:
-        spans = _repeated_spans(texts, min_length, scratch)
-        repeats = F.collect_list(F.struct("start", "end")).alias("repeats")
-        by_document = store(spans.groupBy(*ROW_KEY).agg(repeats))
-    cut = texts.join(by_document, ROW_KEY, "left").mapInArrow(_cut, CUT_SCHEMA)
-    return cut.select(returned_id().alias(id_column), "n_bytes", "spans", "kept")
 
+    def by_document(name: str, spell: Spelling, length: int) -> DataFrame:
+        with Scratch(documents.sparkSession) as scratch:
+            spans = _repeated_spans(texts, spell, length, scratch)
+            repeats = F.collect_list(F.struct("start", "end")).alias(name)
+            return store(spans.groupBy(*ROW_KEY).agg(repeats))
+
+    marked = texts.join(by_document("repeats", utf8_bytes, min_length), ROW_KEY, "left")
+    schema = CUT_SCHEMA
+    if passage_words is not None:
+        by_words = by_document("word_repeats", _word_hashes, passage_words * WORD_BYTES)
+        marked, schema = marked.join(by_words, ROW_KEY, "left"), f"{schema}, passages {RUNS_TYPE}"
+    cut = marked.mapInArrow(_cut, schema)
+    return cut.select(returned_id().alias(id_column), *cut.columns[1:])
+
+
+def _word_hashes(texts: pa.Array) -> list[bytes]:
+    return [b"".join(map(xxh3_64_digest, text.split())) for text in utf8_bytes(texts)]
 
-def _repeated_spans(texts: DataFrame, min_length: int, scratch: Scratch) -> DataFrame:
+
+def _repeated_spans(
+    texts: DataFrame, spell: Spelling, min_length: int, scratch: Scratch
+) -> DataFrame:
     """Spans, possibly overlapping, that together cover exactly the repeated strings."""
     width = shuffle_width(texts.sparkSession)
 
@@ -79,12 +109,12 @@ def _repeated_spans(texts: DataFrame, min_length: int, scratch: Scratch) -> Data
         keys = [*columns, *ROW_KEY, "start"]
         return frame.repartitionByRange(width, *keys).sortWithinPartitions(*keys)
 
-    parse = texts.mapInArrow(partial(_parse, min_length), PARSE_SCHEMA)
+    parse = texts.mapInArrow(partial(_parse, spell, min_length), PARSE_SCHEMA)
     settled = scratch.store(in_order(parse, "core", "context").mapInArrow(_settle, SETTLED_SCHEMA))
 
     wanted = F.collect_list(F.struct("start", "trigger", "end")).alias("wanted")
     open_phrases = texts.join(settled.where("is_open").groupBy(*ROW_KEY).agg(wanted), ROW_KEY)
-    excerpts = scratch.store(open_phrases.mapInArrow(_excerpts, EXCERPT_SCHEMA))
+    excerpts = scratch.store(open_phrases.mapInArrow(partial(_excerpts, spell), EXCERPT_SCHEMA))
 
     most_strings = excerpts.count() * prefix_free.trigger_gap(min_length)
     order_blocks = partial(_order_blocks, min_length, width + most_strings // MAX_STRINGS_PER_SHARD)
@@ -99,7 +129,7 @@ def _repeated_spans(texts: DataFrame, min_length: int, scratch: Scratch) -> Data
     )
 
 
-def _parse(min_length: int, batches: Batches) -> Batches:
+def _parse(spell: Spelling, min_length: int, batches: Batches) -> Batches:
     """A row per phrase, with two fingerprints.
 
     ``core`` covers the start of the next parse suffix, as far as every string from the phrase
@@ -107,7 +137,7 @@ def _parse(min_length: int, batches: Batches) -> Batches:
     """
     core_length = min_length - prefix_free.trigger_gap(min_length) + 1
     for batch in slices(batches):
-        texts = utf8_bytes(batch["text"])
+        texts = spell(batch["text"])
         starts, triggers = zip(*(prefix_free.parse(text, min_length) for text in texts))
         rows = np.repeat(np.arange(len(texts)), [len(phrases) for phrases in starts])
         start, trigger = np.concatenate(starts), np.concatenate(triggers)
@@ -149,9 +179,9 @@ def _settle(batches: Batches) -> Batches:
         )
 
 
-def _excerpts(batches: Batches) -> Batches:
+def _excerpts(spell: Spelling, batches: Batches) -> Batches:
     for batch in slices(batches):
-        texts = utf8_bytes(batch["text"])
+        texts = spell(batch["text"])
         rows = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths().to_numpy())
         start, trigger, end = (field.to_numpy() for field in batch["wanted"].flatten().flatten())
         yield _with_row_keys(
@@ -224,22 +254,37 @@ def _spans_of(strings: np.ndarray, min_length: int) -> pa.RecordBatch:
 def _cut(batches: Batches) -> Batches:
     for batch in slices(batches):
         texts = utf8_bytes(batch["text"])
-        starts, ends = (field.to_numpy() for field in batch["repeats"].flatten().flatten())
-        bounds = offsets_of(batch["repeats"].value_lengths().fill_null(0).to_numpy())
-        runs = [_maximal_runs(starts[a:b], ends[a:b]) for a, b in zip(bounds, bounds[1:])]
+        runs = _runs_by_row(batch["repeats"])
         kept = [
             b"".join(text[a:b] for a, b in zip([0, *run[:, 1]], [*run[:, 0], len(text)]))
             for text, run in zip(texts, runs)
         ]
-        spans = pa.StructArray.from_arrays(list(np.concatenate(runs).T), ["start", "end"])
-        yield pa.record_batch(
-            {
-                "id": batch["id"],
-                "n_bytes": [len(text) for text in texts],
-                "kept": kept,
-                "spans": pa.ListArray.from_arrays(offsets_of([len(run) for run in runs]), spans),
-            }
-        )
+        columns = {
+            "id": batch["id"],
+            "n_bytes": [len(text) for text in texts],
+            "spans": _run_lists(runs),
+            "kept": kept,
+        }
+        if "word_repeats" in batch.schema.names:
+            word_runs = _runs_by_row(batch["word_repeats"])
+            columns["passages"] = _run_lists([_whole_words(run) for run in word_runs])
+        yield pa.record_batch(columns)
+
+
+def _runs_by_row(repeats: pa.ListArray) -> list[np.ndarray]:
+    starts, ends = (field.to_numpy() for field in repeats.flatten().flatten())
+    bounds = offsets_of(repeats.value_lengths().fill_null(0).to_numpy())
+    return [_maximal_runs(starts[a:b], ends[a:b]) for a, b in zip(bounds, bounds[1:])]
+
+
+def _run_lists(runs: list[np.ndarray]) -> pa.ListArray:
+    spans = pa.StructArray.from_arrays(list(np.concatenate(runs).T), ["start", "end"])
+    return pa.ListArray.from_arrays(offsets_of([len(run) for run in runs]), spans)
+
+
+def _whole_words(runs: np.ndarray) -> np.ndarray:
+    """Word offsets, rounded inwards: the hashes of different words may begin or end alike."""
+    return (runs + [WORD_BYTES - 1, 0]) // WORD_BYTES
 
 
 def _maximal_runs(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
