@@ -137,6 +137,16 @@ def test_passages_are_whole_words_and_change_no_removal(spark, monkeypatch):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_an_unrepeated_word_parts_two_passages(spark):
+    # Made up for the test: each of the other words shares half of the first one's hash.
+    between, begins_alike, ends_alike = "w1636649", "w4483053", "w3266171"
+    left, right = "a b c d e f", "u v w x y z"
+    texts = [f"{left} {between} {right}", f"{left} {begins_alike}", f"{ends_alike} {right}"]
+    result = substring_dedup.remove_repeats(documents(spark, [*enumerate(texts)]), passage_words=6)
+    found = {row.doc_id: [*map(tuple, row.passages)] for row in result.collect()}
+    assert found == {0: [(0, 6), (7, 13)], 1: [(0, 6)], 2: [(1, 7)]}
+
+
 @settings(deadline=None)
 @given(st.text("ab\0", min_size=30, max_size=200), st.integers(24, 30))
 def test_phrases_are_short_and_cover_every_start(text, length):

@@ -22,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
 
@@ -80,16 +80,16 @@ def remove_repeats(
         raise ValueError(f"passage_words must be at least {SHORTEST_PASSAGE}")
     texts = keyed_texts(documents, id_column, text_column)
 
-    def by_document(name: str, spell: Spelling, length: int) -> DataFrame:
+    def by_document(name: str, spell: Spelling, unit: int, length: int) -> DataFrame:
         with Scratch(documents.sparkSession) as scratch:
-            spans = _repeated_spans(texts, spell, length, scratch)
-            repeats = F.collect_list(F.struct("start", "end")).alias(name)
+            spans = _repeated_spans(texts, spell, unit, length * unit, scratch)
+            repeats = F.collect_list(_whole_units(unit)).alias(name)
             return store(spans.groupBy(*ROW_KEY).agg(repeats))
 
-    marked = texts.join(by_document("repeats", utf8_bytes, min_length), ROW_KEY, "left")
+    marked = texts.join(by_document("repeats", utf8_bytes, 1, min_length), ROW_KEY, "left")
     schema = CUT_SCHEMA
     if passage_words is not None:
-        by_words = by_document("word_repeats", _word_hashes, passage_words * WORD_BYTES)
+        by_words = by_document("word_repeats", _word_hashes, WORD_BYTES, passage_words)
         marked, schema = marked.join(by_words, ROW_KEY, "left"), f"{schema}, passages {RUNS_TYPE}"
     cut = marked.mapInArrow(_cut, schema)
     return cut.select(returned_id().alias(id_column), *cut.columns[1:])
@@ -99,17 +99,30 @@ def _word_hashes(texts: pa.Array) -> list[bytes]:
     return [b"".join(map(xxh3_64_digest, text.split())) for text in utf8_bytes(texts)]
 
 
+def _whole_units(unit: int) -> Column:
+    """A span in units of so many bytes, rounded inwards before it is joined with others.
+
+    The hashes of different words may begin or end alike, so a span can reach into the next word.
+    """
+    start, end = F.expr(f"(start + {unit - 1}) div {unit}"), F.expr(f"`end` div {unit}")
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
 def _repeated_spans(
-    texts: DataFrame, spell: Spelling, min_length: int, scratch: Scratch
+    texts: DataFrame, spell: Spelling, unit: int, min_length: int, scratch: Scratch
 ) -> DataFrame:
-    """Spans, possibly overlapping, that together cover exactly the repeated strings."""
+    """Byte spans, possibly overlapping, whose whole units cover exactly the repeated strings.
+
+    A unit is the ``unit`` bytes that ``spell`` gives for one byte or word of a text.
+    """
     width = shuffle_width(texts.sparkSession)
 
     def in_order(frame: DataFrame, *columns: str) -> DataFrame:
         keys = [*columns, *ROW_KEY, "start"]
         return frame.repartitionByRange(width, *keys).sortWithinPartitions(*keys)
 
-    parse = texts.mapInArrow(partial(_parse, spell, min_length), PARSE_SCHEMA)
+    # A sort by range reads its input twice, first to sample it.
+    parse = scratch.store(texts.mapInArrow(partial(_parse, spell, min_length), PARSE_SCHEMA))
     settled = scratch.store(in_order(parse, "core", "context").mapInArrow(_settle, SETTLED_SCHEMA))
 
     wanted = F.collect_list(F.struct("start", "trigger", "end")).alias("wanted")
@@ -117,7 +130,8 @@ def _repeated_spans(
     excerpts = scratch.store(open_phrases.mapInArrow(partial(_excerpts, spell), EXCERPT_SCHEMA))
 
     most_strings = excerpts.count() * prefix_free.trigger_gap(min_length)
-    order_blocks = partial(_order_blocks, min_length, width + most_strings // MAX_STRINGS_PER_SHARD)
+    shards = width + most_strings // MAX_STRINGS_PER_SHARD
+    order_blocks = partial(_order_blocks, unit, min_length, shards)
     found = scratch.store(in_order(excerpts, "parse_suffix").mapInArrow(order_blocks, BLOCK_SCHEMA))
 
     at_edges = found.where(F.col("shard").isNotNull()).select("shard", "strings")
@@ -193,7 +207,7 @@ def _excerpts(spell: Spelling, batches: Batches) -> Batches:
         )
 
 
-def _order_blocks(min_length: int, shards: int, batches: Batches) -> Batches:
+def _order_blocks(unit: int, min_length: int, shards: int, batches: Batches) -> Batches:
     """Each block's repeats, and its distinct strings that reach an edge, packed by shard."""
     for block in slices(batches, "parse_suffix", BLOCK_BYTES):
         phrases, suffixes = block["phrase"].to_pylist(), block["parse_suffix"].to_pylist()
@@ -202,15 +216,16 @@ def _order_blocks(min_length: int, shards: int, batches: Batches) -> Batches:
         for name in (*ROW_KEY, "start"):
             strings[name] = block[name].to_numpy()[order.rows]
         strings["start"] += order.offsets
+        aligned = strings["start"] % unit == 0
 
-        repeated = order.matches_previous | np.roll(order.matches_previous, -1)
+        repeated = aligned & (order.matches_previous | np.roll(order.matches_previous, -1))
         repeats = _spans_of(strings[repeated], min_length).to_struct_array()
         none = partial(pa.nulls, len(repeats))
         yield pa.record_batch(
             {"repeat": repeats, "shard": none(pa.int64()), "strings": none(pa.binary())}
         )
 
-        leaving = order.reaches_edge & ~order.matches_previous
+        leaving = aligned & order.reaches_edge & ~order.matches_previous
         strings = strings[leaving]
         strings["digest"] = [
             xxh3_128_digest((phrases[row][offset:] + suffixes[row])[:min_length])
@@ -266,8 +281,7 @@ def _cut(batches: Batches) -> Batches:
             "kept": kept,
         }
         if "word_repeats" in batch.schema.names:
-            word_runs = _runs_by_row(batch["word_repeats"])
-            columns["passages"] = _run_lists([_whole_words(run) for run in word_runs])
+            columns["passages"] = _run_lists(_runs_by_row(batch["word_repeats"]))
         yield pa.record_batch(columns)
 
 
@@ -282,11 +296,6 @@ def _run_lists(runs: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of([len(run) for run in runs]), spans)
 
 
-def _whole_words(runs: np.ndarray) -> np.ndarray:
-    """Word offsets, rounded inwards: the hashes of different words may begin or end alike."""
-    return (runs + [WORD_BYTES - 1, 0]) // WORD_BYTES
-
-
 def _maximal_runs(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     starts, ends = np.sort(starts), np.sort(ends)
     opens = np.ones(len(starts), dtype=bool)
